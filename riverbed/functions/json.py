@@ -25,12 +25,12 @@ def json_is_object(variant: Column) -> Column:
 def json_member_type(variant: Column, member: str) -> Column:
     """Type name of a top-level member: STRING, BIGINT, DECIMAL(p,s), DOUBLE, BOOLEAN,
     OBJECT..., ARRAY..., VOID for a JSON null, null when absent."""
-    return F.schema_of_variant(F.try_variant_get(variant, f"$['{member}']"))
+    return F.schema_of_variant(F.try_variant_get(variant, f"$['{member}']", "variant"))
 
 
 def json_string(variant: Column, member: str) -> Column:
     """A member's value when it is a JSON string, else null."""
-    value = F.try_variant_get(variant, f"$['{member}']")
+    value = F.try_variant_get(variant, f"$['{member}']", "variant")
     return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
@@ -41,7 +41,7 @@ def json_text(variant: Column, member: str) -> Column:
 
 def json_number(variant: Column, member: str, type_name: str) -> Column:
     """A member holding a JSON number or a string with a decimal number, cast to ``type_name``."""
-    value = F.try_variant_get(variant, f"$['{member}']")
+    value = F.try_variant_get(variant, f"$['{member}']", "variant")
     kind = F.schema_of_variant(value)
     as_text = F.try_variant_get(value, "$", "string")
     numeric_text = F.when(kind == "STRING", F.trim(as_text)).when(
@@ -53,6 +53,6 @@ def json_number(variant: Column, member: str, type_name: str) -> Column:
 
 def json_integer(variant: Column, member: str) -> Column:
     """A member holding a JSON integer (not a float or a string), else null."""
-    value = F.try_variant_get(variant, f"$['{member}']")
+    value = F.try_variant_get(variant, f"$['{member}']", "variant")
     kind = F.schema_of_variant(value)
     return F.when(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.try_variant_get(value, "$", "bigint"))
