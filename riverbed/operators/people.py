@@ -6,13 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riverbed.functions.text import java_split, plain_long
+from riverbed.functions.text import plain_long
 from riverbed.functions.time import parse_datetime
 
 
 def parse_visits(msgs: DataFrame, line: str = "line", keep: tuple[str, ...] = ("log_offset",)) -> DataFrame:
     """Visits with a real event time and at least three fields: ``keep..., event_time, name, city``."""
-    parts = java_split(F.col(line), ",")
+    parts = F.split(F.col(line), ",", -1)
     typed = msgs.select(
         *keep,
         F.size(parts).alias("_n"),
@@ -26,7 +26,7 @@ def parse_visits(msgs: DataFrame, line: str = "line", keep: tuple[str, ...] = ("
 def parse_profiles(msgs: DataFrame, line: str = "line", keep: tuple[str, ...] = ("log_offset",)) -> DataFrame:
     """Profiles with a real event time, at least four fields and an integer age:
     ``keep..., event_time, name, age, school``."""
-    parts = java_split(F.col(line), ",")
+    parts = F.split(F.col(line), ",", -1)
     typed = msgs.select(
         *keep,
         F.size(parts).alias("_n"),

@@ -86,8 +86,8 @@ def record_as_map(spark: SparkSession, root: str) -> DataFrame:
 RECORD_AS_MAP_SQL = f"""
 WITH {APP_CTE}
 SELECT log_offset,
-  map_from_entries(list_transform(json_keys(payload),
-    lambda k: struct_pack(key := k, value := json_extract_string(payload, '$."' || k || '"')))) AS fields
+  map_from_entries(list_sort(list_transform(json_keys(payload),
+    lambda k: struct_pack(key := k, value := json_extract_string(payload, '$."' || k || '"'))))) AS fields
 FROM obj
 """
 

@@ -77,6 +77,17 @@ def rows_to_documents(spark: SparkSession, root: str) -> DataFrame:
     return to_docs(unique_visitors(spark, root), ["uv", "behavior"]).select("behavior", "uv", "doc_id", "body")
 
 
+ROWS_TO_DOCUMENTS_SQL = f"""
+WITH {VALID_BEHAVIOR_CTE},
+r AS (SELECT behavior, count(DISTINCT user_id) AS uv FROM valid GROUP BY behavior)
+SELECT behavior, uv,
+  upper(md5(length(CAST(uv AS VARCHAR)) || ':' || uv
+            || CASE WHEN behavior IS NULL THEN '-1:' ELSE length(behavior) || ':' || behavior END)) AS doc_id,
+  CAST(json_object('uv', uv, 'behavior', behavior) AS VARCHAR) AS body
+FROM r
+"""
+
+
 def replay_from_timestamp(spark: SparkSession, root: str, start: dt.datetime = REPLAY_START) -> DataFrame:
     """The behaviour topic read from the first message at or after ``start`` in each partition."""
     msgs = message_table(spark, root, "behavior_msgs", ["log_offset", "log_partition", "arrival_ts", "line"])
