@@ -18,32 +18,45 @@ def top_n(df: DataFrame, group: str, score: str, tie: str, n: int, rank_name: st
     return ranked.where(F.col(rank_name) <= n)
 
 
-def top_n_streaming(df: DataFrame, group: str, score: str, tie: str, n: int, rank_name: str = "rnk") -> DataFrame:
-    """Streaming form of :func:`top_n` for append mode.
-
-    Ranking functions are not allowed on streams, so the rows of a group are
-    gathered by a second aggregation (which runs once the group's window is
-    final), sorted, cut to ``n`` and exploded back to rows.
-    """
-    gathered = df.groupBy(group).agg(
-        F.collect_list(F.struct(F.col(score), F.col(tie))).alias("_rows"),
-    )
+def ranked_array(rows, score: str, tie: str, n: int):
+    """Sort an array of structs by ``score`` descending, then ``tie`` ascending, and keep ``n``."""
     ordered = F.array_sort(
-        "_rows",
+        rows,
         lambda a, b: F.when(a[score] > b[score], -1)
         .when(a[score] < b[score], 1)
         .when(a[tie] < b[tie], -1)
         .when(a[tie] > b[tie], 1)
         .otherwise(0),
     )
-    cut = gathered.select(group, F.slice(ordered, 1, n).alias("_top"))
-    exploded = cut.select(group, F.posexplode("_top").alias("_pos", "_row"))
-    return exploded.select(
-        group,
-        (F.col("_pos") + 1).cast("long").alias(rank_name),
-        F.col(f"_row.{tie}").alias(tie),
-        F.col(f"_row.{score}").alias(score),
-    )
+    return F.slice(ordered, 1, n)
+
+
+def top_n_per_window_stream(counts: DataFrame, window: str, slide: str, score: str, tie: str, n: int) -> DataFrame:
+    """Streaming top-N per window for append mode: ``window_end_ms, top`` (array, best first).
+
+    Ranking functions are not allowed on streams. A second, chained
+    aggregation regroups the windowed counts by window (through the window's
+    event time, so it shares the watermark) and emits each window once, when
+    the watermark has passed it. Its state per window holds one entry per
+    item of that window.
+    """
+    slot = F.window(F.window_time(window), slide)
+    gathered = counts.groupBy(slot.alias("_slot")).agg(F.collect_list(F.struct(F.col(score), F.col(tie))).alias("_rows"))
+    return gathered.select(F.unix_millis(F.col("_slot.end")).alias("window_end_ms"), ranked_array("_rows", score, tie, n).alias("top"))
+
+
+def report_text(window_end_ms, rows, item: str = "item_id", count: str = "view_count"):
+    """The leaderboard text of one window from its ranked rows (best first).
+
+    A rule of 36 '=', the line ``time: `` with the window end minus 1 ms as
+    ``yyyy-MM-dd HH:mm:ss.SSS`` (UTC), one line ``No<i>: item=<id> views=<n>``
+    per rank numbered from 0, and a closing rule; every line ends with a
+    newline.
+    """
+    rule = "=" * 36
+    lines = F.transform(rows, lambda r, i: F.format_string("No%d: item=%d views=%d\n", i, r[item], r[count]))
+    stamp = F.date_format(F.timestamp_millis(window_end_ms - 1), "yyyy-MM-dd HH:mm:ss.SSS")
+    return F.concat(F.lit(rule + "\n"), F.lit("time: "), stamp, F.lit("\n"), F.array_join(lines, ""), F.lit(rule + "\n"))
 
 
 def leaderboard_report(
@@ -53,29 +66,8 @@ def leaderboard_report(
     item: str = "item_id",
     count: str = "view_count",
 ) -> DataFrame:
-    """One text report per window from its ranked rows.
-
-    The report is a rule of 36 '=', the line ``time: `` with the window end
-    minus 1 ms as ``yyyy-MM-dd HH:mm:ss.SSS`` (UTC), one line
-    ``No<i>: item=<id> views=<n>`` per rank numbered from 0, and a closing
-    rule; every line ends with a newline. The ranked rows per window are at
-    most N, so gathering them is bounded.
-    """
-    rule = "=" * 36
+    """One text report per window from its ranked rows (at most N per window, so gathering is bounded)."""
     gathered = ranked.groupBy(window_end_ms).agg(
         F.array_sort(F.collect_list(F.struct(F.col(rank), F.col(item), F.col(count)))).alias("_rows")
     )
-    lines = F.transform(
-        "_rows",
-        lambda r, i: F.format_string("No%d: item=%d views=%d\n", i, r[item], r[count]),
-    )
-    stamp = F.date_format(F.timestamp_millis(F.col(window_end_ms) - 1), "yyyy-MM-dd HH:mm:ss.SSS")
-    report = F.concat(
-        F.lit(rule + "\n"),
-        F.lit("time: "),
-        stamp,
-        F.lit("\n"),
-        F.array_join(lines, ""),
-        F.lit(rule + "\n"),
-    )
-    return gathered.select(window_end_ms, report.alias("report"))
+    return gathered.select(window_end_ms, report_text(F.col(window_end_ms), F.col("_rows"), item, count).alias("report"))
