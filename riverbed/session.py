@@ -51,3 +51,29 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on executors (once per application).
+
+    Pandas functions and partition writers are pickled with references to
+    the package, so executors must be able to import it. The package is
+    zipped and added with ``addPyFile``, the programmatic form of
+    ``--py-files``; Spark then serves it to every executor.
+    """
+    import shutil
+
+    app = spark.sparkContext.applicationId
+    if app in _shipped:
+        return
+    here = os.path.dirname(os.path.abspath(__file__))
+    root = checkpoint_root(spark)
+    local = root[len("file:"):] if root.startswith("file:") else root
+    folder = local if "://" not in root and os.path.isdir(local) else tempfile.mkdtemp(prefix="riverbed-pkg-")
+    base = os.path.join(folder, f"riverbed-{app}")
+    archive = shutil.make_archive(base, "zip", root_dir=os.path.dirname(here), base_dir=os.path.basename(here))
+    spark.sparkContext.addPyFile(archive)
+    _shipped.add(app)

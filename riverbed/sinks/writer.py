@@ -9,6 +9,8 @@ from typing import Any, Protocol
 
 from pyspark.sql import DataFrame
 
+from riverbed.session import ship_package
+
 
 class BatchClient(Protocol):
     """What a store client offers the writer: send a list of mutations, close."""
@@ -65,6 +67,7 @@ def write_partitions(
         finally:
             client.close()
 
+    ship_package(df.sparkSession)
     df.foreachPartition(run)
 
 

@@ -13,12 +13,13 @@ from riverbed.plans import (
     polls,
     stations,
     text_jobs,
+    triggers,
     typed_sql,
     warehouse,
 )
 from tests.compare import assert_same, duck_connection
 
-MODULES = [app_logs, behavior_store, clickstream, enrichment, event_time, orders_cdc, polls, stations, text_jobs, typed_sql, warehouse]
+MODULES = [app_logs, behavior_store, clickstream, enrichment, event_time, orders_cdc, polls, stations, text_jobs, triggers, typed_sql, warehouse]
 
 
 def _cases():
