@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riverbed.functions.plan import with_once
 from riverbed.functions.text import plain_long
 
 MAX_EPOCH_SECONDS = 10**11
@@ -22,11 +23,6 @@ REJECT_NUMBER = "bad_number"
 REJECT_TIME = "time_out_of_range"
 
 
-def _fields(line: Column) -> list[Column]:
-    parts = F.split(line, ",", -1)
-    return [F.get(parts, i) for i in range(5)]
-
-
 def with_behavior_fields(df: DataFrame, line: str = "line") -> DataFrame:
     """Add typed ``user_id, item_id, category_id, behavior, ts_sec`` and a ``reject`` reason.
 
@@ -35,8 +31,9 @@ def with_behavior_fields(df: DataFrame, line: str = "line") -> DataFrame:
     range. ``reject`` is null for a valid line.
     """
     raw = F.col(line)
-    parts = F.split(raw, ",", -1)
-    f1, f2, f3, f4, f5 = _fields(raw)
+    df = with_once(df, _parts=F.split(raw, ",", -1))
+    parts = F.col("_parts")
+    f1, f2, f3, f4, f5 = [F.get(parts, i) for i in range(5)]
     out = df.withColumns(
         {
             "user_id": plain_long(f1),
@@ -58,7 +55,7 @@ def with_behavior_fields(df: DataFrame, line: str = "line") -> DataFrame:
         .when(~numbers_ok, F.lit(REJECT_NUMBER))
         .when((F.col("ts_sec") < 0) | (F.col("ts_sec") >= MAX_EPOCH_SECONDS), F.lit(REJECT_TIME))
     )
-    return out.withColumn("reject", reason)
+    return out.withColumn("reject", reason).drop("_parts")
 
 
 def parse_behavior_log(df: DataFrame, line: str = "line", keep: tuple[str, ...] = ("log_offset",)) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riverbed.functions.json import parse_json_object
+from riverbed.functions.plan import with_once
 
 DB_SEP = "#@#"
 TABLE_SEP = "#%&"
@@ -35,12 +36,11 @@ def unwrap(df: DataFrame, envelope: str = "envelope") -> DataFrame:
     rest = F.substring(env, db_at + len(DB_SEP), 1 << 30)
     table_at = F.instr(rest, TABLE_SEP)
     body = F.substring(env, F.instr(env, TABLE_SEP) + len(TABLE_SEP), 1 << 30)
-    parsed = df.withColumns(
-        {
-            "db_name": F.when(db_at > 0, F.substring_index(env, DB_SEP, 1)),
-            "table_name": F.when(table_at > 0, F.substring_index(rest, TABLE_SEP, 1)),
-            "_json": F.when((db_at > 0) & (table_at > 0), parse_json_object(body)),
-        }
+    parsed = with_once(
+        df,
+        db_name=F.when(db_at > 0, F.substring_index(env, DB_SEP, 1)),
+        table_name=F.when(table_at > 0, F.substring_index(rest, TABLE_SEP, 1)),
+        _json=F.when((db_at > 0) & (table_at > 0), parse_json_object(body)),
     )
     cols_type = F.schema_of_variant(F.try_variant_get("_json", "$.columns", "variant"))
     keys_type = F.schema_of_variant(F.try_variant_get("_json", "$.keys", "variant"))
@@ -52,13 +52,12 @@ def unwrap(df: DataFrame, envelope: str = "envelope") -> DataFrame:
         .when(~cols_type.startswith("ARRAY") | ~keys_type.startswith("ARRAY"), F.lit("no_arrays"))
         .when(F.size(keys) < 1, F.lit("no_keys"))
     )
-    return parsed.withColumns(
-        {
-            "malformed": reason,
-            "change_type": F.try_variant_get("_json", "$.type", "string"),
-            "keys": keys,
-            "columns": F.try_variant_get("_json", "$.columns", CELL_TYPE),
-        }
+    return with_once(
+        parsed,
+        malformed=reason,
+        change_type=F.try_variant_get("_json", "$.type", "string"),
+        keys=keys,
+        columns=F.try_variant_get("_json", "$.columns", CELL_TYPE),
     ).drop("_json")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riverbed.functions.json import json_integer, json_number, json_string, json_text, parse_json_object
+from riverbed.functions.plan import with_once
 from riverbed.functions.time import parse_datetime
 
 STRING_FIELDS = ["evcsId", "chargeHeaderId", "orderId"]
@@ -22,7 +23,7 @@ FINISHED = 3
 
 def with_payload(df: DataFrame, payload: str = "payload") -> DataFrame:
     """Add ``_obj``: the payload as a variant when it is one JSON object, else null."""
-    return df.withColumn("_obj", parse_json_object(F.col(payload)))
+    return with_once(df, _obj=parse_json_object(F.col(payload)))
 
 
 def fee_text(obj: Column, member: str) -> Column:

@@ -31,6 +31,32 @@ def sliding_count(
     return counted.select(F.unix_millis(F.col("w.end")).alias("window_end_ms"), *keys, count_name)
 
 
+def sliding_count_by_panes(
+    df: DataFrame,
+    ts: str,
+    size_s: int,
+    slide_s: int,
+    keys: Sequence[str],
+    count_name: str = "view_count",
+) -> DataFrame:
+    """Batch form of :func:`sliding_count` for a window size that is a multiple of the slide.
+
+    Rows are first counted per key and slide-sized pane (a mergeable count
+    with a map-side partial step, so a hot key collapses to one row per pane
+    per task); each pane count is then added to the ``size / slide`` windows
+    that contain it. The fan-out therefore runs over pane counts, not over raw
+    events.
+    """
+    if size_s % slide_s:
+        return sliding_count(df, ts, f"{size_s} seconds", f"{slide_s} seconds", keys, count_name)
+    per_window = size_s // slide_s
+    pane = F.floor(F.unix_seconds(ts) / F.lit(slide_s))
+    panes = df.groupBy(*keys, pane.alias("_pane")).agg(F.count(F.lit(1)).alias("_n"))
+    spread = panes.select(*keys, "_n", F.explode(F.sequence(F.col("_pane") + 1, F.col("_pane") + per_window)).alias("_end"))
+    end_ms = (F.col("_end") * F.lit(slide_s * 1000)).alias("window_end_ms")
+    return spread.groupBy(end_ms, *keys).agg(F.sum("_n").alias(count_name))
+
+
 def tumbling_window_start_ms(ts_ms: Column, size_ms: int) -> Column:
     """Start of the epoch-aligned tumbling window holding ``ts_ms``."""
     return ts_ms - F.pmod(ts_ms, F.lit(size_ms))

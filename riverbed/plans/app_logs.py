@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed.functions.json import json_text, parse_json_object
+from riverbed.functions.plan import with_once
 from riverbed.operators.changelog import fold_changelog, retract_changelog as changelog_of
 from riverbed.operators.documents import merge_with_deletes, route_index
 from riverbed.sources.tables import message_table, once_per_offset
@@ -19,7 +20,7 @@ def app_records(spark: SparkSession, root: str, dedup: bool = True) -> DataFrame
     """App log records that are one JSON object, as ``log_offset, payload, _obj``."""
     msgs = message_table(spark, root, "app_logs", ["log_offset", "payload"])
     msgs = once_per_offset(msgs) if dedup else msgs
-    return msgs.withColumn("_obj", parse_json_object(F.col("payload"))).where(F.col("_obj").isNotNull())
+    return with_once(msgs, _obj=parse_json_object(F.col("payload"))).where(F.col("_obj").isNotNull())
 
 
 def _dash_null(c):

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from riverbed.operators import behavior as bh
 from riverbed.operators.ranking import leaderboard_report, top_n
-from riverbed.operators.windows import sliding_count
+from riverbed.operators.windows import sliding_count_by_panes
 from riverbed.plans.behavior_sql import VALID_BEHAVIOR_CTE
 from riverbed.sources.tables import message_table, once_per_offset
 
-HOT_ITEMS_WINDOW = "60 minutes"
-HOT_ITEMS_SLIDE = "5 minutes"
+HOT_ITEMS_WINDOW_S = 3600
+HOT_ITEMS_SLIDE_S = 300
 HOT_ITEMS_TOP = 3
 
 
@@ -43,7 +43,9 @@ def page_views(spark: SparkSession, root: str) -> DataFrame:
 def sliding_view_count(spark: SparkSession, root: str) -> DataFrame:
     """Page views per item and category in one-hour windows sliding every five minutes."""
     views = page_views(spark, root)
-    return sliding_count(views, "ts", HOT_ITEMS_WINDOW, HOT_ITEMS_SLIDE, ["item_id", "category_id"])
+    return sliding_count_by_panes(views, "ts", HOT_ITEMS_WINDOW_S, HOT_ITEMS_SLIDE_S, ["item_id", "category_id"]).select(
+        "window_end_ms", "item_id", "category_id", "view_count"
+    )
 
 
 SLIDING_VIEW_COUNT_SQL = f"""
@@ -59,7 +61,7 @@ GROUP BY ALL
 
 def item_view_counts(spark: SparkSession, root: str) -> DataFrame:
     views = page_views(spark, root).select("log_offset", "item_id", "ts")
-    return sliding_count(views, "ts", HOT_ITEMS_WINDOW, HOT_ITEMS_SLIDE, ["item_id"])
+    return sliding_count_by_panes(views, "ts", HOT_ITEMS_WINDOW_S, HOT_ITEMS_SLIDE_S, ["item_id"])
 
 
 def hot_items_topn(spark: SparkSession, root: str, n: int = HOT_ITEMS_TOP) -> DataFrame:
