@@ -40,15 +40,16 @@ def json_text(variant: Column, member: str) -> Column:
 
 
 def json_number(variant: Column, member: str, type_name: str) -> Column:
-    """A member holding a JSON number or a string with a decimal number, cast to ``type_name``."""
-    value = F.try_variant_get(variant, f"$['{member}']", "variant")
-    kind = F.schema_of_variant(value)
-    as_text = F.try_variant_get(value, "$", "string")
-    numeric_text = F.when(kind == "STRING", F.trim(as_text)).when(
-        kind.startswith("DECIMAL") | kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT"), as_text
-    )
-    checked = F.when(numeric_text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"), numeric_text)
-    return checked.try_cast(type_name)
+    """A member holding a JSON number or a string with a decimal number, cast to ``type_name``.
+
+    The variant cast reads numbers exactly and parses numeric strings;
+    anything else gives null. Non-finite values (from strings such as
+    ``NaN``) are not numbers here and give null too.
+    """
+    value = F.try_variant_get(variant, f"$['{member}']", type_name)
+    if type_name.lower() in ("double", "float"):
+        return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+    return value
 
 
 def json_integer(variant: Column, member: str) -> Column:

@@ -34,9 +34,14 @@ def message_table(spark: SparkSession, root: str, name: str, columns: Sequence[s
 def once_per_offset(df: DataFrame, offset: str = "log_offset") -> DataFrame:
     """Keep one row per message offset.
 
-    Copies of a message are identical rows, so any survivor is right. The
-    dedup shuffles on the offset, which is near-unique and therefore spreads
-    evenly no matter how skewed the business keys are. Call it after filters
-    and projections so the shuffled rows are narrow.
+    Copies of a message are identical rows (and so are columns derived from
+    them), so distinct rows are exactly one row per offset. A plain
+    ``distinct`` stays a hash aggregation whatever the column types, where
+    keeping the first row per offset would fall back to sorting for string
+    columns. The shuffle hashes the whole row, offset included, so it spreads
+    evenly however skewed the business keys are. Call it after filters and
+    projections so the shuffled rows are narrow.
     """
-    return df.dropDuplicates([offset])
+    if offset not in df.columns:
+        raise ValueError(f"{offset} is not a column")
+    return df.distinct()
