@@ -1,4 +1,4 @@
-"""DuckDB SQL fragments shared by the reference SQL of the behaviour-log queries."""
+"""DuckDB SQL fragments shared by the DuckDB SQL of the behaviour-log queries."""
 
 # Common table expressions: one row per message (``msgs``), the split fields
 # (``fields``) and the valid, typed lines (``valid``).

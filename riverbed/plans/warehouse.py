@@ -122,7 +122,7 @@ def _cents_sql(member: str, scale: int) -> str:
     )
 
 
-# Reference SQL without the load stamp, which is the run's clock and not fixed.
+# DuckDB SQL without the load stamp, which is the run's clock and not fixed.
 ORDER_LINE_ENRICH_STABLE_SQL = f"""
 WITH o AS (
   SELECT *, CASE WHEN json_valid(new_receiver_message) AND json_type(new_receiver_message) = 'OBJECT'

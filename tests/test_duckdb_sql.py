@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns exactly what the SQL returns (as a multiset),
+"""Every query with DuckDB SQL returns exactly what the SQL returns (as a multiset),
 on the odd-rows tables and on the sf0.01 tables."""
 
 import pytest

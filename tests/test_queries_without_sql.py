@@ -1,4 +1,4 @@
-"""Queries whose result has no reference SQL, checked by brute force or round trips."""
+"""Queries whose result has no DuckDB SQL, checked by brute force or round trips."""
 
 import datetime as dt
 import json
