@@ -213,3 +213,59 @@ def start_user_last_behavior(msgs: DataFrame, checkpoint: str, write: Callable[[
 
     writer = msgs.select("log_offset", "line").writeStream.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True}))
     return writer.foreachBatch(run).start()
+
+
+# --- event-time joins and windows ----------------------------------------------------------
+
+def window_join_stream(visits: DataFrame, profiles: DataFrame, size: str = "5 seconds", disorder: str = "10 seconds") -> DataFrame:
+    """Visits joined to profiles of the same name in the same event-time window, append mode.
+
+    ``visits`` carries ``log_offset, visit_time, name``; ``profiles`` carries
+    ``log_offset, profile_time, name, age``.
+
+    Both sides carry a watermark of ``disorder``; a window's join state is
+    dropped once both watermarks have passed it, and each pair is emitted
+    once.
+    """
+    # One event-time column per side: the window carries the watermark, and
+    # the visit time rides along as a plain value.
+    # Re-delivered copies share offset and event time, so they are dropped
+    # under the same watermark.
+    lw = visits.withWatermark("visit_time", disorder).dropDuplicates(["log_offset", "visit_time"]).select(
+        F.window("visit_time", size).alias("_w"), "name", F.timestamp_micros(F.unix_micros("visit_time")).alias("_vt")
+    )
+    rw = profiles.withWatermark("profile_time", disorder).dropDuplicates(["log_offset", "profile_time"]).select(
+        F.window("profile_time", size).alias("_rw"), F.col("name").alias("_rname"), "age"
+    )
+    joined = lw.join(rw, (F.col("name") == F.col("_rname")) & (F.col("_w") == F.col("_rw")), "inner")
+    return joined.select(F.col("_vt").alias("visit_time"), "name", "age")
+
+
+def lateness_sums_stream(records: DataFrame, window_ms: int = 5000, disorder: str = "3 seconds", lateness: str = "2 seconds") -> DataFrame:
+    """Item sums per event-time window in update mode, tolerating disorder plus lateness.
+
+    Spark has one threshold where the exact batch form has two: the
+    watermark delay is disorder plus lateness, so a window updates for late
+    records until then and later ones are dropped. Spark drops by the
+    previous micro-batch's watermark, so the boundary is approximate.
+    """
+    delay = f"{_seconds(disorder) + _seconds(lateness)} seconds"
+    timed = records.withColumn("_ts", F.timestamp_millis("ts_ms")).withWatermark("_ts", delay)
+    sums = timed.groupBy(F.window("_ts", f"{window_ms // 1000} seconds").alias("w"), "item_id").agg(F.sum("count").alias("total"))
+    return sums.select("item_id", F.unix_millis(F.col("w.start")).alias("window_start_ms"), "total")
+
+
+def _seconds(duration: str) -> int:
+    n, unit = duration.split()
+    return int(n) * {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600, "hours": 3600}[unit]
+
+
+def word_counts_stream(lines: DataFrame, size: str = "10 seconds", sep_regex: str = ",") -> DataFrame:
+    """Words per processing-time (arrival) window, emitted once when the window closes (append mode)."""
+    from riverbed.functions.text import java_split
+
+    words = lines.where(F.col("line").isNotNull()).withWatermark("arrival_ts", "0 seconds").select(
+        "arrival_ts", F.explode(java_split(F.col("line"), sep_regex)).alias("word")
+    )
+    counts = words.groupBy(F.window("arrival_ts", size).alias("w"), "word").agg(F.count(F.lit(1)).alias("count"))
+    return counts.select(F.col("w.start").alias("window_start"), "word", "count")
