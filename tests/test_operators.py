@@ -1,4 +1,7 @@
-"""Small, hand-built cases for the operators, including odd rows."""
+"""Small, hand-built cases for the operators, including odd rows.
+
+Every row built here (names, lines, envelopes, documents) is made up for the tests.
+"""
 
 import datetime as dt
 import hashlib

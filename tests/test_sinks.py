@@ -1,4 +1,7 @@
-"""Store writers against a file-backed client and an in-memory Derby database."""
+"""Store writers against a file-backed client and an in-memory Derby database.
+
+Every row built here (names, lines, envelopes, documents) is made up for the tests.
+"""
 
 import glob
 import json

@@ -1,4 +1,7 @@
-"""Plain sources and the polled key-value hash."""
+"""Plain sources and the polled key-value hash.
+
+Every row built here (names, lines, envelopes, documents) is made up for the tests.
+"""
 
 import json
 import os
