@@ -31,18 +31,27 @@ def ranked_array(rows, score: str, tie: str, n: int):
     return F.slice(ordered, 1, n)
 
 
-def top_n_per_window_stream(counts: DataFrame, window: str, slide: str, score: str, tie: str, n: int) -> DataFrame:
+def top_n_per_window_stream(
+    counts: DataFrame, window: str, slide: str, score: str, tie: str, n: int, shards: int = 64
+) -> DataFrame:
     """Streaming top-N per window for append mode: ``window_end_ms, top`` (array, best first).
 
-    Ranking functions are not allowed on streams. A second, chained
-    aggregation regroups the windowed counts by window (through the window's
-    event time, so it shares the watermark) and emits each window once, when
-    the watermark has passed it. Its state per window holds one entry per
-    item of that window.
+    Ranking functions are not allowed on streams, so chained aggregations
+    regroup the windowed counts through the window's event time (sharing the
+    watermark) and each window is emitted once, when the watermark has passed
+    it. The first level keeps the top ``n`` per window and shard of items
+    (``hash(tie) % shards``), the second the top ``n`` of those per window,
+    so no state row ever holds more than a shard's items, and the final one
+    at most ``shards * n``.
     """
-    slot = F.window(F.window_time(window), slide)
-    gathered = counts.groupBy(slot.alias("_slot")).agg(F.collect_list(F.struct(F.col(score), F.col(tie))).alias("_rows"))
-    return gathered.select(F.unix_millis(F.col("_slot.end")).alias("window_end_ms"), ranked_array("_rows", score, tie, n).alias("top"))
+    shard = F.pmod(F.hash(F.col(tie)), F.lit(shards))
+    first = counts.groupBy(F.window(F.window_time(window), slide).alias("_slot"), shard.alias("_shard")).agg(
+        ranked_array(F.collect_list(F.struct(F.col(score), F.col(tie))), score, tie, n).alias("_top")
+    )
+    second = first.groupBy(F.window(F.window_time("_slot"), slide).alias("_win")).agg(
+        ranked_array(F.flatten(F.collect_list("_top")), score, tie, n).alias("top")
+    )
+    return second.select(F.unix_millis(F.col("_win.end")).alias("window_end_ms"), "top")
 
 
 def report_text(window_end_ms, rows, item: str = "item_id", count: str = "view_count"):
