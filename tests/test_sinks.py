@@ -79,3 +79,30 @@ def test_jdbc_load_by_position(spark):
     lines = spark.createDataFrame([(0, ",".join(["s"] * 19)), (1, "short")], "log_offset long, line string")
     typed = parse_delimited(lines, fields)
     assert [r.reject for r in typed.orderBy("log_offset").collect()] == [None, "too_few_fields"]
+
+
+class SlowDict:
+    """A made-up store: keys starting with 'slow' take longer than the time limit."""
+
+    def __init__(self, data):
+        self.data = data
+
+    def mget(self, keys):
+        import time
+
+        if any(k.startswith("slow") for k in keys):
+            time.sleep(0.5)
+        return [self.data.get(k) for k in keys]
+
+    def close(self):
+        pass
+
+
+def test_lookup_by_client_one_row_per_input_and_timeouts_miss(spark):
+    from riverbed.operators.remote_lookup import lookup_by_client
+
+    data = {"a": "1", "b": "2", "slow1": "9"}
+    rows = [("a",), ("b",), ("a",), ("c",), (None,), ("slow1",)]
+    df = spark.createDataFrame(rows, "k string").repartition(2)
+    got = lookup_by_client(df, "k", "v", lambda: SlowDict(data), chunk=1, concurrency=2, timeout_s=0.2).collect()
+    assert sorted((r.k or "", r.v or "") for r in got) == sorted([("a", "1"), ("b", "2"), ("a", "1"), ("c", ""), ("", ""), ("slow1", "")])
