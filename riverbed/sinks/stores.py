@@ -43,3 +43,13 @@ def upsert_delete_mutations(actions: DataFrame, index: str) -> DataFrame:
     """From :func:`riverbed.operators.documents.upsert_delete_actions`; deletes sort before upserts per id."""
     ordered = actions.repartition("doc_id").sortWithinPartitions("doc_id", "step")
     return ordered.select("op", F.lit(index).alias("index"), F.col("doc_id").alias("id"), "body")
+
+
+def ensure_table(admin, table: str, families: list[str]) -> None:
+    """Create a wide-column table with its column families when it is absent.
+
+    A one-off metadata call made on the driver before any cells are written;
+    ``admin`` offers ``table_exists(name)`` and ``create_table(name, families)``.
+    """
+    if not admin.table_exists(table):
+        admin.create_table(table, families)

@@ -115,3 +115,47 @@ def test_delivery_counts_match_outcomes(spark, small_root):
     want = {r.outcome: r["count"] for r in outcomes.groupBy("outcome").count().collect()}
     assert counts == {k: want.get(k, 0) for k in ("sent", "dropped", "failed")}
     assert spark.read.text(os.path.join(work, "druid")).count() == want["sent"]
+
+
+class MadeUpAdmin:
+    """A made-up wide-column admin that records the tables it creates."""
+
+    def __init__(self):
+        self.tables = {}
+
+    def table_exists(self, name):
+        return name in self.tables
+
+    def create_table(self, name, families):
+        self.tables[name] = list(families)
+
+
+def test_wide_column_puts_replay_to_batch_cells(spark, small_root):
+    from riverbed.operators import behavior as bh
+    from riverbed.plans import behavior_store
+    from riverbed.streaming.sources import BEHAVIOR_MSGS_SCHEMA
+
+    from riverbed.sinks import stores as sink_stores
+
+    admin = MadeUpAdmin()
+    sink_stores.ensure_table(admin, "behavior", ["info"])
+    sink_stores.ensure_table(admin, "behavior", ["info"])
+    assert admin.tables == {"behavior": ["info"]}
+    work = tempfile.mkdtemp(prefix="riverbed-test-")
+    src = _stage(spark, small_root, "behavior_msgs", os.path.join(work, "src"))
+    events = bh.parse_behavior_log(topic_files(spark, src, BEHAVIOR_MSGS_SCHEMA).select("log_offset", "line"))
+    out = os.path.join(work, "cells")
+    q = stores.start_wide_column_puts(events, os.path.join(work, "ck"), "behavior", lambda: JsonLinesClient(out))
+    q.awaitTermination(600)
+    cells = {}
+    for path in glob.glob(os.path.join(out, "*.jsonl")):
+        for line in open(path, encoding="utf-8"):
+            m = json.loads(line)
+            cells[(m["row_key"], m["family"], m["qualifier"])] = m["value"]
+    # Without a replay start time, the batch job over the whole topic gives the same cells.
+    from riverbed.operators.wide_column import rows_to_cells
+
+    batch = bh.parse_behavior_log(spark.read.parquet(table_path(small_root, "behavior_msgs")).select("log_offset", "line"))
+    row_key = F.concat(F.col("user_id").cast("string"), F.lit("_"), F.unix_seconds("ts").cast("string"))
+    want = rows_to_cells(batch, row_key, "info", {"userid": F.col("user_id"), "behavior": F.col("behavior")}, F.col("log_offset"))
+    assert cells == {(r.row_key, r.family, r.qualifier): r.value for r in want.collect()}
