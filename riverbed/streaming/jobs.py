@@ -260,11 +260,16 @@ def _seconds(duration: str) -> int:
     return int(n) * {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600, "hours": 3600}[unit]
 
 
-def word_counts_stream(lines: DataFrame, size: str = "10 seconds", sep_regex: str = ",") -> DataFrame:
-    """Words per processing-time (arrival) window, emitted once when the window closes (append mode)."""
+def word_counts_stream(msgs: DataFrame, size: str = "10 seconds", sep_regex: str = ",", disorder: str = "0 seconds") -> DataFrame:
+    """Words per processing-time (arrival) window, emitted once when the window closes (append mode).
+
+    ``msgs`` carries ``log_offset, arrival_ts, line``; re-delivered copies are
+    dropped under the same arrival-time watermark that closes the windows.
+    """
     from riverbed.functions.text import java_split
 
-    words = lines.where(F.col("line").isNotNull()).withWatermark("arrival_ts", "0 seconds").select(
+    once = msgs.withWatermark("arrival_ts", disorder).dropDuplicates(["log_offset", "arrival_ts"])
+    words = once.where(F.col("line").isNotNull()).select(
         "arrival_ts", F.explode(java_split(F.col("line"), sep_regex)).alias("word")
     )
     counts = words.groupBy(F.window("arrival_ts", size).alias("w"), "word").agg(F.count(F.lit(1)).alias("count"))
