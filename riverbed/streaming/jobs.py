@@ -274,3 +274,43 @@ def word_counts_stream(msgs: DataFrame, size: str = "10 seconds", sep_regex: str
     )
     counts = words.groupBy(F.window("arrival_ts", size).alias("w"), "word").agg(F.count(F.lit(1)).alias("count"))
     return counts.select(F.col("w.start").alias("window_start"), "word", "count")
+
+
+# --- polled tables, unbounded joins and running aggregates --------------------------------
+
+def start_polling(spark, load: Callable[[], DataFrame], body: Callable[[DataFrame, int], None], checkpoint: str,
+                  every: str = "5 seconds", trigger: dict | None = None) -> StreamingQuery:
+    """Re-read a table on every trigger and hand the snapshot to ``body(snapshot, poll)``.
+
+    A rate source paces the triggers; each micro-batch calls ``load`` anew
+    (a JDBC read re-queries the database). A failed poll is logged and the
+    next trigger polls again.
+    """
+    import logging
+
+    log = logging.getLogger(__name__)
+
+    def run(_ticks: DataFrame, poll: int) -> None:
+        try:
+            body(load(), poll)
+        except Exception:
+            log.exception("poll %s failed; polling continues", poll)
+
+    ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
+    writer = ticks.writeStream.option("checkpointLocation", checkpoint).trigger(**(trigger or {"processingTime": every}))
+    return writer.foreachBatch(run).start()
+
+
+def stream_stream_join(events: DataFrame, versions: DataFrame, key: str = "user_id") -> DataFrame:
+    """Inner join of two streams on ``key`` with no time bound (append mode).
+
+    Both sides' rows stay in state without expiry, so state grows with the
+    inputs; use the RocksDB state store for large inputs.
+    """
+    return events.join(versions, key, "inner")
+
+
+def running_aggregate(records: DataFrame, key: str, value: str, how: str = "count") -> DataFrame:
+    """A per-key running count of non-null ``value`` (or sum of it), for update mode."""
+    agg = F.count(value) if how == "count" else F.sum(value)
+    return records.groupBy(key).agg(agg.alias(f"{value}_{how}"))

@@ -135,3 +135,45 @@ def test_processing_time_word_counts_stream(spark, small_root):
     q.awaitTermination(600)
     got = _rows(spark.sql("SELECT * FROM word_counts_out WHERE word <> 'zz'"))
     assert got == _rows(text_jobs.tumbling_word_count(spark, small_root))
+
+
+def test_polling_stream_reemits_the_table_and_survives_failed_polls(spark, small_root):
+    import time
+
+    work = tempfile.mkdtemp(prefix="riverbed-test-")
+    from riverbed.plans.polls import user_table_line
+
+    calls = {"n": 0}
+
+    def load():
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise ConnectionError("made-up failed poll")
+        return user_table_line(spark.read.parquet(table_path(small_root, "user_versions")))
+
+    def body(snapshot, poll):
+        snapshot.withColumn("poll", F.lit(poll)).write.mode("overwrite").parquet(f"{work}/polls/poll={poll}")
+
+    q = jobs.start_polling(spark, load, body, f"{work}/ck", every="1 second")
+    deadline = time.time() + 120
+    while time.time() < deadline and len(glob.glob(f"{work}/polls/poll=*/_SUCCESS")) < 3:
+        time.sleep(1)
+    q.stop()
+    polls = spark.read.parquet(f"{work}/polls")
+    n_rows = spark.read.parquet(table_path(small_root, "user_versions")).count()
+    per_poll = {r.poll: r["count"] for r in polls.groupBy("poll").count().collect()}
+    assert len(per_poll) >= 3 and set(per_poll.values()) == {n_rows}
+
+
+def test_running_counts_stream_update_mode(spark, small_root):
+    work, src = _stage(spark, small_root, "person_msgs")
+    from riverbed.operators.people import parse_profiles
+
+    msgs = jobs.once_per_offset_stream(topic_files(spark, src, PERSON_MSGS_SCHEMA))
+    sums = jobs.running_aggregate(parse_profiles(msgs.where("topic = 'profiles'")), "name", "age", "sum")
+    q = sums.writeStream.outputMode("update").format("memory").queryName("age_sums").option("checkpointLocation", f"{work}/ck").trigger(
+        availableNow=True
+    ).start()
+    q.awaitTermination(600)
+    got = {r.name: r.age_sum for r in spark.sql("SELECT name, last(age_sum) AS age_sum FROM age_sums GROUP BY name").collect()}
+    assert got == {r.name: r.age_sum for r in typed_sql.running_sum(spark, small_root).collect()}
