@@ -20,7 +20,7 @@ from riverbed.functions.plan import with_once
 DB_SEP = "#@#"
 TABLE_SEP = "#%&"
 FIELD_SEP = "\u0000"
-CELL_TYPE = "array<struct<name: string, value: string>>"
+CELLS = "array<variant>"
 
 ORDER_COLUMNS = [
     "id", "store_code", "order_id", "pay_price", "total_price", "discount_price", "pay_type", "order_status",
@@ -42,25 +42,33 @@ def unwrap(df: DataFrame, envelope: str = "envelope") -> DataFrame:
         table_name=F.when(table_at > 0, F.substring_index(rest, TABLE_SEP, 1)),
         _json=F.when((db_at > 0) & (table_at > 0), parse_json_object(body)),
     )
-    cols_type = F.schema_of_variant(F.try_variant_get("_json", "$.columns", "variant"))
-    keys_type = F.schema_of_variant(F.try_variant_get("_json", "$.keys", "variant"))
-    keys = F.try_variant_get("_json", "$.keys", CELL_TYPE)
+    # Elements are read as variants so that any array counts; an element that
+    # is not an object simply has a null name and value.
+    keys = F.try_variant_get("_json", "$.keys", CELLS)
+    cols = F.try_variant_get("_json", "$.columns", CELLS)
     reason = (
         F.when(env.isNull(), F.lit("null_envelope"))
         .when((db_at == 0) | (table_at == 0), F.lit("no_separators"))
         .when(F.col("_json").isNull(), F.lit("bad_json"))
-        .when(~cols_type.startswith("ARRAY") | ~keys_type.startswith("ARRAY"), F.lit("no_arrays"))
+        .when(cols.isNull() | keys.isNull(), F.lit("no_arrays"))
         .when(F.size(keys) < 1, F.lit("no_keys"))
     )
     return with_once(
         parsed,
         malformed=reason,
         change_type=F.try_variant_get("_json", "$.type", "string"),
-        keys=keys,
-        columns=F.try_variant_get("_json", "$.columns", CELL_TYPE),
+        keys=F.transform(keys, _cell),
+        columns=F.transform(cols, _cell),
     ).drop("_json")
 
 
+def _cell(v: Column) -> Column:
+    return F.struct(
+        F.try_variant_get(v, "$.name", "string").alias("name"),
+        F.try_variant_get(v, "$.value", "string").alias("value"),
+    )
+
+
 def well_formed(df: DataFrame, envelope: str = "envelope") -> DataFrame:
     return unwrap(df, envelope).where(F.col("malformed").isNull()).drop("malformed")
 

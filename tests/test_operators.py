@@ -155,6 +155,7 @@ def test_cdc_cases(spark):
         "shop_db_00#@#orders#%&{\"columns\":[{\"name\":\"a\"",
         None,
         _envelope(None, [("order_status", "1")]),
+        'shop_db_00#@#orders#%&{"columns":[5,{"name":"order_status","value":"1"}],"keys":["x"],"type":"INSERT"}',
     ]
     df = spark.createDataFrame(list(enumerate(env)), "log_offset long, envelope string")
     un = cdc.unwrap(df)
@@ -162,7 +163,7 @@ def test_cdc_cases(spark):
     assert reasons[5] == "no_separators" and reasons[8] == "bad_json" and reasons[9] == "null_envelope" and reasons[10] == "no_keys"
     good = un.where("malformed IS NULL")
     passed = {r.log_offset: r.v for r in good.where(cdc.status_passes()).select("log_offset", cdc.flatten().alias("v")).collect()}
-    assert passed == {0: "1\x00S1\x001", 2: "3\x00S3", 3: "4\x00null\x001", 4: "5\x001", 7: "8"}
+    assert passed == {0: "1\x00S1\x001", 2: "3\x00S3", 3: "4\x00null\x001", 4: "5\x001", 7: "8", 11: "null\x00null\x001"}
 
 
 def test_cdc_latest_state_delete_and_replay(spark):
