@@ -10,7 +10,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.functions.hashing import row_fingerprint
 from riverbed.operators import behavior as bh
 from riverbed.operators.keyvalue import hash_upsert, set_add
 from riverbed.operators.wide_column import rows_to_cells, tag_rows
