@@ -50,3 +50,50 @@ def retract_changelog_stream(records: DataFrame, key: str, seq: str, hit: str) -
     return shaped.groupBy("key").applyInPandasWithState(
         _changes, CHANGELOG_SCHEMA, COUNT_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
+
+
+TRIGGER_SCHEMA = "key string, window_start timestamp, left_id string, right_id string, first_firing int"
+TRIGGER_STATE_SCHEMA = "n long, lefts array<struct<id: string, i: long>>, rights array<struct<id: string, i: long>>"
+
+
+def _fire_every(every: int, window_ms: int):
+    def fire(group: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        key, window_start = group
+        if state.hasTimedOut:
+            state.remove()
+            return
+        n, lefts, rights = state.get if state.exists else (0, [], [])
+        lefts = [(e[0], e[1]) for e in (lefts or [])]
+        rights = [(e[0], e[1]) for e in (rights or [])]
+        rows = pd.concat(list(batches)).sort_values(["at", "side", "id"])
+        out = []
+        for side, eid in zip(rows["side"].tolist(), rows["id"].tolist()):
+            n += 1
+            (lefts if side == 1 else rights).append((eid, n))
+            if n % every == 0:
+                lo = n - every
+                out += [(key, window_start, lid, rid, n // every) for lid, li in lefts for rid, ri in rights if lo < max(li, ri) <= n]
+        state.update((n, lefts, rights))
+        end_ms = int(pd.Timestamp(window_start).timestamp() * 1000) + window_ms
+        state.setTimeoutTimestamp(max(end_ms, state.getCurrentWatermarkMs() + 1))
+        yield pd.DataFrame(out, columns=["key", "window_start", "left_id", "right_id", "first_firing"])
+
+    return fire
+
+
+def count_trigger_stream(elements: DataFrame, every: int = 5, window_ms: int = 5000) -> DataFrame:
+    """Streaming count trigger: ``elements`` carry ``key, window_start, at`` (event time with a
+    watermark), ``side`` (1 left, 0 right) and ``id``.
+
+    Per key and window, elements are numbered in arrival order (ties put
+    right elements first); at every ``every``-th element the pairs completed
+    since the previous firing are emitted with that firing number, so each
+    pair appears once, at its first firing. The state of a window holds its
+    element ids and is dropped when the watermark passes the window's end.
+    Output mode: append.
+    """
+    ship_package(elements.sparkSession)
+    shaped = elements.selectExpr("CAST(key AS STRING) AS key", "window_start", "at", "CAST(side AS INT) AS side", "CAST(id AS STRING) AS id")
+    return shaped.groupBy("key", "window_start").applyInPandasWithState(
+        _fire_every(every, window_ms), TRIGGER_SCHEMA, TRIGGER_STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+    )

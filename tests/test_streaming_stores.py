@@ -159,3 +159,36 @@ def test_wide_column_puts_replay_to_batch_cells(spark, small_root):
     row_key = F.concat(F.col("user_id").cast("string"), F.lit("_"), F.unix_seconds("ts").cast("string"))
     want = rows_to_cells(batch, row_key, "info", {"userid": F.col("user_id"), "behavior": F.col("behavior")}, F.col("log_offset"))
     assert cells == {(r.row_key, r.family, r.qualifier): r.value for r in want.collect()}
+
+
+def test_count_trigger_stream_matches_batch_first_firings(spark):
+    import random
+
+    import pandas as pd
+
+    from riverbed.operators.triggers import count_trigger_pairs
+
+    rnd = random.Random(3)
+    # made-up elements of two sides in 5 s windows
+    rows = []
+    for i in range(80):
+        rows.append({"key": rnd.choice("ab"), "t": rnd.randint(0, 14), "side": 1 if i % 3 else 0, "id": f"e{i:03d}"})
+    pdf = pd.DataFrame(rows)
+    base = 1772409600  # 2026-03-02: event times at the epoch itself would equal the initial watermark
+    pdf["at"] = pd.to_datetime(base + pdf["t"], unit="s")
+    pdf["window_start"] = pd.to_datetime(base + (pdf["t"] // 5) * 5, unit="s")
+    work = tempfile.mkdtemp(prefix="riverbed-test-")
+    spark.createDataFrame(pdf[["key", "window_start", "at", "side", "id"]]).write.parquet(os.path.join(work, "src", "p1"))
+    schema = "key string, window_start timestamp, at timestamp, side long, id string"
+    stream = spark.readStream.schema(schema).parquet(os.path.join(work, "src", "*")).withWatermark("at", "0 seconds")
+    fired = stateful.count_trigger_stream(stream)
+    q = fired.writeStream.format("memory").queryName("fired_out").outputMode("append").option(
+        "checkpointLocation", os.path.join(work, "ck")
+    ).trigger(availableNow=True).start()
+    q.awaitTermination(600)
+    got = sorted((r.key, r.left_id, r.right_id, r.first_firing) for r in spark.sql("SELECT * FROM fired_out").collect())
+    batch = spark.createDataFrame(pdf[["key", "window_start", "at", "side", "id"]])
+    left = batch.where("side = 1").withColumnRenamed("id", "lid").drop("side")
+    right = batch.where("side = 0").withColumnRenamed("id", "rid").drop("side")
+    want = sorted((r.key, r.lid, r.rid, r.first_firing) for r in count_trigger_pairs(left, right, ["key", "window_start"], "at", "lid", "rid").collect())
+    assert got == want and len(want) > 0
