@@ -33,6 +33,40 @@ def once_per_offset_stream(msgs: DataFrame, horizon: str = REDELIVERY_HORIZON) -
 
 # --- hot items ---------------------------------------------------------------------
 
+def hot_items_top(msgs: DataFrame, n: int = 3, lateness: str = "3 hours") -> DataFrame:
+    """Per complete window, its ``n`` most viewed items as an array (best first): ``window_end_ms, top``."""
+    parsed = bh.parse_behavior_log(msgs.select("log_offset", "line")).where(F.col("behavior") == "pv")
+    # One watermark per chain of stateful operators: copies of a message are
+    # identical, so they share the event time and dedup under the ts watermark.
+    views = parsed.withWatermark("ts", lateness).dropDuplicates(["log_offset", "ts"])
+    counts = views.groupBy(F.window("ts", "60 minutes", "5 minutes").alias("w"), "item_id").agg(
+        F.count(F.lit(1)).alias("view_count")
+    )
+    return top_n_per_window_stream(counts, "w", "5 minutes", "view_count", "item_id", n)
+
+
+def hot_items_rows(msgs: DataFrame, n: int = 3, lateness: str = "3 hours") -> DataFrame:
+    """Streaming form of the ranked rows: ``window_end_ms, rnk, item_id, view_count``, once per window."""
+    top = hot_items_top(msgs, n, lateness)
+    ranked = top.select("window_end_ms", F.posexplode("top").alias("_pos", "_r"))
+    return ranked.select(
+        "window_end_ms", (F.col("_pos") + 1).cast("long").alias("rnk"), F.col("_r.item_id").alias("item_id"), F.col("_r.view_count").alias("view_count")
+    )
+
+
+def hourly_visitors_stream(msgs: DataFrame, lateness: str = "3 hours") -> DataFrame:
+    """Exact distinct users per behaviour and event-time hour, each hour emitted once its watermark passes.
+
+    Deduplicating on ``(hour, behavior, user)`` keeps the hour's window as an
+    event-time key, so both the dedup state and the count state are dropped
+    once the watermark passes the hour (append mode).
+    """
+    events = bh.parse_behavior_log(msgs.select("log_offset", "line")).withWatermark("ts", lateness)
+    hourly = events.select(F.window("ts", "1 hour").alias("h"), "behavior", "user_id").dropDuplicates(["h", "behavior", "user_id"])
+    counts = hourly.groupBy("h", "behavior").agg(F.count(F.lit(1)).alias("uv"))
+    return counts.select(F.col("h.start").alias("window_start"), "behavior", "uv")
+
+
 def hot_items_reports(msgs: DataFrame, n: int = 3, lateness: str = "3 hours") -> DataFrame:
     """Leaderboard reports that are emitted once per window, when the window is complete.
 
@@ -41,14 +75,7 @@ def hot_items_reports(msgs: DataFrame, n: int = 3, lateness: str = "3 hours") ->
     reported. It must exceed the largest lateness in the data for the stream
     to count every line, as the batch query does.
     """
-    parsed = bh.parse_behavior_log(msgs.select("log_offset", "line")).where(F.col("behavior") == "pv")
-    # One watermark per chain of stateful operators: copies of a message are
-    # identical, so they share the event time and dedup under the ts watermark.
-    views = parsed.withWatermark("ts", lateness).dropDuplicates(["log_offset", "ts"])
-    counts = views.groupBy(F.window("ts", "60 minutes", "5 minutes").alias("w"), "item_id").agg(
-        F.count(F.lit(1)).alias("view_count")
-    )
-    top = top_n_per_window_stream(counts, "w", "5 minutes", "view_count", "item_id", n)
+    top = hot_items_top(msgs, n, lateness)
     return top.select("window_end_ms", report_text(F.col("window_end_ms"), F.col("top")).alias("report"))
 
 

@@ -68,3 +68,50 @@ def test_visitor_counts_resume_from_checkpoint(spark, small_root):
     got = {r.behavior: r.uv for r in jobs.read_upserted_table(spark, table).collect()}
     want = {r.behavior: r.uv for r in clickstream.unique_visitors(spark, small_root).collect()}
     assert got == want
+
+
+def _memory_run(query_df, name, work, mode="append"):
+    q = query_df.writeStream.format("memory").queryName(name).outputMode(mode).option(
+        "checkpointLocation", os.path.join(work, f"ck-{name}")
+    ).trigger(availableNow=True).start()
+    q.awaitTermination(600)
+
+
+def test_hot_item_rows_and_hourly_visitors_streams(spark, small_root):
+    work = tempfile.mkdtemp(prefix="riverbed-test-")
+    src = os.path.join(work, "src")
+    _stage_topic(spark, small_root, src)
+    _sentinel(spark, src)
+    stream = topic_files(spark, os.path.join(src, "*"), BEHAVIOR_MSGS_SCHEMA, max_files_per_trigger=1)
+    _memory_run(jobs.hot_items_rows(stream), "hot_rows", work)
+    got = sorted(tuple(r) for r in spark.sql("SELECT * FROM hot_rows WHERE window_end_ms < 4102444800000").collect())
+    assert got == sorted(tuple(r) for r in clickstream.hot_items_topn(spark, small_root).collect())
+    stream = topic_files(spark, os.path.join(src, "*"), BEHAVIOR_MSGS_SCHEMA, max_files_per_trigger=1)
+    _memory_run(jobs.hourly_visitors_stream(stream, lateness="7 days"), "hourly_uv", work)
+    got = sorted(tuple(r) for r in spark.sql("SELECT * FROM hourly_uv WHERE year(window_start) < 2100").collect())
+    assert got == sorted(tuple(r) for r in clickstream.hourly_unique_visitors(spark, small_root).collect())
+
+
+def test_visitor_counts_into_a_hash(spark, small_root):
+    import glob
+    import json
+
+    from riverbed.sinks.writer import JsonLinesClient, write_partitions
+
+    work = tempfile.mkdtemp(prefix="riverbed-test-")
+    src = os.path.join(work, "src")
+    _stage_topic(spark, small_root, src)
+    out = os.path.join(work, "hash")
+
+    def write(batch):
+        muts = batch.select(F.lit("hset").alias("op"), F.lit("uv").alias("key"), F.col("behavior").alias("field"), F.col("uv").cast("string").alias("value"))
+        write_partitions(muts, lambda: JsonLinesClient(out))
+
+    q = jobs.start_visitor_counts(topic_files(spark, os.path.join(src, "*"), BEHAVIOR_MSGS_SCHEMA, max_files_per_trigger=1), os.path.join(work, "ck"), write)
+    q.awaitTermination(600)
+    final = {}
+    for path in sorted(glob.glob(os.path.join(out, "*.jsonl"))):
+        for line in open(path, encoding="utf-8"):
+            m = json.loads(line)
+            final[m["field"]] = max(final.get(m["field"], 0), int(m["value"]))  # counts only grow; no retracted value is sent
+    assert final == {r.behavior: r.uv for r in clickstream.unique_visitors(spark, small_root).collect()}
