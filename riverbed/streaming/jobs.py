@@ -10,7 +10,6 @@ arrivals have moved past it.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -125,28 +124,14 @@ def start_visitor_counts(msgs: DataFrame, checkpoint: str, write: Callable[[Data
 def start_table_upsert(msgs: DataFrame, checkpoint: str, table_path: str, key: str, trigger: dict | None = None) -> StreamingQuery:
     """Update-mode visitor counts merged into a Parquet table keyed by ``key``.
 
-    Each micro-batch rewrites the table as (old rows whose key did not
-    change) plus (changed rows), into a folder named by the batch id, and a
-    pointer file names the current folder. Replaying a batch recreates the
-    same folder, so the table is idempotent under replay.
+    Each micro-batch writes a new version of the table (old rows whose key
+    did not change plus the changed rows), named by the batch id, so a
+    replayed batch rewrites the same version.
     """
-    spark = msgs.sparkSession
+    from riverbed.streaming.stores import merge_into_table
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        pointer = os.path.join(table_path, "_current")
-        target = os.path.join(table_path, f"v{batch_id:08d}")
-        changed = batch
-        if os.path.exists(pointer):
-            with open(pointer, encoding="utf-8") as fh:
-                current = fh.read().strip()
-            old = spark.read.parquet(current)
-            merged = old.join(changed.select(key), key, "left_anti").unionByName(changed)
-        else:
-            merged = changed
-        merged.write.mode("overwrite").parquet(target)
-        with open(pointer + ".tmp", "w", encoding="utf-8") as fh:
-            fh.write(target)
-        os.replace(pointer + ".tmp", pointer)
+        merge_into_table(batch, table_path, key, batch_id)
 
     counts = visitor_counts(msgs)
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
@@ -155,8 +140,9 @@ def start_table_upsert(msgs: DataFrame, checkpoint: str, table_path: str, key: s
 
 
 def read_upserted_table(spark, table_path: str) -> DataFrame:
-    with open(os.path.join(table_path, "_current"), encoding="utf-8") as fh:
-        return spark.read.parquet(fh.read().strip())
+    from riverbed.streaming.stores import read_table_version
+
+    return read_table_version(spark, table_path)
 
 
 # --- CDC ETL ----------------------------------------------------------------------------

@@ -7,7 +7,6 @@ version named by the batch id, and appends land in folders named by it.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -29,33 +28,46 @@ def _start(df: DataFrame, body: Callable[[DataFrame, int], None], checkpoint: st
 
 # --- keyed Parquet tables -------------------------------------------------------------
 
+def _current_version(spark, table_path: str) -> str | None:
+    """The current version folder: named by the pointer, else the newest complete version."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        row = spark.read.text(f"{table_path}/_current").first()
+        if row is not None:
+            return row[0]
+    except AnalysisException:
+        pass
+    try:
+        done = spark.read.format("binaryFile").load(f"{table_path}/v*/_SUCCESS").select("path")
+        newest = done.agg(F.max("path")).first()[0]
+    except AnalysisException:
+        return None
+    return newest.rsplit("/", 1)[0] if newest else None
+
+
 def merge_into_table(changes: DataFrame, table_path: str, key: str, version: int, deleted: str | None = None) -> None:
     """Merge changed rows into a keyed Parquet table as a new version folder.
 
     Rows whose key appears in ``changes`` are replaced; with ``deleted``,
     changed rows flagged true remove their key. The version folder is named
-    by ``version`` (the batch id) and a pointer file names the current one,
-    so replaying a batch rewrites the same version.
+    by ``version`` (the batch id) and a small pointer names the current one;
+    replaying a batch rewrites the same version. All reads and writes go
+    through Spark, so the table may live on any filesystem Spark can write.
     """
     spark = changes.sparkSession
-    pointer = os.path.join(table_path, "_current")
-    target = os.path.join(table_path, f"v{version:08d}")
+    target = f"{table_path.rstrip('/')}/v{version:08d}"
     keep = changes.where(~F.col(deleted)).drop(deleted) if deleted else changes
-    if os.path.exists(pointer):
-        with open(pointer, encoding="utf-8") as fh:
-            current = fh.read().strip()
-        if current != target:
-            old = spark.read.parquet(current)
-            keep = old.join(changes.select(key), key, "left_anti").unionByName(keep)
+    current = _current_version(spark, table_path)
+    if current is not None and current.rstrip("/").rsplit("/", 1)[-1] != target.rsplit("/", 1)[-1]:
+        old = spark.read.parquet(current)
+        keep = old.join(changes.select(key), key, "left_anti").unionByName(keep)
     keep.write.mode("overwrite").parquet(target)
-    with open(pointer + ".tmp", "w", encoding="utf-8") as fh:
-        fh.write(target)
-    os.replace(pointer + ".tmp", pointer)
+    spark.createDataFrame([(target,)], "value string").coalesce(1).write.mode("overwrite").text(f"{table_path}/_current")
 
 
 def read_table_version(spark, table_path: str) -> DataFrame:
-    with open(os.path.join(table_path, "_current"), encoding="utf-8") as fh:
-        return spark.read.parquet(fh.read().strip())
+    return spark.read.parquet(_current_version(spark, table_path))
 
 
 def start_cdc_latest_state(msgs: DataFrame, checkpoint: str, table_path: str, quarantine_path: str, fields: Sequence[str], trigger: dict | None = None) -> StreamingQuery:
