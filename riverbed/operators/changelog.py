@@ -5,7 +5,8 @@ A running total per key in arrival order is computed without putting a whole
 key in one task: rows are cut into buckets of consecutive positions, each
 ``(key, bucket)`` computes its own running sum, and a small table of
 per-``(key, bucket)`` sums gives each bucket the total of its key's earlier
-buckets. A key holding a third of all rows is thereby spread over many
+buckets (itself computed in two levels, so a key with millions of buckets
+never sorts them in one task). A key holding a third of all rows is thereby spread over many
 buckets.
 """
 
@@ -16,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riverbed.operators.prefix import exclusive_prefix
+
 
 def running_totals(
     df: DataFrame,
@@ -27,10 +30,8 @@ def running_totals(
     """Add ``run_<v>``: the sum of ``v`` over the key's rows with ``order`` up to and including this row."""
     bucketed = df.withColumn("_bucket", F.floor(F.col(order) / F.lit(bucket_size)))
     per_bucket = bucketed.groupBy(key, "_bucket").agg(*[F.sum(v).alias(f"_b_{v}") for v in values])
-    earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    before = per_bucket.select(
-        key, "_bucket", *[F.coalesce(F.sum(f"_b_{v}").over(earlier), F.lit(0)).alias(f"_before_{v}") for v in values]
-    )
+    before = exclusive_prefix(per_bucket, [key], "_bucket", [f"_b_{v}" for v in values], "sum", [f"_before_{v}" for v in values])
+    before = before.select(key, "_bucket", *[f"_before_{v}" for v in values])
     upto = Window.partitionBy(key, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = bucketed.select("*", *[F.sum(v).over(upto).alias(f"_local_{v}") for v in values])
     joined = local.join(before, [key, "_bucket"])

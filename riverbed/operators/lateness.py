@@ -9,7 +9,9 @@ The running maximum is computed without one global window: records are cut
 into buckets of consecutive arrival positions, each bucket computes its own
 running maximum in parallel, and a small table of per-bucket maxima gives the
 maximum of everything before the bucket. Buckets are ranges of positions, not
-business keys, so they stay even whatever the skew of the data.
+business keys, so they stay even whatever the skew of the data; the prefix
+over buckets is itself computed in two levels (see
+:mod:`riverbed.operators.prefix`).
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riverbed.operators.prefix import exclusive_prefix
 from riverbed.operators.windows import tumbling_window_start_ms
 
 ON_TIME = "on_time"
@@ -24,17 +27,13 @@ LATE = "late"
 DROPPED = "dropped"
 
 
-def prior_max(df: DataFrame, order: str, value: str, bucket_size: int = 1 << 20, out: str = "prior_max") -> DataFrame:
+def prior_max(df: DataFrame, order: str, value: str, bucket_size: int = 1 << 15, out: str = "prior_max") -> DataFrame:
     """Add the maximum of ``value`` over all rows with a smaller ``order`` (null for the first)."""
     bucketed = df.withColumn("_bucket", F.floor(F.col(order) / F.lit(bucket_size)))
     in_bucket = Window.partitionBy("_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = bucketed.withColumn("_local_max", F.max(value).over(in_bucket))
     per_bucket = bucketed.groupBy("_bucket").agg(F.max(value).alias("_bucket_max"))
-    # One row per bucket: the prefix maximum over buckets is a small, single-partition window.
-    before = per_bucket.withColumn(
-        "_before_max",
-        F.max("_bucket_max").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-    ).select("_bucket", "_before_max")
+    before = exclusive_prefix(per_bucket, [], "_bucket", "_bucket_max", "max", "_before_max").select("_bucket", "_before_max")
     joined = local.join(before, "_bucket", "left")
     return joined.withColumn(out, F.greatest("_local_max", "_before_max")).drop("_bucket", "_local_max", "_before_max")
 
@@ -46,7 +45,7 @@ def label_lateness(
     window_ms: int = 5000,
     disorder_ms: int = 3000,
     lateness_ms: int = 2000,
-    bucket_size: int = 1 << 20,
+    bucket_size: int = 1 << 15,
 ) -> DataFrame:
     """Add ``window_start_ms``, ``wm`` and ``status`` (on_time, late, dropped) to each record."""
     with_prior = prior_max(records, order, ts_ms, bucket_size, "_prior")

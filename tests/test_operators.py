@@ -210,3 +210,19 @@ def test_fingerprints(spark):
     pairs = spark.createDataFrame([("a,b", "c"), ("a", "b,c"), (None, "x"), ("null", "x")], "p string, q string")
     ids = [r.id for r in pairs.select(row_fingerprint([F.col("p"), F.col("q")]).alias("id")).collect()]
     assert len(set(ids)) == 4
+
+
+def test_exclusive_prefix_in_two_levels_matches_brute_force(spark):
+    import random
+
+    from riverbed.operators.prefix import exclusive_prefix
+
+    rnd = random.Random(11)
+    rows = [(g, b, rnd.randint(-50, 50)) for g in ("x", "y") for b in range(37) if rnd.random() < 0.8]
+    df = spark.createDataFrame(rows, "g string, b long, v long")
+    for how in ("max", "sum"):
+        got = {(r.g, r.b): r.before for r in exclusive_prefix(df, ["g"], "b", "v", how, "before", fanout=4).collect()}
+        for g, b, _ in rows:
+            earlier = [v for gg, bb, v in rows if gg == g and bb < b]
+            want = (max(earlier) if earlier else None) if how == "max" else sum(earlier)
+            assert got[(g, b)] == want, (how, g, b)

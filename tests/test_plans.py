@@ -59,8 +59,8 @@ def test_windows_are_partitioned(spark, small_root, name):
             # The arguments list the window expressions, then the partition keys.
             partition = re.search(r"\], \[(.*?)\], \[", args)
             if partition is not None and partition.group(1) == "":
-                # Only the small per-bucket prefix table of the lateness labels is ordered globally.
-                assert "_bucket" in args and name == "allowed_lateness", (name, block)
+                # Only the one-row-per-super-bucket table of the lateness labels is ordered globally.
+                assert "_super" in args and name == "allowed_lateness", (name, block)
 
 
 def test_scans_read_only_needed_columns(spark, small_root):
