@@ -139,9 +139,15 @@ def start_doc_upsert_delete(records: DataFrame, checkpoint: str, index: str, cli
 
 
 def start_routed_index(records: DataFrame, checkpoint: str, client_factory: Callable[[], BatchClient], trigger: dict | None = None) -> StreamingQuery:
-    """Bulk-append each JSON record to the index named by its ``log_type``; retry failed bulk requests."""
+    """Bulk-append each JSON record to the index named by its ``log_type``; retry failed bulk requests.
+
+    The message offset is the document id, so a replayed micro-batch
+    overwrites its own documents instead of adding copies.
+    """
     def body(batch: DataFrame, batch_id: int) -> None:
-        docs = batch.where(F.col("_obj").isNotNull()).select(route_index(F.col("_obj")).alias("index"), F.col("payload").alias("body"))
+        docs = batch.where(F.col("_obj").isNotNull()).select(
+            route_index(F.col("_obj")).alias("index"), F.col("log_offset").cast("string").alias("doc_id"), F.col("payload").alias("body")
+        )
         write_partitions(stores.index_mutations(docs, index_col="index"), client_factory, max_actions=10_000, max_bytes=1 << 30)
 
     return _start(records, body, checkpoint, trigger)
