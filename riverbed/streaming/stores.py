@@ -213,3 +213,35 @@ def deliver_events(outcomes: DataFrame, out_path: str, payload: str = "payload")
         "time_bucket"
     ).text(out_path)
     return {k: int(v) for k, v in obs.get.items()}
+
+
+def start_sql_to_index(
+    msgs: DataFrame,
+    fields: Sequence[tuple[str, str]],
+    view: str,
+    query: str,
+    checkpoint: str,
+    quarantine_path: str,
+    index: str,
+    client_factory: Callable[[], BatchClient],
+    trigger: dict | None = None,
+) -> list[StreamingQuery]:
+    """Type raw lines by a table's fields, run the caller's SQL over them, keep the result as documents.
+
+    Lines that do not fit the fields go to a quarantine folder with a reason.
+    The typed stream is registered as ``view``; the SQL result runs in update
+    mode and each changed row is upserted under a content-derived id, so no
+    retracted value is ever sent.
+    """
+    from riverbed.operators.delimited import parse_delimited
+    from riverbed.operators.sql import sql_over
+
+    typed = parse_delimited(msgs, fields)
+    good = typed.where(F.col("reject").isNull()).drop("reject")
+    bad = typed.where(F.col("reject").isNotNull()).select("log_offset", F.col("reject").alias("reason"))
+    result = sql_over(msgs.sparkSession, good, view, query)
+    q1 = start_document_upserts(result, f"{checkpoint}/docs", index, client_factory, trigger)
+    q2 = bad.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/bad").trigger(
+        **(trigger or {"availableNow": True})
+    ).start(quarantine_path)
+    return [q1, q2]

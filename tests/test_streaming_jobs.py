@@ -177,3 +177,20 @@ def test_running_counts_stream_update_mode(spark, small_root):
     q.awaitTermination(600)
     got = {r.name: r.age_sum for r in spark.sql("SELECT name, last(age_sum) AS age_sum FROM age_sums GROUP BY name").collect()}
     assert got == {r.name: r.age_sum for r in typed_sql.running_sum(spark, small_root).collect()}
+
+
+def test_sql_over_a_typed_stream_into_documents(spark, small_root):
+    from riverbed.operators.delimited import fields_from_table_columns
+
+    work, src = _stage(spark, small_root, "behavior_msgs")
+    stream = jobs.once_per_offset_stream(topic_files(spark, src, BEHAVIOR_MSGS_SCHEMA)).select("log_offset", "line")
+    fields = fields_from_table_columns(typed_sql.BEHAVIOR_TABLE_COLUMNS)
+    for q in stores.start_sql_to_index(stream, fields, "behavior_stream", typed_sql.CATEGORY_COUNT_QUERY.replace("FROM behavior", "FROM behavior_stream"),
+                                       f"{work}/ck", f"{work}/bad", "categories", lambda: JsonLinesClient(f"{work}/docs")):
+        q.awaitTermination(600)
+    final = {}
+    for m in _mutations(f"{work}/docs"):
+        body = json.loads(m["body"])
+        final[body["categoryId"]] = max(final.get(body["categoryId"], 0), body["n"])
+    assert final == {r.category_id: r.n for r in typed_sql.sql_stream_to_index_job(spark, small_root).collect()}
+    assert spark.read.parquet(f"{work}/bad").count() > 0
