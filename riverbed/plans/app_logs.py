@@ -194,3 +194,53 @@ def changelog_to_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 
 CHANGELOG_TO_UPSERT_SQL = RUNNING_COUNT_SQL
+
+
+# --- ad impressions ------------------------------------------------------------------
+
+def ad_daily_impressions(spark: SparkSession, root: str) -> DataFrame:
+    """Ad impressions per UTC arrival day and target id, with the mapped ad and distinct viewers.
+
+    An impression is a record whose ``log_type``, trimmed and lower-cased, is
+    ``ad_show``; each message counts once. The target (``ad_id`` member, null
+    when missing or ``-``) is mapped to its ad through the ad table (latest
+    load, then largest ad id). The ad table is reduced to one row per target
+    before the join, and counting happens before it, so the join sees one
+    row per day and target.
+    """
+    from riverbed.sources.tables import read_table
+
+    msgs = once_per_offset(message_table(spark, root, "app_logs", ["log_offset", "arrival_ts", "payload"]))
+    recs = with_once(msgs, _obj=parse_json_object(F.col("payload"))).where(F.col("_obj").isNotNull())
+    obj = F.col("_obj")
+    shows = recs.where(F.lower(F.trim(json_text(obj, "log_type"))) == "ad_show").select(
+        F.to_date("arrival_ts").alias("impression_date"),
+        _dash_null(json_text(obj, "ad_id")).alias("ad_id"),
+        _dash_null(json_text(obj, "user_id")).alias("user_id"),
+    )
+    counts = shows.groupBy("impression_date", "ad_id").agg(
+        F.count(F.lit(1)).alias("impressions"), F.count_distinct("user_id").alias("viewers")
+    )
+    links = read_table(spark, root, "ad_links", ["aid", "tid", "loaded_at"])
+    latest = links.groupBy(F.col("tid").alias("_tid")).agg(F.max_by("aid", F.struct("loaded_at", "aid")).alias("aid"))
+    joined = counts.join(latest, F.col("ad_id") == F.col("_tid"), "left")
+    return joined.select("impression_date", "ad_id", "aid", "impressions", "viewers")
+
+
+AD_DAILY_IMPRESSIONS_SQL = """
+WITH msgs AS (SELECT DISTINCT log_offset, arrival_ts, payload FROM app_logs),
+obj AS (
+  SELECT arrival_ts,
+    CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' THEN payload END AS p
+  FROM msgs
+),
+s AS (
+  SELECT CAST(timezone('UTC', arrival_ts) AS DATE) AS impression_date,
+         nullif(json_extract_string(p, '$.ad_id'), '-') AS ad_id,
+         nullif(json_extract_string(p, '$.user_id'), '-') AS user_id
+  FROM obj WHERE p IS NOT NULL AND lower(trim(json_extract_string(p, '$.log_type'))) = 'ad_show'
+),
+c AS (SELECT impression_date, ad_id, count(*) AS impressions, count(DISTINCT user_id) AS viewers FROM s GROUP BY ALL),
+l AS (SELECT tid, arg_max(aid, (loaded_at, aid)) AS aid FROM ad_links GROUP BY tid)
+SELECT c.impression_date, c.ad_id, l.aid, c.impressions, c.viewers FROM c LEFT JOIN l ON c.ad_id = l.tid
+"""

@@ -78,12 +78,16 @@ def hot_items_reports(msgs: DataFrame, n: int = 3, lateness: str = "3 hours") ->
     return top.select("window_end_ms", report_text(F.col("window_end_ms"), F.col("top")).alias("report"))
 
 
-def start_hot_items(msgs: DataFrame, checkpoint: str, out_path: str, n: int = 3, lateness: str = "3 hours", trigger: dict | None = None) -> StreamingQuery:
-    """Write each complete window's report as text (one file set per micro-batch), append mode."""
+def start_hot_items(msgs: DataFrame, checkpoint: str, out_path: str, n: int = 3, lateness: str = "3 hours",
+                    trigger: dict | None = None, fmt: str = "json") -> StreamingQuery:
+    """Write each complete window's report once, append mode: as JSON rows
+    (``window_end_ms, report``) or, with ``fmt="text"``, as the report text alone."""
     reports = hot_items_reports(msgs, n, lateness)
+    if fmt == "text":
+        reports = reports.select(F.col("report").alias("value"))
     writer = reports.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.format("json").start(out_path)
+    return writer.format(fmt).start(out_path)
 
 
 # --- visitor counts into a key-value hash -------------------------------------------
