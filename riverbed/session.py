@@ -78,3 +78,32 @@ def ship_package(spark: SparkSession) -> None:
     archive = shutil.make_archive(base, "zip", root_dir=os.path.dirname(here), base_dir=os.path.basename(here))
     spark.sparkContext.addPyFile(archive)
     _shipped.add(app)
+
+
+def cluster_conf(input_bytes: int, target_partition_bytes: int = 256 << 20, streaming_state: bool = False) -> dict[str, str]:
+    """Settings sized for a cluster run over ``input_bytes`` of input.
+
+    Shuffle partitions are sized so each holds about ``target_partition_bytes``
+    of shuffled data before AQE coalesces small ones; input splits match the
+    same size; AQE splits skewed join partitions above 5x the median and
+    ``target_partition_bytes``. Pass the result to ``SparkSession.builder``
+    (``.config(map=...)``) or ``spark-submit --conf``.
+    """
+    partitions = max(200, -(-input_bytes // target_partition_bytes))
+    conf = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
+    }
+    if streaming_state:
+        conf["spark.sql.streaming.stateStore.providerClass"] = (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        )
+    return conf
