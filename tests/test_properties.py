@@ -69,3 +69,43 @@ def test_split_matches_java_semantics(spark, lines):
                                               java_split(F.col("line"), "[ \\t\\n\\r\\f\\x0B]").alias("w")).collect()}
     for i, l in enumerate(lines):
         assert got[i] == (java_split_model(l, ","), java_split_model(l, "[ \t\n\r\f\x0b]"))
+
+
+def behavior_model(line):
+    """Plain-Python statement of the behaviour-line rules: the first failing check, or the typed fields."""
+    if line is None:
+        return ("null_line", None)
+    parts = line.split(",")
+    if len(parts) < 5:
+        return ("too_few_fields", None)
+    nums = []
+    for f in (parts[0], parts[1], parts[2], parts[4]):
+        if not re.fullmatch(r"-?[0-9]+", f, flags=re.ASCII) or not (-(2**63) <= int(f) < 2**63):
+            return ("bad_number", None)
+        nums.append(int(f))
+    if not 0 <= nums[3] < 10**11:
+        return ("time_out_of_range", None)
+    return (None, (nums[0], nums[1], nums[2], parts[3], nums[3]))
+
+
+# Made-up field text: digits, signs, spaces, letters, a non-ASCII digit and huge numbers.
+field = st.one_of(
+    st.integers(min_value=-(2**64), max_value=2**64).map(str),
+    st.text(alphabet="0123456789-+ .eaPV٣", max_size=6),
+    st.sampled_from(["pv", " pv", "PV", "buy", "", "9223372036854775807", "9223372036854775808", "-9223372036854775808"]),
+)
+lines_st = st.one_of(st.none(), st.lists(field, min_size=0, max_size=7).map(",".join))
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(lines_st, min_size=1, max_size=30))
+def test_behavior_rules_match_a_plain_model(spark, lines):
+    from riverbed.operators import behavior as bh
+
+    df = spark.createDataFrame([(i, l) for i, l in enumerate(lines)], "log_offset long, line string")
+    typed = bh.with_behavior_fields(df).collect()
+    for r in sorted(typed, key=lambda r: r.log_offset):
+        reason, fields = behavior_model(lines[r.log_offset])
+        assert r.reject == reason, (lines[r.log_offset], r.reject, reason)
+        if fields is not None:
+            assert (r.user_id, r.item_id, r.category_id, r.behavior, r.ts_sec) == fields
