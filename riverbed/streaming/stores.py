@@ -28,22 +28,24 @@ def _start(df: DataFrame, body: Callable[[DataFrame, int], None], checkpoint: st
 
 # --- keyed Parquet tables -------------------------------------------------------------
 
-def _current_version(spark, table_path: str) -> str | None:
-    """The current version folder: named by the pointer, else the newest complete version."""
+def _pointer(spark, table_path: str) -> tuple[str | None, str | None]:
+    """``(current version, the version it was built from)``; without a pointer, the newest
+    complete version folder and no base."""
     from pyspark.errors import AnalysisException
 
     try:
         row = spark.read.text(f"{table_path}/_current").first()
         if row is not None:
-            return row[0]
+            current, _, base = row[0].partition("\t")
+            return current, base or None
     except AnalysisException:
         pass
     try:
         done = spark.read.format("binaryFile").load(f"{table_path}/v*/_SUCCESS").select("path")
         newest = done.agg(F.max("path")).first()[0]
     except AnalysisException:
-        return None
-    return newest.rsplit("/", 1)[0] if newest else None
+        return None, None
+    return (newest.rsplit("/", 1)[0] if newest else None), None
 
 
 def merge_into_table(changes: DataFrame, table_path: str, key: str, version: int, deleted: str | None = None) -> None:
@@ -51,23 +53,27 @@ def merge_into_table(changes: DataFrame, table_path: str, key: str, version: int
 
     Rows whose key appears in ``changes`` are replaced; with ``deleted``,
     changed rows flagged true remove their key. The version folder is named
-    by ``version`` (the batch id) and a small pointer names the current one;
-    replaying a batch rewrites the same version. All reads and writes go
-    through Spark, so the table may live on any filesystem Spark can write.
+    by ``version`` (the batch id) and a small pointer names the current
+    version and the one it was built from, so replaying the batch rebuilds
+    the same version from the same base. All reads and writes go through
+    Spark, so the table may live on any filesystem Spark can write.
     """
     spark = changes.sparkSession
     target = f"{table_path.rstrip('/')}/v{version:08d}"
     keep = changes.where(~F.col(deleted)).drop(deleted) if deleted else changes
-    current = _current_version(spark, table_path)
-    if current is not None and current.rstrip("/").rsplit("/", 1)[-1] != target.rsplit("/", 1)[-1]:
-        old = spark.read.parquet(current)
+    current, previous = _pointer(spark, table_path)
+    same = current is not None and current.rstrip("/").rsplit("/", 1)[-1] == target.rsplit("/", 1)[-1]
+    base = previous if same else current
+    if base is not None:
+        old = spark.read.parquet(base)
         keep = old.join(changes.select(key), key, "left_anti").unionByName(keep)
     keep.write.mode("overwrite").parquet(target)
-    spark.createDataFrame([(target,)], "value string").coalesce(1).write.mode("overwrite").text(f"{table_path}/_current")
+    pointer = f"{target}\t{base or ''}"
+    spark.createDataFrame([(pointer,)], "value string").coalesce(1).write.mode("overwrite").text(f"{table_path}/_current")
 
 
 def read_table_version(spark, table_path: str) -> DataFrame:
-    return spark.read.parquet(_current_version(spark, table_path))
+    return spark.read.parquet(_pointer(spark, table_path)[0])
 
 
 def start_cdc_latest_state(msgs: DataFrame, checkpoint: str, table_path: str, quarantine_path: str, fields: Sequence[str], trigger: dict | None = None) -> StreamingQuery:
