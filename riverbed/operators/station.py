@@ -9,15 +9,11 @@ from riverbed.functions.json import json_integer, json_number, json_string, json
 from riverbed.functions.plan import with_once
 from riverbed.functions.time import parse_datetime
 
-STRING_FIELDS = ["evcsId", "chargeHeaderId", "orderId"]
 DOUBLE_FIELDS = [
     "startElectricity", "endElectricity", "totalCharged",
     "batteryChargeVoltage", "batteryChargeCurrent", "outPutPower",
 ]
 FEE_FIELDS = ["totalChargeFee", "totalServiceFee"]
-RECORD_COLUMNS = [
-    "evcsId", "chargeHeaderId", "chargeHeaderStatus", "orderId", *DOUBLE_FIELDS, *FEE_FIELDS, "csEventTime",
-]
 FINISHED = 3
 
 
