@@ -28,6 +28,12 @@ def _start(df: DataFrame, body: Callable[[DataFrame, int], None], checkpoint: st
 
 # --- keyed Parquet tables -------------------------------------------------------------
 
+# The version pointer each table was last given by this process. A table has
+# one writer (its streaming query), so after the first batch the pointer is
+# known without reading storage; a restarted process reads it again.
+_LAST_POINTER: dict[str, tuple[str, str | None]] = {}
+
+
 def _pointer(spark, table_path: str) -> tuple[str | None, str | None]:
     """``(current version, the version it was built from)``; without a pointer, the newest
     complete version folder and no base."""
@@ -61,7 +67,7 @@ def merge_into_table(changes: DataFrame, table_path: str, key: str, version: int
     spark = changes.sparkSession
     target = f"{table_path.rstrip('/')}/v{version:08d}"
     keep = changes.where(~F.col(deleted)).drop(deleted) if deleted else changes
-    current, previous = _pointer(spark, table_path)
+    current, previous = _LAST_POINTER.get(table_path) or _pointer(spark, table_path)
     same = current is not None and current.rstrip("/").rsplit("/", 1)[-1] == target.rsplit("/", 1)[-1]
     base = previous if same else current
     if base is not None:
@@ -70,6 +76,7 @@ def merge_into_table(changes: DataFrame, table_path: str, key: str, version: int
     keep.write.mode("overwrite").parquet(target)
     pointer = f"{target}\t{base or ''}"
     spark.createDataFrame([(pointer,)], "value string").coalesce(1).write.mode("overwrite").text(f"{table_path}/_current")
+    _LAST_POINTER[table_path] = (target, base)
 
 
 def read_table_version(spark, table_path: str) -> DataFrame:
