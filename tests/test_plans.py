@@ -68,3 +68,26 @@ def test_scans_read_only_needed_columns(spark, small_root):
     assert "ReadSchema: struct<line:string>" in plan
     plan = formatted_plan(warehouse.filtered_group_sum(spark, small_root))
     assert "PushedFilters" in plan and "discount_type" in plan
+
+
+def test_cluster_conf_sizes_partitions_from_the_input():
+    from riverbed.session import cluster_conf
+
+    conf = cluster_conf(100 * 2**40)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 409600
+    assert conf["spark.sql.adaptive.skewJoin.enabled"] == "true" and conf["spark.ui.enabled"] == "false"
+    assert int(cluster_conf(1)["spark.sql.shuffle.partitions"]) == 200
+    assert "RocksDB" in cluster_conf(1, streaming_state=True)["spark.sql.streaming.stateStore.providerClass"]
+
+
+def test_with_once_keeps_a_costly_expression_out_of_pushed_filters(spark):
+    from pyspark.sql import functions as F
+
+    from riverbed.functions.plan import with_once
+
+    df = spark.createDataFrame([("1,2,3",), ("x",)], "line string")
+    pinned = with_once(df, parts=F.split("line", ",", -1)).where((F.size("parts") > 1) & (F.get("parts", 0) == "1"))
+    plan = formatted_plan(pinned)
+    filters = [b for b in plan.split("\n\n") if re.match(r"\(\d+\) Filter\b", b.strip())]
+    assert filters and all("split(" not in b for b in filters)
+    assert [r.line for r in pinned.collect()] == ["1,2,3"]
