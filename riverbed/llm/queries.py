@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.llm import decontamination, html_text, language, quality, token_counts
+from riverbed.llm import decontamination, html_text, language, quality, repeated_bytes, repeated_words, token_counts
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -54,3 +54,16 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page and its length in characters."""
     return html_text.extract_main_text(_table(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, how many words lie in passages of 20 words seen earlier, and a digest of the rest."""
+    kept = repeated_words.remove_repeated_words(_table(spark, root, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", F.col("_n_words").alias("n_words"), F.col("_n_removed").alias("n_removed"), F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, how many bytes lie in strings of 100 bytes seen earlier, and a digest of the rest."""
+    found = repeated_bytes.remove_repeated_bytes(_table(spark, root, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
