@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.llm import decontamination, html_text, language, quality, repeated_bytes, repeated_words, token_counts
+from riverbed.llm import decontamination, html_text, language, near_duplicates, packing, quality, repeated_bytes, repeated_words, search, token_counts
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -59,7 +59,7 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Per document, how many words lie in passages of 20 words seen earlier, and a digest of the rest."""
     kept = repeated_words.remove_repeated_words(_table(spark, root, "documents").select("doc_id", "text"))
-    return kept.select("doc_id", F.col("_n_words").alias("n_words"), F.col("_n_removed").alias("n_removed"), F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+    return kept.select("doc_id", F.col("_n_words").alias("n_words"), F.col("_n_removed").alias("n_removed"), F.sha2("_kept", 256).alias("kept_sha256"))
 
 
 def documents_without_repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
@@ -67,3 +67,21 @@ def documents_without_repeated_bytes(spark: SparkSession, root: str) -> DataFram
     found = repeated_bytes.remove_repeated_bytes(_table(spark, root, "documents"))
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word n-grams."""
+    return near_duplicates.near_duplicate_groups(_table(spark, root, "documents"), words_each=3, threshold="0.9")
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Where every piece of every document stands in sequences of 2048 tokens."""
+    pieces = packing.pack_documents(_table(spark, root, "documents"))
+    return pieces.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents most like each twentieth document by BM25, from all documents."""
+    docs = _table(spark, root, "documents")
+    asked = docs.where("doc_id % 20 = 0").select(F.col("doc_id").alias("query_id"), "text")
+    return search.top_documents(docs, asked, k=10)

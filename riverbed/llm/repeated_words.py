@@ -70,12 +70,12 @@ def _word_tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def remove_repeated_words(docs: DataFrame, window: int = 20) -> DataFrame:
-    """All rows and columns of ``docs`` with repeated passages taken out of ``text``.
+    """All rows and columns of ``docs`` and, as ``_kept``, the text without repeated passages.
 
     A word goes if it lies in ``window`` consecutive words that also start
     earlier: in a document of a smaller ``doc_id``, or before in the same one.
     Passages are judged on the input. The words left are joined by one space.
-    Adds ``_n_words`` and ``_n_removed``. A null text stays null with no words;
+    ``_n_words`` and ``_n_removed`` count words. A null text keeps nothing;
     rows without ``doc_id`` keep all their words; rows that repeat an id and
     its text are one document.
     """
@@ -94,10 +94,8 @@ def remove_repeated_words(docs: DataFrame, window: int = 20) -> DataFrame:
                     kept.append(b" ".join([raw[s:e] for s, e in zip(words.starts[a:b][~gone].tolist(), words.ends[a:b][~gone].tolist(), strict=True)]).decode())
                     removed.append(int(gone.sum()))
                 columns = {name: part.column(name) for name in part.schema.names if name != "_windows"}
-                missing = np.asarray(part.column("text").is_null())
-                columns["text"] = pa.array(kept, pa.string(), mask=missing)
-                columns |= {"_n_words": pa.array(np.diff(words.offsets), pa.int64()), "_n_removed": pa.array(removed, pa.int64())}
+                columns |= {"_n_words": pa.array(np.diff(words.offsets), pa.int64()), "_n_removed": pa.array(removed, pa.int64()), "_kept": pa.array(kept, pa.string())}
                 yield pa.RecordBatch.from_pydict(columns)
 
-    schema = docs.withColumns({"_n_words": F.lit(0).cast("long"), "_n_removed": F.lit(0).cast("long")}).schema
+    schema = docs.withColumns({"_n_words": F.lit(0).cast("long"), "_n_removed": F.lit(0).cast("long"), "_kept": F.lit("")}).schema
     return map_arrow(joined, remove, schema)
