@@ -13,9 +13,15 @@ JSON_SPACE = "[ \\t\\n\\r]*"
 
 
 def parse_json_object(text: Column) -> Column:
-    """Variant of a payload that is one JSON object, else null."""
+    """Variant of a payload that is exactly one JSON object, else null.
+
+    The parser stops after the first value, so the text is parsed with an end
+    mark behind it, which is only reached if nothing else follows the object.
+    """
     bounded = text.rlike(f"^{JSON_SPACE}\\{{") & text.rlike(f"\\}}{JSON_SPACE}\\z")
-    return F.when(bounded, F.try_parse_json(text))
+    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+    ended = F.try_variant_get(marked, "$[1]", "string") == "end"
+    return F.when(bounded & ended, F.try_variant_get(marked, "$[0]", "variant"))
 
 
 def json_is_object(variant: Column) -> Column:

@@ -10,15 +10,15 @@ from pyspark.sql import types as T
 
 from riverbed.functions.text import plain_long
 
-INTEGER_TYPES = {"INTEGER", "INT", "TINYINT", "SMALLINT", "BIGINT", "MEDIUMINT"}
+INTEGER_TYPES = {"INTEGER", "TINYINT", "BIGINT"}
 FLOAT_TYPES = {"DOUBLE": "double", "FLOAT": "float"}
 
 
 def fields_from_table_columns(columns: Sequence[tuple[str, str]], skip_first: bool = True) -> list[tuple[str, str]]:
     """Map a table's ``(name, SQL type)`` list to field types for typing lines.
 
-    The first column (a surrogate id) is skipped. Integer types become
-    ``long``, ``DOUBLE`` and ``FLOAT`` are kept, anything else is ``string``.
+    The first column (a surrogate id) is skipped. ``INTEGER``, ``TINYINT`` and ``BIGINT``
+    become ``long``, ``DOUBLE`` and ``FLOAT`` are kept, anything else is ``string``.
     """
     out = []
     for name, sql_type in list(columns)[1 if skip_first else 0 :]:

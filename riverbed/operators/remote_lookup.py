@@ -9,6 +9,7 @@ for its keys. Every input row gives exactly one output row.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from concurrent.futures import TimeoutError as FutureTimeout
@@ -36,25 +37,33 @@ def _lookup_batches(
     concurrency: int,
     timeout_s: float,
 ) -> Iterator[pd.DataFrame]:
-    client = client_factory()
+    own, opened = threading.local(), []
+
+    def fetch(keys: Sequence[str]) -> Sequence[str | None]:
+        if not hasattr(own, "client"):
+            own.client = client_factory()
+            opened.append(own.client)
+        return own.client.mget(keys)
+
     pool = ThreadPoolExecutor(max_workers=concurrency)
     try:
         for pdf in batches:
             keys = [k for k in pd.unique(pdf[key].dropna())]
             found: dict[str, str | None] = {}
             chunks = [keys[i : i + chunk] for i in range(0, len(keys), chunk)]
-            futures = [(c, pool.submit(client.mget, c)) for c in chunks]
+            futures = [(c, pool.submit(fetch, c)) for c in chunks]
             for c, fut in futures:
                 try:
                     values = fut.result(timeout=timeout_s)
                     found.update(zip(c, values))
-                except (FutureTimeout, Exception):
+                except FutureTimeout:
                     found.update((k, None) for k in c)
             pdf[out] = pdf[key].map(lambda k: found.get(k) if k is not None else None)
             yield pdf
     finally:
         pool.shutdown(wait=False, cancel_futures=True)
-        client.close()
+        for client in opened:
+            client.close()
 
 
 def lookup_by_client(
@@ -68,6 +77,9 @@ def lookup_by_client(
 ) -> DataFrame:
     """Add ``out``: the store's value for ``key`` (string), null on a miss or a timeout.
 
+    Any other failure of the store fails the task, so an outage is never taken
+    for missing keys. Each thread has a client of its own.
+
     ``concurrency=1`` gives the blocking, one-request-at-a-time form.
     """
     ship_package(df.sparkSession)

@@ -245,32 +245,33 @@ FUNNEL_STEPS = ("pv", "fav", "cart", "buy")
 
 def item_behavior_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Per item and UTC day of the event: distinct users who viewed, favourited,
-    carted and bought it, and the share of viewers who bought.
+    carted and bought it, and the share of its viewers who also bought it.
 
-    Users are first reduced to distinct ``(day, item, behavior, user)`` rows
+    Users are first reduced to one row per ``(day, item, user)``
     (a mergeable aggregation with a map-side step, so a hot item or user is
     combined before the shuffle), then counted per step; repeats of a
     message change nothing, so there is no dedup shuffle.
     """
     events = valid_events(spark, root, dedup=False).where(F.col("behavior").isin(*FUNNEL_STEPS))
-    distinct = events.select(F.to_date("ts").alias("event_date"), "item_id", "behavior", "user_id").distinct()
-    steps = [F.count(F.when(F.col("behavior") == s, 1)).alias(f"{s}_users") for s in FUNNEL_STEPS]
-    funnel = distinct.groupBy("event_date", "item_id").agg(*steps)
-    rate = F.when(F.col("pv_users") > 0, F.round(F.col("buy_users") / F.col("pv_users"), 6))
-    return funnel.withColumn("buy_rate", rate)
+    did = [F.max(F.col("behavior") == s).alias(s) for s in FUNNEL_STEPS]
+    users = events.groupBy(F.to_date("ts").alias("event_date"), "item_id", "user_id").agg(*did)
+    funnel = users.groupBy("event_date", "item_id").agg(*(F.count_if(s).alias(f"{s}_users") for s in FUNNEL_STEPS), F.count_if(F.col("pv") & F.col("buy")).alias("both"))
+    rate = F.when(F.col("pv_users") > 0, F.round(F.col("both") / F.col("pv_users"), 6))
+    return funnel.withColumn("buy_rate", rate).drop("both")
 
 
 ITEM_BEHAVIOR_FUNNEL_SQL = f"""
 WITH {VALID_BEHAVIOR_CTE},
 d AS (
-  SELECT DISTINCT CAST(make_timestamp(ts_sec * 1000000) AS DATE) AS event_date, item_id, behavior, user_id
-  FROM valid WHERE behavior IN ('pv', 'fav', 'cart', 'buy')
+  SELECT CAST(make_timestamp(ts_sec * 1000000) AS DATE) AS event_date, item_id, user_id, list(DISTINCT behavior) AS did
+  FROM valid WHERE behavior IN ('pv', 'fav', 'cart', 'buy') GROUP BY ALL
 ),
 f AS (
   SELECT event_date, item_id,
-    count(*) FILTER (WHERE behavior = 'pv') AS pv_users, count(*) FILTER (WHERE behavior = 'fav') AS fav_users,
-    count(*) FILTER (WHERE behavior = 'cart') AS cart_users, count(*) FILTER (WHERE behavior = 'buy') AS buy_users
+    count(*) FILTER (WHERE list_contains(did, 'pv')) AS pv_users, count(*) FILTER (WHERE list_contains(did, 'fav')) AS fav_users,
+    count(*) FILTER (WHERE list_contains(did, 'cart')) AS cart_users, count(*) FILTER (WHERE list_contains(did, 'buy')) AS buy_users,
+    count(*) FILTER (WHERE list_contains(did, 'pv') AND list_contains(did, 'buy')) AS both_users
   FROM d GROUP BY ALL
 )
-SELECT *, CASE WHEN pv_users > 0 THEN round(buy_users / pv_users, 6) END AS buy_rate FROM f
+SELECT * EXCLUDE (both_users), CASE WHEN pv_users > 0 THEN round(both_users / pv_users, 6) END AS buy_rate FROM f
 """

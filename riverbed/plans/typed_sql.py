@@ -104,7 +104,7 @@ SELECT log_offset, p[1] AS user_id, p[4] || 'udf' AS behavior_udf FROM msgs WHER
 def running_sum(spark: SparkSession, root: str) -> DataFrame:
     """Final sum of ages per name over valid profile lines."""
     msgs = once_per_offset(message_table(spark, root, "person_msgs", ["log_offset", "topic", "line"]))
-    profiles = parse_profiles(msgs.where(F.col("topic") == "profiles"))
+    profiles = parse_profiles(msgs.where(F.col("topic") == "profiles"), age_type="long")
     return profiles.groupBy("name").agg(F.sum(F.col("age").cast("long")).alias("age_sum"))
 
 

@@ -11,7 +11,12 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def use_utc(spark: SparkSession) -> None:
-    """All times in the data are UTC; render and bucket them in UTC too."""
+    """All times in the data are UTC; render and bucket them in UTC too.
+
+    JSON objects may repeat a member; the last one counts.
+    """
+    if spark.conf.get("spark.sql.variant.allowDuplicateKeys", None) != "true":
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 

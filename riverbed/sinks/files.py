@@ -18,8 +18,8 @@ def text_stream(df: DataFrame, path: str, checkpoint: str, column: str = "value"
     return out.writeStream.format("text").option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start(path)
 
 
-def console_stream(df: DataFrame, mode: str = "append", rows: int = 20, trigger: dict | None = None) -> StreamingQuery:
-    """Print each micro-batch (for inspection; no checkpoint)."""
+def console_stream(df: DataFrame, mode: str = "append", rows: int = 2**31 - 2, trigger: dict | None = None) -> StreamingQuery:
+    """Print each micro-batch whole unless ``rows`` is given (for inspection; no checkpoint)."""
     writer = df.writeStream.format("console").outputMode(mode).option("numRows", rows).option("truncate", "false")
     return writer.trigger(**(trigger or {"processingTime": "5 seconds"})).start()
 

@@ -2,10 +2,9 @@
 the batch queries and starts it with a checkpoint, so a stopped job resumes
 where it left off.
 
-Streams see each message once per offset by deduplicating on
-``(log_offset, arrival_ts)`` under an arrival-time watermark: copies of a
-message are identical rows, so the state for an offset can be dropped once
-arrivals have moved past it.
+A message is known by its topic partition and offset. Ingest streams remember
+every message they have seen, so a late first delivery is never taken for a
+copy; use the RocksDB state store for long-running ones.
 """
 
 from __future__ import annotations
@@ -22,22 +21,26 @@ from riverbed.operators.keyvalue import hash_upsert
 from riverbed.operators.ranking import report_text, top_n_per_window_stream
 from riverbed.operators.station import typed_record, with_payload
 
-REDELIVERY_HORIZON = "1 hour"
 
+def message_key(msgs: DataFrame) -> list[str]:
+    """The columns that name a message: offsets repeat across the partitions of a topic."""
+    return [c for c in ("log_partition", "log_offset") if c in msgs.columns]
 
-def once_per_offset_stream(msgs: DataFrame, horizon: str = REDELIVERY_HORIZON) -> DataFrame:
-    """Drop re-delivered copies of a message within ``horizon`` of its arrival."""
-    return msgs.withWatermark("arrival_ts", horizon).dropDuplicates(["log_offset", "arrival_ts"])
+
+def once_per_offset_stream(msgs: DataFrame) -> DataFrame:
+    """Each message once, however late it or a copy of it arrives."""
+    return msgs.dropDuplicates(message_key(msgs))
 
 
 # --- hot items ---------------------------------------------------------------------
 
 def hot_items_top(msgs: DataFrame, n: int = 3, lateness: str = "3 hours") -> DataFrame:
     """Per complete window, its ``n`` most viewed items as an array (best first): ``window_end_ms, top``."""
-    parsed = bh.parse_behavior_log(msgs.select("log_offset", "line")).where(F.col("behavior") == "pv")
+    key = message_key(msgs)
+    parsed = bh.parse_behavior_log(msgs.select(*key, "line"), keep=tuple(key)).where(F.col("behavior") == "pv")
     # One watermark per chain of stateful operators: copies of a message are
     # identical, so they share the event time and dedup under the ts watermark.
-    views = parsed.withWatermark("ts", lateness).dropDuplicates(["log_offset", "ts"])
+    views = parsed.withWatermark("ts", lateness).dropDuplicates([*key, "ts"])
     counts = views.groupBy(F.window("ts", "60 minutes", "5 minutes").alias("w"), "item_id").agg(
         F.count(F.lit(1)).alias("view_count")
     )
@@ -158,7 +161,7 @@ def start_cdc_etl(msgs: DataFrame, checkpoint: str, out_path: str, quarantine_pa
     so a replayed batch replaces its own output: delivery is at least once
     and the landed result is exactly once.
     """
-    unwrapped = cdc.unwrap(once_per_offset_stream(msgs.select("log_offset", "arrival_ts", "envelope")))
+    unwrapped = cdc.unwrap(once_per_offset_stream(msgs.select(*message_key(msgs), "envelope")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -190,7 +193,7 @@ def start_station_parquet(msgs: DataFrame, checkpoint: str, out_path: str, quara
     The file sink commits files only with its checkpoint, so a restart
     neither loses nor duplicates rows.
     """
-    recs = with_payload(once_per_offset_stream(msgs.select("log_offset", "arrival_ts", "payload")))
+    recs = with_payload(once_per_offset_stream(msgs.select(*message_key(msgs), "arrival_ts", "payload")))
     good = recs.where(F.col("_obj").isNotNull()).select(
         "log_offset", *typed_record(F.col("_obj")), F.date_format("arrival_ts", "yyyy-MM-dd--HH").alias("hour")
     )
@@ -203,7 +206,7 @@ def start_station_parquet(msgs: DataFrame, checkpoint: str, out_path: str, quara
 
 def start_behavior_ingest(msgs: DataFrame, checkpoint: str, out_path: str, quarantine_path: str, trigger: dict | None = None) -> list[StreamingQuery]:
     """Valid behaviour lines as a typed table partitioned by ``event_date``; bad lines quarantined with a reason."""
-    lines = once_per_offset_stream(msgs.select("log_offset", "arrival_ts", "line"))
+    lines = once_per_offset_stream(msgs.select(*message_key(msgs), "line"))
     typed = bh.with_behavior_fields(lines)
     good = typed.where(F.col("reject").isNull()).select(
         "log_offset", "user_id", "item_id", "category_id", "behavior",
@@ -248,10 +251,10 @@ def window_join_stream(visits: DataFrame, profiles: DataFrame, size: str = "5 se
     # the visit time rides along as a plain value.
     # Re-delivered copies share offset and event time, so they are dropped
     # under the same watermark.
-    lw = visits.withWatermark("visit_time", disorder).dropDuplicates(["log_offset", "visit_time"]).select(
+    lw = visits.withWatermark("visit_time", disorder).dropDuplicates([*message_key(visits), "visit_time"]).select(
         F.window("visit_time", size).alias("_w"), "name", F.timestamp_micros(F.unix_micros("visit_time")).alias("_vt")
     )
-    rw = profiles.withWatermark("profile_time", disorder).dropDuplicates(["log_offset", "profile_time"]).select(
+    rw = profiles.withWatermark("profile_time", disorder).dropDuplicates([*message_key(profiles), "profile_time"]).select(
         F.window("profile_time", size).alias("_rw"), F.col("name").alias("_rname"), "age"
     )
     joined = lw.join(rw, (F.col("name") == F.col("_rname")) & (F.col("_w") == F.col("_rw")), "inner")
@@ -277,15 +280,16 @@ def _seconds(duration: str) -> int:
     return int(n) * {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600, "hours": 3600}[unit]
 
 
-def word_counts_stream(msgs: DataFrame, size: str = "10 seconds", sep_regex: str = ",", disorder: str = "0 seconds") -> DataFrame:
+def word_counts_stream(msgs: DataFrame, size: str = "10 seconds", sep_regex: str = ",", disorder: str = "1 minute") -> DataFrame:
     """Words per processing-time (arrival) window, emitted once when the window closes (append mode).
 
     ``msgs`` carries ``log_offset, arrival_ts, line``; re-delivered copies are
     dropped under the same arrival-time watermark that closes the windows.
+    ``disorder`` is how far a partition may lag behind the newest arrival.
     """
     from riverbed.functions.text import java_split
 
-    once = msgs.withWatermark("arrival_ts", disorder).dropDuplicates(["log_offset", "arrival_ts"])
+    once = msgs.withWatermark("arrival_ts", disorder).dropDuplicates([*message_key(msgs), "arrival_ts"])
     words = once.where(F.col("line").isNotNull()).select(
         "arrival_ts", F.explode(java_split(F.col("line"), sep_regex)).alias("word")
     )

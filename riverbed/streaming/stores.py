@@ -113,14 +113,13 @@ def start_cdc_load(msgs: DataFrame, checkpoint: str, url: str, table: str, quara
     """Append flattened order changes with exactly 20 fields to a database table by position;
     quarantine malformed envelopes and other field counts."""
     names = cdc.ORDER_COLUMNS
-    types = ", ".join(f"{c} VARCHAR(4000)" for c in names)
 
     def body(batch: DataFrame, batch_id: int) -> None:
         un = cdc.unwrap(batch).persist()
         kept = un.where(F.col("malformed").isNull() & cdc.status_passes())
         n, fields = cdc.split_positional(cdc.flatten(), names)
         rows = kept.select("log_offset", n.alias("n_fields"), *fields).persist()
-        jdbc.append_rows(rows.where(F.col("n_fields") == len(names)).drop("n_fields", "log_offset"), url, table, properties, types)
+        jdbc.append_rows(rows.where(F.col("n_fields") == len(names)).drop("n_fields", "log_offset"), url, table, properties)
         bad_env = un.where(F.col("malformed").isNotNull()).select("log_offset", F.col("malformed").alias("reason"))
         bad_count = rows.where(F.col("n_fields") != len(names)).select("log_offset", F.lit("field_count").alias("reason"))
         bad_env.unionByName(bad_count).write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
