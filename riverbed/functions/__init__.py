@@ -1,6 +1,6 @@
 """Column expressions. All are built from Spark's own functions and stay in the JVM."""
 
-from riverbed.functions.json import json_is_object, json_member_type, json_string, parse_json_object
+from riverbed.functions.json import json_is_object, json_string, parse_json_object
 from riverbed.functions.text import (
     WHITESPACE,
     concat_null_text,
@@ -16,7 +16,6 @@ __all__ = [
     "epoch_millis",
     "java_split",
     "json_is_object",
-    "json_member_type",
     "json_string",
     "load_time_stamp",
     "parse_datetime",

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 JSON_SPACE = "[ \\t\\n\\r]*"
 
+WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
+DECIMAL_NUMBER = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
 
 def parse_json_object(text: Column) -> Column:
     """Variant of a payload that is exactly one JSON object, else null.
@@ -28,12 +31,6 @@ def json_is_object(variant: Column) -> Column:
     return variant.isNotNull()
 
 
-def json_member_type(variant: Column, member: str) -> Column:
-    """Type name of a top-level member: STRING, BIGINT, DECIMAL(p,s), DOUBLE, BOOLEAN,
-    OBJECT..., ARRAY..., VOID for a JSON null, null when absent."""
-    return F.schema_of_variant(F.try_variant_get(variant, f"$['{member}']", "variant"))
-
-
 def json_string(variant: Column, member: str) -> Column:
     """A member's value when it is a JSON string, else null."""
     value = F.try_variant_get(variant, f"$['{member}']", "variant")
@@ -45,16 +42,20 @@ def json_text(variant: Column, member: str) -> Column:
     return F.try_variant_get(variant, f"$['{member}']", "string")
 
 
-def json_number(variant: Column, member: str, type_name: str) -> Column:
-    """A member holding a JSON number or a string with a decimal number, cast to ``type_name``.
+def json_number(variant: Column, member: str, type_name: str, strings: bool = True) -> Column:
+    """A member holding a JSON number, or with ``strings`` also a text with a decimal number, as ``type_name``.
 
-    The variant cast reads numbers exactly and parses numeric strings;
-    anything else gives null. Non-finite values (from strings such as
-    ``NaN``) are not numbers here and give null too.
+    Anything else gives null: other types, texts such as ``NaN`` or ``0x1``,
+    and fractions where ``type_name`` is an integer.
     """
-    value = F.try_variant_get(variant, f"$['{member}']", type_name)
+    path = f"$['{member}']"
+    whole = type_name.lower() in ("int", "integer", "long", "bigint")
+    fits = F.try_variant_get(variant, path, "string").rlike(WHOLE_NUMBER if whole else DECIMAL_NUMBER)
+    if not strings:
+        fits = fits & (F.schema_of_variant(F.try_variant_get(variant, path, "variant")) != "STRING")
+    value = F.when(fits, F.try_variant_get(variant, path, type_name))
     if type_name.lower() in ("double", "float"):
-        return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+        return F.when(F.abs(value) != F.lit(float("inf")), value)
     return value
 
 

@@ -66,13 +66,6 @@ def as_of_join(facts: DataFrame, intervals: DataFrame, key: str, ts: str) -> Dat
     return facts.join(dim, cond, "inner").drop("_dim_key", "valid_from", "valid_to")
 
 
-def lookup_join(facts: DataFrame, fact_key: Column, dim: DataFrame, dim_key: Column, how: str = "left") -> DataFrame:
-    """Equi-join facts to a dimension on two key expressions (types must already agree)."""
-    left = facts.withColumn("_lk", fact_key)
-    right = dim.withColumn("_rk", dim_key)
-    return left.join(right, F.col("_lk") == F.col("_rk"), how).drop("_lk", "_rk")
-
-
 def window_join(
     left: DataFrame,
     right: DataFrame,

@@ -15,14 +15,14 @@ def rows_to_cells(
     qualifiers: Mapping[str, Column],
     seq: Column,
 ) -> DataFrame:
-    """One cell per row and qualifier; when rows write the same cell, the largest ``seq`` wins.
+    """One cell per row and qualifier; when rows write the same cell, the largest ``seq`` wins and is its ``version``.
 
     Writing the winners again leaves the table unchanged, so a replay is harmless.
     """
     cells = F.array(*[F.struct(F.lit(q).alias("qualifier"), v.cast("string").alias("value")) for q, v in qualifiers.items()])
     exploded = df.select(row_key.alias("row_key"), seq.alias("seq"), F.explode(cells).alias("c"))
     flat = exploded.select("row_key", F.lit(family).alias("family"), "c.qualifier", "c.value", "seq")
-    return flat.groupBy("row_key", "family", "qualifier").agg(F.max_by("value", "seq").alias("value"))
+    return flat.groupBy("row_key", "family", "qualifier").agg(F.max_by("value", "seq").alias("value"), F.max("seq").alias("version"))
 
 
 def tag_rows(keys: DataFrame, row_key: Column, family: str, qualifier: str, value: str) -> DataFrame:

@@ -115,7 +115,7 @@ def behavior_wide_column_job(spark: SparkSession, root: str, start: dt.datetime
         family="info",
         qualifiers={"userid": F.col("user_id"), "behavior": F.col("behavior")},
         seq=F.col("log_offset"),
-    )
+    ).drop("version")
 
 
 BEHAVIOR_WIDE_COLUMN_JOB_SQL = f"""

@@ -1,8 +1,8 @@
 """Mutation shapes for each store, ready for :func:`riverbed.sinks.writer.write_partitions`.
 
 Key-value: ``{"op": "hset"|"set"|"sadd", "key", "field"?, "value"|"member", "seq"?}``.
-Search: ``{"op": "index"|"upsert"|"delete"|"replace", "index", "id", "body"?}``.
-Wide column: ``{"op": "put", "table", "row_key", "family", "qualifier", "value"}``.
+Search: ``{"op": "index"|"upsert"|"update"|"delete", "index", "id", "seq"?, "body"?}``.
+Wide column: ``{"op": "put", "table", "row_key", "family", "qualifier", "version", "value"}``.
 Analytical store: ``{"op": "event", "datasource", "time_bucket", "body"}``.
 """
 
@@ -29,7 +29,10 @@ def sadd_mutations(members: DataFrame) -> DataFrame:
 
 
 def put_mutations(cells: DataFrame, table: str) -> DataFrame:
-    return cells.select(F.lit("put").alias("op"), F.lit(table).alias("table"), "row_key", "family", "qualifier", F.col("value").cast("string").alias("value"))
+    """Cells with their ``version``: a store keeps the value of the largest one."""
+    return cells.select(
+        F.lit("put").alias("op"), F.lit(table).alias("table"), "row_key", "family", "qualifier", "version", F.col("value").cast("string").alias("value")
+    )
 
 
 def index_mutations(docs: DataFrame, index_col: str | None = None, index: str | None = None, op: str = "index") -> DataFrame:
@@ -42,7 +45,7 @@ def index_mutations(docs: DataFrame, index_col: str | None = None, index: str |
 def upsert_delete_mutations(actions: DataFrame, index: str) -> DataFrame:
     """From :func:`riverbed.operators.documents.upsert_delete_actions`; deletes sort before upserts per id."""
     ordered = actions.repartition("doc_id").sortWithinPartitions("doc_id", "step")
-    return ordered.select("op", F.lit(index).alias("index"), F.col("doc_id").alias("id"), "body")
+    return ordered.select("op", F.lit(index).alias("index"), F.col("doc_id").alias("id"), "seq", "body")
 
 
 def ensure_table(admin, table: str, families: list[str]) -> None:

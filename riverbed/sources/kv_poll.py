@@ -1,8 +1,9 @@
 """A key-value hash polled as a stream: every trigger re-reads every entry.
 
-Registered as the Python data source ``kv_poll``. Each micro-batch holds
-the polls since the previous one; each poll emits every ``(field, value)``
-of the hash once, with no change detection. Entries are read in ``shards``
+Registered as the Python data source ``kv_poll``. Each micro-batch is one
+poll, which emits every ``(field, value)`` of the hash once, with no change
+detection. A poll is numbered by its time in epoch milliseconds, so numbers go
+on growing after a restart. Entries are read in ``shards``
 partitions on executors, each taking the fields whose CRC32 falls in its
 shard, so no entry passes through the driver.
 
@@ -17,12 +18,13 @@ from __future__ import annotations
 
 import importlib
 import json
+import time
 import zlib
 from collections.abc import Iterator
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
-SCHEMA = "poll INT, field STRING, value STRING"
+SCHEMA = "poll LONG, field STRING, value STRING"
 
 
 class JsonFileHash:
@@ -71,17 +73,17 @@ class _StreamReader(DataSourceStreamReader):
     def __init__(self, options: dict) -> None:
         self.options = options
         self.shards = int(options.get("shards", 4))
-        self.polls = 0
+        self.last = 0
 
     def initialOffset(self) -> dict:
         return {"poll": 0}
 
     def latestOffset(self) -> dict:
-        self.polls += 1
-        return {"poll": self.polls}
+        self.last = max(self.last + 1, time.time_ns() // 1_000_000)
+        return {"poll": self.last}
 
     def partitions(self, start: dict, end: dict):
-        return [_PollShard(p, s, self.shards) for p in range(start["poll"], end["poll"]) for s in range(self.shards)]
+        return [_PollShard(end["poll"], s, self.shards) for s in range(self.shards)]
 
     def read(self, partition):
         return _read_shard(self.options, partition)

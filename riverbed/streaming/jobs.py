@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,6 +20,7 @@ from riverbed.operators import cdc
 from riverbed.operators.keyvalue import hash_upsert
 from riverbed.operators.ranking import report_text, top_n_per_window_stream
 from riverbed.operators.station import typed_record, with_payload
+from riverbed.streaming.keyed_table import KeyedTable
 
 
 def message_key(msgs: DataFrame) -> list[str]:
@@ -41,8 +42,10 @@ def hot_items_top(msgs: DataFrame, n: int = 3, lateness: str = "3 hours") -> Dat
     # One watermark per chain of stateful operators: copies of a message are
     # identical, so they share the event time and dedup under the ts watermark.
     views = parsed.withWatermark("ts", lateness).dropDuplicates([*key, "ts"])
-    counts = views.groupBy(F.window("ts", "60 minutes", "5 minutes").alias("w"), "item_id").agg(
-        F.count(F.lit(1)).alias("view_count")
+    # Count each view once, in its five-minute pane; only the counts are copied into the twelve windows.
+    panes = views.groupBy(F.window("ts", "5 minutes").alias("pane"), "item_id").agg(F.count(F.lit(1)).alias("views"))
+    counts = panes.groupBy(F.window(F.window_time("pane"), "60 minutes", "5 minutes").alias("w"), "item_id").agg(
+        F.sum("views").alias("view_count")
     )
     return top_n_per_window_stream(counts, "w", "5 minutes", "view_count", "item_id", n)
 
@@ -128,45 +131,32 @@ def start_visitor_counts(msgs: DataFrame, checkpoint: str, write: Callable[[Data
     return writer.foreachBatch(upsert_batch(write)).start()
 
 
-def start_table_upsert(msgs: DataFrame, checkpoint: str, table_path: str, key: str, trigger: dict | None = None) -> StreamingQuery:
-    """Update-mode visitor counts merged into a Parquet table keyed by ``key``.
-
-    Each micro-batch writes a new version of the table (old rows whose key
-    did not change plus the changed rows), named by the batch id, so a
-    replayed batch rewrites the same version.
-    """
-    from riverbed.streaming.stores import merge_into_table
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        merge_into_table(batch, table_path, key, batch_id)
-
-    counts = visitor_counts(msgs)
-    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.foreachBatch(write).start()
+def visitor_table(spark: SparkSession, table_path: str) -> KeyedTable:
+    """Visitor counts by behaviour; a count never falls, so the largest is the newest."""
+    return KeyedTable(spark, table_path, key="behavior", order="uv")
 
 
-def read_upserted_table(spark, table_path: str) -> DataFrame:
-    from riverbed.streaming.stores import read_table_version
-
-    return read_table_version(spark, table_path)
+def start_visitor_table(msgs: DataFrame, checkpoint: str, table_path: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the visitor counts current in a keyed Parquet table."""
+    return start_visitor_counts(msgs, checkpoint, visitor_table(msgs.sparkSession, table_path).add, trigger)
 
 
 # --- CDC ETL ----------------------------------------------------------------------------
 
-def start_cdc_etl(msgs: DataFrame, checkpoint: str, out_path: str, quarantine_path: str, trigger: dict | None = None) -> StreamingQuery:
+def start_cdc_etl(msgs: DataFrame, checkpoint: str, publish: Callable[[DataFrame, int], None], quarantine_path: str, trigger: dict | None = None) -> StreamingQuery:
     """Publish flattened order changes that pass the status filter; quarantine malformed envelopes.
 
-    Each micro-batch is written to folders named by its batch id (overwrite),
-    so a replayed batch replaces its own output: delivery is at least once
-    and the landed result is exactly once.
+    ``publish`` takes each micro-batch (``log_offset, value``) and its id:
+    :func:`riverbed.sinks.files.publish_to_topic` sends the values to a topic,
+    at least once; :func:`riverbed.sinks.files.publish_to_files` lands them
+    exactly once.
     """
     unwrapped = cdc.unwrap(once_per_offset_stream(msgs.select(*message_key(msgs), "envelope")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         good = batch.where(F.col("malformed").isNull() & cdc.status_passes())
-        good.select("log_offset", cdc.flatten().alias("value")).write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
+        publish(good.select("log_offset", cdc.flatten().alias("value")), batch_id)
         bad = batch.where(F.col("malformed").isNotNull()).select("log_offset", "envelope", F.col("malformed").alias("reason"))
         bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
         batch.unpersist()
@@ -175,16 +165,6 @@ def start_cdc_etl(msgs: DataFrame, checkpoint: str, out_path: str, quarantine_pa
     return writer.foreachBatch(write).start()
 
 
-def kafka_sink_options(servers: str, topic: str, compression: str = "lz4") -> dict[str, str]:
-    """Options for Spark's Kafka sink: value-only or keyed messages, compressed."""
-    return {"kafka.bootstrap.servers": servers, "topic": topic, "kafka.compression.type": compression}
-
-
-def with_random_key(df: DataFrame, value: str = "value") -> DataFrame:
-    """Messages with a fresh random UUID key each, as the Kafka sink expects (``key``, ``value``)."""
-    return df.select(F.expr("uuid()").alias("key"), F.col(value).alias("value"))
-
-
 # --- Parquet ingest ------------------------------------------------------------------------
 
 def start_station_parquet(msgs: DataFrame, checkpoint: str, out_path: str, quarantine_path: str, trigger: dict | None = None) -> list[StreamingQuery]:

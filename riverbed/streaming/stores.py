@@ -1,24 +1,25 @@
 """Streaming jobs that keep external stores and tables current through ``foreachBatch``.
 
 A micro-batch may be replayed after a failure, so every body here is
-idempotent: keyed writes carry their order column, table merges write a new
-version named by the batch id, and appends land in folders named by it.
+idempotent: keyed writes carry their order, and other results land in folders
+named by the batch id.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riverbed.operators import cdc
-from riverbed.operators.documents import merge_with_deletes, route_index, upsert_delete_actions
+from riverbed.operators.documents import fold_documents, route_index, rows_to_documents, upsert_delete_actions
 from riverbed.operators.wide_column import rows_to_cells
 from riverbed.operators.words import split_side_output
 from riverbed.sinks import jdbc, stores
 from riverbed.sinks.writer import BatchClient, write_partitions
+from riverbed.streaming.keyed_table import KeyedTable
 
 
 def _start(df: DataFrame, body: Callable[[DataFrame, int], None], checkpoint: str, trigger: dict | None, mode: str = "append") -> StreamingQuery:
@@ -28,63 +29,18 @@ def _start(df: DataFrame, body: Callable[[DataFrame, int], None], checkpoint: st
 
 # --- keyed Parquet tables -------------------------------------------------------------
 
-# The version pointer each table was last given by this process. A table has
-# one writer (its streaming query), so after the first batch the pointer is
-# known without reading storage; a restarted process reads it again.
-_LAST_POINTER: dict[str, tuple[str, str | None]] = {}
-
-
-def _pointer(spark, table_path: str) -> tuple[str | None, str | None]:
-    """``(current version, the version it was built from)``; without a pointer, the newest
-    complete version folder and no base."""
-    from pyspark.errors import AnalysisException
-
-    try:
-        row = spark.read.text(f"{table_path}/_current").first()
-        if row is not None:
-            current, _, base = row[0].partition("\t")
-            return current, base or None
-    except AnalysisException:
-        pass
-    try:
-        done = spark.read.format("binaryFile").load(f"{table_path}/v*/_SUCCESS").select("path")
-        newest = done.agg(F.max("path")).first()[0]
-    except AnalysisException:
-        return None, None
-    return (newest.rsplit("/", 1)[0] if newest else None), None
-
-
-def merge_into_table(changes: DataFrame, table_path: str, key: str, version: int, deleted: str | None = None) -> None:
-    """Merge changed rows into a keyed Parquet table as a new version folder.
-
-    Rows whose key appears in ``changes`` are replaced; with ``deleted``,
-    changed rows flagged true remove their key. The version folder is named
-    by ``version`` (the batch id) and a small pointer names the current
-    version and the one it was built from, so replaying the batch rebuilds
-    the same version from the same base. All reads and writes go through
-    Spark, so the table may live on any filesystem Spark can write.
-    """
-    spark = changes.sparkSession
-    target = f"{table_path.rstrip('/')}/v{version:08d}"
-    keep = changes.where(~F.col(deleted)).drop(deleted) if deleted else changes
-    current, previous = _LAST_POINTER.get(table_path) or _pointer(spark, table_path)
-    same = current is not None and current.rstrip("/").rsplit("/", 1)[-1] == target.rsplit("/", 1)[-1]
-    base = previous if same else current
-    if base is not None:
-        old = spark.read.parquet(base)
-        keep = old.join(changes.select(key), key, "left_anti").unionByName(keep)
-    keep.write.mode("overwrite").parquet(target)
-    pointer = f"{target}\t{base or ''}"
-    spark.createDataFrame([(pointer,)], "value string").coalesce(1).write.mode("overwrite").text(f"{table_path}/_current")
-    _LAST_POINTER[table_path] = (target, base)
+def order_table(spark: SparkSession, table_path: str) -> KeyedTable:
+    """The current order table: one row per order id, decided by the change with the largest offset."""
+    return KeyedTable(spark, table_path, key="id", order="last_offset")
 
 
-def read_table_version(spark, table_path: str) -> DataFrame:
-    return spark.read.parquet(_pointer(spark, table_path)[0])
+def start_cdc_latest_state(msgs: DataFrame, checkpoint: str, table_path: str, quarantine_path: str, fields: Sequence[str], trigger: dict | None = None) -> StreamingQuery:
+    """Keep the current order table: insert, update and delete by id, in offset order.
 
+    An old change that is delivered again never overrides a newer one.
+    """
+    table = order_table(msgs.sparkSession, table_path)
 
-def start_cdc_latest_state(msgs: DataFrame, checkpoint: str, table_path: str, quarantine_path: str, fields: Sequence[str], trigger: dict | None = None) -> StreamingQuery:
-    """Merge order changes into the current order table: insert, update and delete by id."""
     def body(batch: DataFrame, batch_id: int) -> None:
         un = cdc.unwrap(batch).persist()
         un.where(F.col("malformed").isNotNull()).select("log_offset", "envelope", F.col("malformed").alias("reason")).write.mode(
@@ -100,7 +56,7 @@ def start_cdc_latest_state(msgs: DataFrame, checkpoint: str, table_path: str, qu
             "id", *[F.col(f"_rec.{f}").alias(f) for f in fields], "last_offset",
             F.coalesce(F.col("_rec.change_type") == "DELETE", F.lit(False)).alias("_deleted"),
         )
-        merge_into_table(changes, table_path, "id", batch_id, "_deleted")
+        table.add(changes)
         un.unpersist()
 
     return _start(msgs.select("log_offset", "envelope"), body, checkpoint, trigger)
@@ -132,31 +88,32 @@ def start_cdc_load(msgs: DataFrame, checkpoint: str, url: str, table: str, quara
 # --- search documents ----------------------------------------------------------------------
 
 def start_doc_upsert_delete(records: DataFrame, checkpoint: str, index: str, client_factory: Callable[[], BatchClient],
-                            fields: Sequence[str], trigger: dict | None = None) -> StreamingQuery:
-    """Per micro-batch, fold merges and deletes per document and send each delete before its upsert.
+                            fields: Sequence[str], trigger: dict | None = None, write: str = "upsert") -> StreamingQuery:
+    """Per micro-batch, fold merges and deletes per document and send each delete before its write.
 
     ``records`` carries ``doc_id``, ``seq``, ``is_delete`` and the fields.
-    A document deleted in this batch and merged later gets a delete and
-    then an upsert of the fields set after the delete.
+    Actions carry their order, so a store can refuse old records that are
+    delivered again. ``write="update"`` never creates a document.
     """
     def body(batch: DataFrame, batch_id: int) -> None:
-        docs = merge_with_deletes(batch, "doc_id", "seq", F.col("is_delete"), fields)
-        only_deleted = batch.where("is_delete").select("doc_id").distinct().join(docs.select("doc_id"), "doc_id", "left_anti")
-        actions = upsert_delete_actions(docs, "doc_id", fields).unionByName(
-            only_deleted.select("doc_id", F.lit("delete").alias("op"), F.lit(0).alias("step"), F.lit(None).cast("string").alias("body"))
-        )
-        write_partitions(stores.upsert_delete_mutations(actions, index), client_factory, max_actions=100_000, retries=3, backoff_s=1.0, exponential=False)
+        folded = fold_documents(batch, "doc_id", "seq", F.col("is_delete"), fields)
+        actions = stores.upsert_delete_mutations(upsert_delete_actions(folded, "doc_id", fields, write), index)
+        write_partitions(actions, client_factory, max_actions=100_000, retries=3, backoff_s=1.0, exponential=False)
 
     return _start(records, body, checkpoint, trigger)
 
 
-def start_routed_index(records: DataFrame, checkpoint: str, client_factory: Callable[[], BatchClient], trigger: dict | None = None) -> StreamingQuery:
+def start_routed_index(records: DataFrame, checkpoint: str, client_factory: Callable[[], BatchClient], quarantine_path: str,
+                       trigger: dict | None = None) -> StreamingQuery:
     """Bulk-append each JSON record to the index named by its ``log_type``; retry failed bulk requests.
 
     The message offset is the document id, so a replayed micro-batch
-    overwrites its own documents instead of adding copies.
+    overwrites its own documents instead of adding copies. Records that are
+    not one JSON object go to the quarantine.
     """
     def body(batch: DataFrame, batch_id: int) -> None:
+        bad = batch.where(F.col("_obj").isNull()).select("log_offset", "payload", F.lit("not_one_json_object").alias("reason"))
+        bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
         docs = batch.where(F.col("_obj").isNotNull()).select(
             route_index(F.col("_obj")).alias("index"), F.col("log_offset").cast("string").alias("doc_id"), F.col("payload").alias("body")
         )
@@ -165,15 +122,18 @@ def start_routed_index(records: DataFrame, checkpoint: str, client_factory: Call
     return _start(records, body, checkpoint, trigger)
 
 
-def start_document_upserts(counts: DataFrame, checkpoint: str, index: str, client_factory: Callable[[], BatchClient], trigger: dict | None = None) -> StreamingQuery:
-    """Update-mode results upserted as documents keyed by a content-derived id; nothing retracted is sent."""
-    from riverbed.operators.documents import rows_to_documents
+def start_document_upserts(rows: DataFrame, checkpoint: str, index: str, key: Sequence[str], client_factory: Callable[[], BatchClient],
+                           trigger: dict | None = None) -> StreamingQuery:
+    """Update-mode results upserted as one document per ``key``.
 
+    The id comes from the key columns alone, so a changed result replaces the
+    document of the earlier one.
+    """
     def body(batch: DataFrame, batch_id: int) -> None:
-        docs = rows_to_documents(batch, batch.columns)
+        docs = rows_to_documents(batch, batch.columns, id_columns=key)
         write_partitions(stores.index_mutations(docs, index=index, op="upsert"), client_factory)
 
-    return _start(counts, body, checkpoint, trigger, mode="update")
+    return _start(rows, body, checkpoint, trigger, mode="update")
 
 
 # --- wide-column cells, side outputs, analytical store ----------------------------------
@@ -181,8 +141,8 @@ def start_document_upserts(counts: DataFrame, checkpoint: str, index: str, clien
 def start_wide_column_puts(events: DataFrame, checkpoint: str, table: str, client_factory: Callable[[], BatchClient], trigger: dict | None = None) -> StreamingQuery:
     """Put ``info:userid`` and ``info:behavior`` cells in row ``<user>_<ts>`` for each event.
 
-    Within a batch the largest offset wins per cell; puts are idempotent, so
-    a replayed batch changes nothing. The client creates the table with its
+    The largest offset wins per cell, also across batches: it is the cell's
+    version, so an old line that is delivered again changes nothing. The client creates the table with its
     family when it is absent.
     """
     def body(batch: DataFrame, batch_id: int) -> None:
@@ -235,6 +195,7 @@ def start_sql_to_index(
     checkpoint: str,
     quarantine_path: str,
     index: str,
+    key: Sequence[str],
     client_factory: Callable[[], BatchClient],
     trigger: dict | None = None,
 ) -> list[StreamingQuery]:
@@ -242,8 +203,10 @@ def start_sql_to_index(
 
     Lines that do not fit the fields go to a quarantine folder with a reason.
     The typed stream is registered as ``view``; the SQL result runs in update
-    mode and each changed row is upserted under a content-derived id, so no
-    retracted value is ever sent.
+    mode and each changed row is upserted under an id made of its ``key``
+    columns, so no retracted value stays in the index. To take the fields from
+    a database table, pass
+    ``fields_from_spark_schema(jdbc.read_table_columns(spark, url, table))``.
     """
     from riverbed.operators.delimited import parse_delimited
     from riverbed.operators.sql import sql_over
@@ -252,7 +215,7 @@ def start_sql_to_index(
     good = typed.where(F.col("reject").isNull()).drop("reject")
     bad = typed.where(F.col("reject").isNotNull()).select("log_offset", F.col("reject").alias("reason"))
     result = sql_over(msgs.sparkSession, good, view, query)
-    q1 = start_document_upserts(result, f"{checkpoint}/docs", index, client_factory, trigger)
+    q1 = start_document_upserts(result, f"{checkpoint}/docs", index, key, client_factory, trigger)
     q2 = bad.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/bad").trigger(
         **(trigger or {"availableNow": True})
     ).start(quarantine_path)

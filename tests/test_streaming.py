@@ -60,12 +60,12 @@ def test_visitor_counts_resume_from_checkpoint(spark, small_root):
     first, rest = _stage_topic(spark, small_root, src, split_at=dt.datetime(2026, 3, 5))
     first.write.parquet(os.path.join(src, "part1"))
     ckpt, table = os.path.join(work, "ckpt"), os.path.join(work, "table")
-    q = jobs.start_table_upsert(topic_files(spark, os.path.join(src, "*"), BEHAVIOR_MSGS_SCHEMA), ckpt, table, "behavior")
+    q = jobs.start_visitor_table(topic_files(spark, os.path.join(src, "*"), BEHAVIOR_MSGS_SCHEMA), ckpt, table)
     q.awaitTermination(600)
     rest.write.parquet(os.path.join(src, "part2"))
-    q = jobs.start_table_upsert(topic_files(spark, os.path.join(src, "*"), BEHAVIOR_MSGS_SCHEMA), ckpt, table, "behavior")
+    q = jobs.start_visitor_table(topic_files(spark, os.path.join(src, "*"), BEHAVIOR_MSGS_SCHEMA), ckpt, table)
     q.awaitTermination(600)
-    got = {r.behavior: r.uv for r in jobs.read_upserted_table(spark, table).collect()}
+    got = {r.behavior: r.uv for r in jobs.visitor_table(spark, table).read().collect()}
     want = {r.behavior: r.uv for r in clickstream.unique_visitors(spark, small_root).collect()}
     assert got == want
 

@@ -11,6 +11,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from riverbed.plans import app_logs, behavior_store, clickstream, orders_cdc, stations, text_jobs, typed_sql
+from riverbed.sinks.files import publish_to_files
 from riverbed.sinks.writer import JsonLinesClient
 from riverbed.sources.tables import table_path
 from riverbed.streaming import jobs, stores
@@ -39,12 +40,16 @@ def _mutations(folder):
     return out
 
 
-def test_cdc_etl_and_load_streams(spark, small_root):
+def test_cdc_etl_stream(spark, small_root):
     work, src = _stage(spark, small_root, "order_cdc_msgs")
-    q = jobs.start_cdc_etl(topic_files(spark, src, CDC_MSGS_SCHEMA), f"{work}/ck1", f"{work}/out", f"{work}/bad")
+    q = jobs.start_cdc_etl(topic_files(spark, src, CDC_MSGS_SCHEMA), f"{work}/ck1", publish_to_files(f"{work}/out"), f"{work}/bad")
     q.awaitTermination(600)
     assert _rows(spark.read.parquet(f"{work}/out").select("log_offset", "value")) == _rows(orders_cdc.cdc_order_etl_job(spark, small_root))
     assert spark.read.parquet(f"{work}/bad").count() > 0
+
+
+def test_cdc_load_stream(spark, small_root):
+    work, src = _stage(spark, small_root, "order_cdc_msgs")
     q = stores.start_cdc_load(topic_files(spark, src, CDC_MSGS_SCHEMA), f"{work}/ck2", DERBY, "ORDERS_LOADED", f"{work}/bad2", DERBY_PROPS)
     q.awaitTermination(600)
     loaded = spark.read.format("jdbc").option("url", DERBY).option("dbtable", "ORDERS_LOADED").options(**DERBY_PROPS).load()
@@ -85,18 +90,20 @@ def test_routed_index_and_document_upserts(spark, small_root):
     from riverbed.operators.station import with_payload
 
     recs = with_payload(jobs.once_per_offset_stream(topic_files(spark, src, PAYLOAD_MSGS_SCHEMA)))
-    q = stores.start_routed_index(recs, f"{work}/ck", lambda: JsonLinesClient(f"{work}/idx"))
+    q = stores.start_routed_index(recs, f"{work}/ck", lambda: JsonLinesClient(f"{work}/idx"), f"{work}/unrouted")
     q.awaitTermination(600)
     got = sorted((m["index"], m["body"]) for m in _mutations(f"{work}/idx"))
     want = sorted((r["index"], r["body"]) for r in app_logs.app_log_route_index_job(spark, small_root).collect())
     assert got == want
+    unrouted = spark.read.parquet(f"{work}/unrouted").count()
+    assert unrouted > 0 and unrouted + len(got) == spark.read.parquet(table_path(small_root, "app_logs")).select("log_offset").distinct().count()
     work, src = _stage(spark, small_root, "behavior_msgs")
     lines = jobs.once_per_offset_stream(topic_files(spark, src, BEHAVIOR_MSGS_SCHEMA))
     from riverbed.operators.delimited import fields_from_table_columns, parse_delimited
 
     typed = parse_delimited(lines, fields_from_table_columns(typed_sql.BEHAVIOR_TABLE_COLUMNS)).where("reject IS NULL")
     counts = typed.groupBy("categoryId").agg(F.count("itemId").alias("n"))
-    q = stores.start_document_upserts(counts, f"{work}/ck2", "categories", lambda: JsonLinesClient(f"{work}/docs"))
+    q = stores.start_document_upserts(counts, f"{work}/ck2", "categories", ["categoryId"], lambda: JsonLinesClient(f"{work}/docs"))
     q.awaitTermination(600)
     docs = {}
     for m in _mutations(f"{work}/docs"):
@@ -186,7 +193,7 @@ def test_sql_over_a_typed_stream_into_documents(spark, small_root):
     stream = jobs.once_per_offset_stream(topic_files(spark, src, BEHAVIOR_MSGS_SCHEMA)).select("log_offset", "line")
     fields = fields_from_table_columns(typed_sql.BEHAVIOR_TABLE_COLUMNS)
     for q in stores.start_sql_to_index(stream, fields, "behavior_stream", typed_sql.CATEGORY_COUNT_QUERY.replace("FROM behavior", "FROM behavior_stream"),
-                                       f"{work}/ck", f"{work}/bad", "categories", lambda: JsonLinesClient(f"{work}/docs")):
+                                       f"{work}/ck", f"{work}/bad", "categories", ["categoryId"], lambda: JsonLinesClient(f"{work}/docs")):
         q.awaitTermination(600)
     final = {}
     for m in _mutations(f"{work}/docs"):

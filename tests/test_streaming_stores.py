@@ -73,7 +73,7 @@ def test_cdc_latest_state_stream_equals_batch(spark, small_root):
     table = os.path.join(work, "table")
     q = stores.start_cdc_latest_state(stream, os.path.join(work, "ck"), table, os.path.join(work, "bad"), orders_cdc.LATEST_FIELDS)
     q.awaitTermination(600)
-    got = sorted(tuple(r) for r in stores.read_table_version(spark, table).select("id", *orders_cdc.LATEST_FIELDS, "last_offset").collect())
+    got = sorted(tuple(r) for r in stores.order_table(spark, table).read().select("id", *orders_cdc.LATEST_FIELDS, "last_offset").collect())
     want = sorted(tuple(r) for r in orders_cdc.cdc_order_latest_state(spark, small_root).collect())
     assert got == want
 
@@ -192,17 +192,3 @@ def test_count_trigger_stream_matches_batch_first_firings(spark):
     right = batch.where("side = 0").withColumnRenamed("id", "rid").drop("side")
     want = sorted((r.key, r.lid, r.rid, r.first_firing) for r in count_trigger_pairs(left, right, ["key", "window_start"], "at", "lid", "rid").collect())
     assert got == want and len(want) > 0
-
-
-def test_replaying_a_batch_leaves_the_keyed_table_unchanged(spark):
-    work = tempfile.mkdtemp(prefix="riverbed-test-")
-    table = os.path.join(work, "t")
-    # made-up keyed changes: batch 0 inserts, batch 1 updates one key and deletes another
-    b0 = spark.createDataFrame([("1", "a", False), ("2", "b", False), ("3", "c", False)], "id string, v string, _deleted boolean")
-    b1 = spark.createDataFrame([("2", "B", False), ("3", None, True)], "id string, v string, _deleted boolean")
-    stores.merge_into_table(b0, table, "id", 0, "_deleted")
-    stores.merge_into_table(b1, table, "id", 1, "_deleted")
-    first = sorted(tuple(r) for r in stores.read_table_version(spark, table).collect())
-    stores.merge_into_table(b1, table, "id", 1, "_deleted")  # the same micro-batch again after a failure
-    again = sorted(tuple(r) for r in stores.read_table_version(spark, table).collect())
-    assert first == again == [("1", "a"), ("2", "B")]
