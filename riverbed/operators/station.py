@@ -59,7 +59,7 @@ def order_final(records: DataFrame, seq: str = "log_offset") -> DataFrame:
         F.struct(
             json_string(obj, "evcsId").alias("evcs_id"),
             json_integer(obj, "chargeHeaderStatus").cast("int").alias("status"),
-            json_number(obj, "totalCharged", "double").alias("total_charged"),
+            json_number(obj, "totalCharged", "double", strings=False).alias("total_charged"),
             json_number(obj, "totalChargeFee", "decimal(20,4)").alias("fee"),
             cs.alias("cs_event_time"),
         ).alias("_v"),

@@ -27,9 +27,9 @@ def _dash_null(c):
     return F.when(c != "-", c)
 
 
-def user_records(spark: SparkSession, root: str, dedup: bool = True) -> DataFrame:
-    """Records of known users: ``log_offset, user_id`` (text), ``url`` (null when missing or ``-``), ``_obj``."""
-    recs = app_records(spark, root, dedup)
+def user_records(spark: SparkSession, root: str) -> DataFrame:
+    """Records of known users, copies included: ``log_offset, user_id`` (text), ``url`` (null when missing or ``-``), ``_obj``."""
+    recs = app_records(spark, root, dedup=False)
     obj = F.col("_obj")
     return recs.select(
         "log_offset",
@@ -39,6 +39,12 @@ def user_records(spark: SparkSession, root: str, dedup: bool = True) -> DataFram
     ).where(F.col("user_id").isNotNull())
 
 
+def referrals(spark: SparkSession, root: str) -> DataFrame:
+    """Each known user's record once, with whether it names a referrer: ``log_offset, user_id, referred`` (0 or 1)."""
+    users = user_records(spark, root)
+    return once_per_offset(users.select("log_offset", "user_id", F.col("url").isNotNull().cast("long").alias("referred")))
+
+
 APP_CTE = """
 msgs AS (SELECT DISTINCT ON (log_offset) log_offset, payload FROM app_logs),
 obj AS (
@@ -95,7 +101,7 @@ FROM obj
 
 def ab_test_group_visitors(spark: SparkSession, root: str) -> DataFrame:
     """Distinct users exposed to each experiment group, from the nested ``param`` JSON."""
-    users = user_records(spark, root, dedup=False)
+    users = user_records(spark, root)
     param = F.try_parse_json(json_text(F.col("_obj"), "param"))
     info = F.try_variant_get(param, "$.abTestInfo", "array<struct<key: string, group_id: string>>")
     exposures = users.select("user_id", F.explode(info).alias("e")).select(
@@ -123,7 +129,7 @@ GROUP BY ALL
 
 def doc_upsert_delete(spark: SparkSession, root: str) -> DataFrame:
     """One document per user from field merges and deletes (``app_error`` records delete)."""
-    users = user_records(spark, root, dedup=False)
+    users = user_records(spark, root)
     obj = F.col("_obj")
     rows = users.select(
         F.col("user_id").alias("doc_id"),
@@ -151,8 +157,7 @@ FROM m GROUP BY doc_id
 
 def running_count(spark: SparkSession, root: str) -> DataFrame:
     """Final count of non-missing referrer URLs per user."""
-    users = user_records(spark, root)
-    return users.groupBy("user_id").agg(F.count("url").alias("url_count"))
+    return referrals(spark, root).groupBy("user_id").agg(F.sum("referred").alias("url_count"))
 
 
 RUNNING_COUNT_SQL = f"""
@@ -162,8 +167,7 @@ SELECT user_id, count(url) AS url_count FROM usr GROUP BY user_id
 
 
 def url_changelog(spark: SparkSession, root: str) -> DataFrame:
-    users = user_records(spark, root).select("log_offset", "user_id", "url")
-    changes = changelog_of(users, "user_id", "log_offset", F.col("url").isNotNull().cast("long"))
+    changes = changelog_of(referrals(spark, root), "user_id", "log_offset", F.col("referred"))
     return changes.select("seq", "is_add", "user_id", F.col("value").alias("url_count"))
 
 
@@ -210,15 +214,16 @@ def ad_daily_impressions(spark: SparkSession, root: str) -> DataFrame:
     """
     from riverbed.sources.tables import read_table
 
-    msgs = once_per_offset(message_table(spark, root, "app_logs", ["log_offset", "arrival_ts", "payload"]))
+    msgs = message_table(spark, root, "app_logs", ["log_offset", "arrival_ts", "payload"])
     recs = with_once(msgs, _obj=parse_json_object(F.col("payload"))).where(F.col("_obj").isNotNull())
     obj = F.col("_obj")
     shows = recs.where(F.lower(F.trim(json_text(obj, "log_type"))) == "ad_show").select(
+        "log_offset",
         F.to_date("arrival_ts").alias("impression_date"),
         _dash_null(json_text(obj, "ad_id")).alias("ad_id"),
         _dash_null(json_text(obj, "user_id")).alias("user_id"),
     )
-    counts = shows.groupBy("impression_date", "ad_id").agg(
+    counts = once_per_offset(shows).groupBy("impression_date", "ad_id").agg(
         F.count(F.lit(1)).alias("impressions"), F.count_distinct("user_id").alias("viewers")
     )
     links = read_table(spark, root, "ad_links", ["aid", "tid", "loaded_at"])

@@ -3,6 +3,8 @@ counts, hot items, exact unique visitors and the key-value views of them."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,13 +23,13 @@ def behavior_lines(spark: SparkSession, root: str, columns=("log_offset", "line"
     return message_table(spark, root, "behavior_msgs", list(columns))
 
 
-def valid_events(spark: SparkSession, root: str, dedup: bool = True) -> DataFrame:
-    """Valid typed behaviour events, one per message when ``dedup``.
+def valid_events(spark: SparkSession, root: str, dedup: bool = True, columns: Sequence[str] = ("*",)) -> DataFrame:
+    """Valid typed behaviour events, one per message when ``dedup``; ``columns`` narrows what that shuffles.
 
     Queries whose result does not change when a message repeats (distinct
     counts, last-by-offset) pass ``dedup=False`` and skip the shuffle.
     """
-    parsed = bh.parse_behavior_log(behavior_lines(spark, root))
+    parsed = bh.parse_behavior_log(behavior_lines(spark, root)).select(*columns)
     return once_per_offset(parsed) if dedup else parsed
 
 

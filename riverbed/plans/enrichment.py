@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed.functions.json import parse_json_object
@@ -30,10 +30,10 @@ def current_users(spark: SparkSession, root: str) -> DataFrame:
     return joins.latest_versions(user_versions(spark, root), "user_id", ["utime", "row_id"], USER_COLUMNS)
 
 
-def raw_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Non-null behaviour lines, one per message."""
+def raw_lines(spark: SparkSession, root: str, *columns: Column | str) -> DataFrame:
+    """``log_offset`` and ``columns`` of the non-null behaviour lines, one row per message."""
     msgs = message_table(spark, root, "behavior_msgs", ["log_offset", "line"]).where(F.col("line").isNotNull())
-    return once_per_offset(msgs)
+    return once_per_offset(msgs.select("log_offset", *columns))
 
 
 # --- as-of joins -------------------------------------------------------------------
@@ -44,7 +44,7 @@ def user_intervals(spark: SparkSession, root: str) -> DataFrame:
 
 def temporal_join(spark: SparkSession, root: str) -> DataFrame:
     """Each valid event with the user's city and name as they stood at the event time."""
-    events = valid_events(spark, root).select("log_offset", "user_id", "item_id", "behavior", "ts")
+    events = valid_events(spark, root, columns=("log_offset", "user_id", "item_id", "behavior", "ts"))
     enriched = joins.as_of_join(events, user_intervals(spark, root).select("user_id", "valid_from", "valid_to", "city", "user_name"), "user_id", "ts")
     return enriched.select("log_offset", "user_id", "item_id", "behavior", "ts", "city", "user_name")
 
@@ -66,7 +66,7 @@ FROM ev e ASOF JOIN vers v ON e.user_id = v.user_id AND e.ts >= v.utime
 
 def city_daily_views(spark: SparkSession, root: str) -> DataFrame:
     """Page views and distinct viewers per day and the viewer's city at view time."""
-    views = valid_events(spark, root).where(F.col("behavior") == "pv").select("log_offset", "user_id", "ts")
+    views = valid_events(spark, root, columns=("log_offset", "behavior", "user_id", "ts")).where(F.col("behavior") == "pv")
     dim = user_intervals(spark, root).select("user_id", "valid_from", "valid_to", "city")
     enriched = joins.as_of_join(views, dim, "user_id", "ts")
     return enriched.groupBy(F.to_date("ts").alias("view_date"), "city").agg(
@@ -99,7 +99,7 @@ ORDER BY user_id, utime DESC, row_id DESC
 
 def cached_lookup_join(spark: SparkSession, root: str) -> DataFrame:
     """Raw lines with the current city of the user named by their first field (left join)."""
-    lines = raw_lines(spark, root).withColumn("user_key", before_first(F.col("line"), ","))
+    lines = raw_lines(spark, root, "line").withColumn("user_key", before_first(F.col("line"), ","))
     dim = current_users(spark, root).select(F.col("user_id").cast("string").alias("dim_key"), "city")
     joined = lines.join(dim, F.col("user_key") == F.col("dim_key"), "left")
     return joined.select("log_offset", "line", "user_key", "city")
@@ -122,7 +122,7 @@ SELECT l.log_offset, l.line, l.user_key, cur.city FROM l LEFT JOIN cur ON l.user
 
 def lookup_with_default(spark: SparkSession, root: str) -> DataFrame:
     """Every user row matching a line's first field as ``userId,city,utime``, or ``-``."""
-    lines = raw_lines(spark, root).select("log_offset", before_first(F.col("line"), ",").alias("user_key"))
+    lines = raw_lines(spark, root, before_first(F.col("line"), ",").alias("user_key"))
     rows = user_versions(spark, root).select(
         F.col("user_id").cast("string").alias("dim_key"),
         concat_null_text(
@@ -147,7 +147,7 @@ SELECT l.log_offset, l.user_key, coalesce(u.payload, '-') AS payload FROM l LEFT
 
 def sync_kv_lookup(spark: SparkSession, root: str) -> DataFrame:
     """``first==>city`` per line from a hash of current user cities, ``null`` on a miss."""
-    lines = raw_lines(spark, root).select("log_offset", before_first(F.col("line"), ",").alias("first"))
+    lines = raw_lines(spark, root, before_first(F.col("line"), ",").alias("first"))
     hash_rows = current_users(spark, root).select(F.col("user_id").cast("string").alias("field"), F.col("city").alias("value"))
     joined = lines.join(hash_rows, F.col("first") == F.col("field"), "left")
     return joined.select("log_offset", F.concat(F.col("first"), F.lit("==>"), F.coalesce("value", F.lit("null"))).alias("out"))
@@ -164,7 +164,7 @@ SELECT l.log_offset, l.first || '==>' || coalesce(cur.city, 'null') AS out FROM
 def item_name_async_lookup_job(spark: SparkSession, root: str) -> DataFrame:
     """``first==>name`` per line, the name looked up by the line's second field."""
     parts = F.split(F.col("line"), ",", -1)
-    lines = raw_lines(spark, root).select("log_offset", F.get(parts, 0).alias("first"), F.get(parts, 1).alias("second"))
+    lines = raw_lines(spark, root, F.get(parts, 0).alias("first"), F.get(parts, 1).alias("second"))
     names = read_table(spark, root, "item_catalog", ["product_id", "product_name"]).select(
         F.col("product_id").cast("string").alias("field"), F.col("product_name").alias("value")
     )
@@ -183,7 +183,7 @@ FROM l LEFT JOIN names ON l.p[2] = names.k
 
 def stream_stream_join(spark: SparkSession, root: str) -> DataFrame:
     """Every pair of a valid event and a version row of the same user, regardless of time."""
-    events = valid_events(spark, root).select("log_offset", "user_id", "behavior")
+    events = valid_events(spark, root, columns=("log_offset", "user_id", "behavior"))
     versions = user_versions(spark, root).select("user_id", "row_id", "user_name", "city")
     return events.join(versions, "user_id").select("log_offset", "row_id", "user_id", "behavior", "user_name", "city")
 

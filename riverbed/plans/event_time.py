@@ -20,7 +20,7 @@ LATENESS_MS = 2000
 
 
 def timed_records(spark: SparkSession, root: str) -> DataFrame:
-    events = valid_events(spark, root)
+    events = valid_events(spark, root, columns=("log_offset", "item_id", "ts"))
     return events.select("log_offset", (F.unix_seconds("ts") * 1000).alias("ts_ms"), "item_id", F.lit(1).alias("count"))
 
 

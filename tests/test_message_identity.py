@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from riverbed.functions.json import json_text, parse_json_object
+from riverbed.functions.json import json_number, json_text, parse_json_object
 from riverbed.plans.clickstream import item_behavior_funnel
 from riverbed.session import use_utc
 from riverbed.streaming import jobs
@@ -31,6 +31,18 @@ def test_one_json_object(spark):
     assert {r["t"]: r["a"] for r in rows} == texts
 
 
+def test_json_numbers(spark):
+    use_utc(spark)
+    # member as written: (as double, as int, as double without texts)
+    members = {"3": (3.0, 3, 3.0), "3.7": (3.7, None, 3.7), '"12.5"': (12.5, None, None), '"4"': (4.0, 4, None), "1e3": (1000.0, None, 1000.0), "true": (None,) * 3,
+               '"12.5d"': (None,) * 3, '"0x1p3"': (None,) * 3, '"NaN"': (None,) * 3, "null": (None,) * 3, "{}": (None,) * 3, '""': (None,) * 3}
+    obj = parse_json_object(F.concat(F.lit('{"a":'), F.col("t"), F.lit("}")))
+    values = [json_number(obj, "a", "double"), json_number(obj, "a", "int"), json_number(obj, "a", "double", strings=False)]
+    rows = spark.createDataFrame([(t,) for t in members], "t string").select("t", *[v.alias(f"v{i}") for i, v in enumerate(values)]).collect()
+    got = {r["t"]: (r["v0"], r["v1"], r["v2"]) for r in rows}
+    assert got == members
+
+
 def test_buyers_who_never_viewed_do_not_raise_the_share(spark, tmp_path):
     at = 1772452800
     lines = [f"1,7,3,pv,{at}", f"1,7,3,buy,{at}", f"2,7,3,pv,{at}", f"3,7,3,buy,{at}", f"4,7,3,buy,{at}"]

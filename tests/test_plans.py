@@ -70,6 +70,17 @@ def test_scans_read_only_needed_columns(spark, small_root):
     assert "PushedFilters" in plan and "discount_type" in plan
 
 
+@pytest.mark.parametrize("query", [
+    app_logs.running_count, app_logs.retract_changelog, app_logs.doc_upsert_delete, app_logs.ad_daily_impressions,
+    enrichment.sync_kv_lookup, enrichment.lookup_with_default, enrichment.city_daily_views, enrichment.temporal_join,
+    event_time.allowed_lateness,
+])
+def test_whole_messages_are_not_shuffled(spark, small_root, query):
+    blocks = [b.strip() for b in formatted_plan(query(spark, small_root)).split("\n\n")]
+    shuffled = [b for b in blocks if re.match(r"\(\d+\) Exchange\b", b)]
+    assert shuffled and not [b for b in shuffled if re.search(r"Input.*\b(payload|line|_obj)#", b)]
+
+
 def test_cluster_conf_sizes_partitions_from_the_input():
     from riverbed.session import cluster_conf
 
