@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riverbed.functions.json import json_integer, json_number, json_string, json_text, parse_json_object
@@ -90,3 +90,27 @@ def hourly_energy(records: DataFrame, seq: str = "log_offset") -> DataFrame:
     return per_order.groupBy("_v.evcs_id", "_v.hour_start").agg(
         F.count(F.lit(1)).alias("finished_orders"), F.sum("_v.energy").alias("energy")
     )
+
+
+def peak_load(records: DataFrame) -> DataFrame:
+    """Per station and UTC date, the most orders charging at one instant and when that was first reached.
+
+    An order charges from its first to before its last event. Charging times
+    are cut at midnight, and starts and ends are summed per second, so a group
+    holds one day's seconds at most, however busy the station is.
+    """
+    obj = F.col("_obj")
+    events = records.select(json_string(obj, "evcsId").alias("evcs_id"), json_string(obj, "orderId").alias("order_id"), event_time(obj).alias("at")).dropna()
+    charging = events.groupBy("evcs_id", "order_id").agg(F.min("at").alias("first"), F.max("at").alias("last")).where("first < last")
+    days = F.sequence(F.to_date("first"), F.to_date(F.col("last") - F.expr("INTERVAL 1 SECOND")))
+    daily = charging.select("evcs_id", "first", "last", F.explode(days).alias("load_date")).select(
+        "evcs_id", "load_date", F.greatest("first", F.col("load_date").cast("timestamp")).alias("start"),
+        F.least("last", F.date_add("load_date", 1).cast("timestamp")).alias("end"),
+    )
+    moves = daily.select("evcs_id", "load_date", F.inline(F.array(
+        F.struct(F.col("start").alias("at"), F.lit(1).alias("change")), F.struct(F.col("end").alias("at"), F.lit(-1).alias("change"))
+    )))
+    seconds = moves.groupBy("evcs_id", "load_date", "at").agg(F.sum("change").alias("change"))
+    running = seconds.withColumn("orders", F.sum("change").over(Window.partitionBy("evcs_id", "load_date").orderBy("at")))
+    peak = running.groupBy("evcs_id", "load_date").agg(F.max(F.struct("orders", (-F.unix_seconds("at")).alias("earlier"))).alias("peak"))
+    return peak.select("evcs_id", "load_date", F.col("peak.orders").alias("peak_orders"), F.timestamp_seconds(-F.col("peak.earlier")).alias("peak_start"))

@@ -4,21 +4,25 @@ retract changelog."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.functions.json import json_text, parse_json_object
+from riverbed.functions.json import json_string, json_text, parse_json_object
 from riverbed.functions.plan import with_once
 from riverbed.operators.changelog import fold_changelog, retract_changelog as changelog_of
 from riverbed.operators.documents import merge_with_deletes, route_index
+from riverbed.plans.behavior_sql import VALID_BEHAVIOR_CTE
+from riverbed.plans.clickstream import valid_events
 from riverbed.sources.tables import message_table, once_per_offset
 
 DOC_FIELDS = ["event", "platform", "channel"]
 
 
-def app_records(spark: SparkSession, root: str, dedup: bool = True) -> DataFrame:
-    """App log records that are one JSON object, as ``log_offset, payload, _obj``."""
-    msgs = message_table(spark, root, "app_logs", ["log_offset", "payload"])
+def app_records(spark: SparkSession, root: str, dedup: bool = True, keep: Sequence[str] = ()) -> DataFrame:
+    """App log records that are one JSON object, as ``log_offset, payload, keep..., _obj``."""
+    msgs = message_table(spark, root, "app_logs", ["log_offset", "payload", *keep])
     msgs = once_per_offset(msgs) if dedup else msgs
     return with_once(msgs, _obj=parse_json_object(F.col("payload"))).where(F.col("_obj").isNotNull())
 
@@ -27,14 +31,15 @@ def _dash_null(c):
     return F.when(c != "-", c)
 
 
-def user_records(spark: SparkSession, root: str) -> DataFrame:
+def user_records(spark: SparkSession, root: str, keep: Sequence[str] = ()) -> DataFrame:
     """Records of known users, copies included: ``log_offset, user_id`` (text), ``url`` (null when missing or ``-``), ``_obj``."""
-    recs = app_records(spark, root, dedup=False)
+    recs = app_records(spark, root, dedup=False, keep=keep)
     obj = F.col("_obj")
     return recs.select(
         "log_offset",
         _dash_null(json_text(obj, "user_id")).alias("user_id"),
         _dash_null(json_text(obj, "http_referer")).alias("url"),
+        *keep,
         "_obj",
     ).where(F.col("user_id").isNotNull())
 
@@ -99,16 +104,18 @@ FROM obj
 """
 
 
-def ab_test_group_visitors(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct users exposed to each experiment group, from the nested ``param`` JSON."""
-    users = user_records(spark, root)
+def exposures(spark: SparkSession, root: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Users exposed to experiment groups, from the nested ``param`` JSON: ``exp_key, group_id, user_id, keep...``."""
+    users = user_records(spark, root, keep)
     param = F.try_parse_json(json_text(F.col("_obj"), "param"))
-    info = F.try_variant_get(param, "$.abTestInfo", "array<struct<key: string, group_id: string>>")
-    exposures = users.select("user_id", F.explode(info).alias("e")).select(
-        F.col("e.key").alias("exp_key"), F.col("e.group_id").alias("group_id"), "user_id"
-    )
-    exposures = exposures.where(F.col("exp_key").isNotNull() & F.col("group_id").isNotNull())
-    return exposures.groupBy("exp_key", "group_id").agg(F.count_distinct("user_id").alias("visitors"))
+    elements = users.select("user_id", *keep, F.explode(F.try_variant_get(param, "$.abTestInfo", "array<variant>")).alias("e"))
+    found = elements.select(json_string(F.col("e"), "key").alias("exp_key"), json_string(F.col("e"), "group_id").alias("group_id"), "user_id", *keep)
+    return found.where(F.col("exp_key").isNotNull() & F.col("group_id").isNotNull())
+
+
+def ab_test_group_visitors(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct users exposed to each experiment group."""
+    return exposures(spark, root).groupBy("exp_key", "group_id").agg(F.count_distinct("user_id").alias("visitors"))
 
 
 AB_TEST_GROUP_VISITORS_SQL = f"""
@@ -127,6 +134,47 @@ GROUP BY ALL
 """
 
 
+def ab_test_conversion_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per experiment group, the users exposed to it and how many of them bought at or after their first exposure.
+
+    Whether a user bought after an exposure depends only on their last
+    purchase, so both sides shrink to one row per user before they meet.
+    """
+    started = exposures(spark, root, ["arrival_ts"]).groupBy("exp_key", "group_id", "user_id").agg(F.min("arrival_ts").alias("since"))
+    buys = valid_events(spark, root, dedup=False, columns=("user_id", "behavior", "ts")).where(F.col("behavior") == "buy")
+    last_buy = buys.groupBy(F.col("user_id").cast("string").alias("user_id")).agg(F.max("ts").alias("bought_at"))
+    users = started.join(last_buy, "user_id", "left")
+    groups = users.groupBy("exp_key", "group_id").agg(
+        F.count(F.lit(1)).alias("visitors"), F.count_if(F.col("bought_at") >= F.col("since").cast("timestamp")).alias("buyers")
+    )
+    return groups.withColumn("conversion", F.col("buyers") / F.col("visitors"))
+
+
+AB_TEST_CONVERSION_JOB_SQL = f"""
+WITH {VALID_BEHAVIOR_CTE},
+app AS (
+  SELECT DISTINCT ON (log_offset) arrival_ts, payload FROM app_logs
+  WHERE CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END
+),
+p AS (SELECT arrival_ts, json_extract_string(payload, '$.user_id') AS user_id, json_extract_string(payload, '$.param') AS param FROM app),
+e AS (
+  SELECT arrival_ts, user_id, unnest(json_extract(param, '$.abTestInfo[*]')) AS el FROM p
+  WHERE user_id <> '-' AND CASE WHEN json_valid(param) THEN json_type(param, '$.abTestInfo') = 'ARRAY' ELSE false END
+),
+x AS (
+  SELECT json_extract_string(el, '$.key') AS exp_key, json_extract_string(el, '$.group_id') AS group_id, user_id,
+         min(epoch_us(arrival_ts)) AS since
+  FROM e
+  WHERE json_type(el, '$.key') = 'VARCHAR' AND json_type(el, '$.group_id') = 'VARCHAR' GROUP BY ALL
+)
+SELECT exp_key, group_id, count(*) AS visitors, count_if(bought) AS buyers, count_if(bought) / count(*) AS conversion
+FROM (
+  SELECT *, EXISTS (FROM valid v WHERE v.behavior = 'buy' AND CAST(v.user_id AS VARCHAR) = x.user_id AND v.ts_sec * 1000000 >= x.since) AS bought
+  FROM x
+) GROUP BY ALL
+"""
+
+
 def doc_upsert_delete(spark: SparkSession, root: str) -> DataFrame:
     """One document per user from field merges and deletes (``app_error`` records delete)."""
     users = user_records(spark, root)

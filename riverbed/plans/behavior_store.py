@@ -168,3 +168,40 @@ def log_lines_to_topic_job(spark: SparkSession, root: str) -> DataFrame:
     """
     lines = message_table(spark, root, "behavior_msgs", ["line"]).where(F.col("line").isNotNull())
     return lines.select(F.expr("uuid()").alias("msg_key"), F.col("line").alias("value"))
+
+
+def user_profile_index_job(spark: SparkSession, root: str) -> DataFrame:
+    """One search document per known user with their latest behaviour.
+
+    A line updates a document only if that existed when the line arrived; it
+    never creates one. On a stream, send the behaviour with
+    :func:`riverbed.streaming.stores.start_doc_upsert_delete` and ``write="update"``.
+    """
+    versions = read_table(spark, root, "user_versions", ["user_id", "row_id", "user_name", "city", "utime"])
+    users = versions.groupBy("user_id").agg(
+        F.min("utime").alias("created"), F.max_by(F.struct("user_name", "city"), F.struct("utime", "row_id")).alias("profile")
+    )
+    lines = message_table(spark, root, "behavior_msgs", ["log_offset", "arrival_ts", "line"])
+    events = bh.parse_behavior_log(lines, keep=("log_offset", "arrival_ts")).select("log_offset", "arrival_ts", "user_id", "item_id", "behavior", "ts")
+    accepted = events.join(users.select("user_id", "created"), "user_id").where(F.col("arrival_ts") >= F.col("created"))
+    last = accepted.groupBy("user_id").agg(F.max_by(F.struct("item_id", "behavior", "ts"), "log_offset").alias("last"))
+    return users.join(last, "user_id", "left").select(
+        F.col("user_id").cast("string").alias("doc_id"), "profile.user_name", "profile.city",
+        F.col("last.item_id").alias("last_item"), F.col("last.behavior").alias("last_behavior"), F.col("last.ts").alias("last_ts"),
+    )
+
+
+USER_PROFILE_INDEX_JOB_SQL = f"""
+WITH {VALID_BEHAVIOR_CTE},
+u AS (
+  SELECT user_id, min(utime) AS created, arg_max({{'n': user_name, 'c': city}}, (utime, row_id)) AS p FROM user_versions GROUP BY user_id
+),
+b AS (
+  SELECT v.user_id, arg_max({{'i': v.item_id, 'b': v.behavior, 't': v.ts_sec}}, v.log_offset) AS r
+  FROM valid v JOIN msgs m USING (log_offset) JOIN u ON u.user_id = v.user_id
+  WHERE epoch_us(m.arrival_ts) >= epoch_us(u.created) GROUP BY v.user_id
+)
+SELECT CAST(u.user_id AS VARCHAR) AS doc_id, p.n AS user_name, p.c AS city, r.i AS last_item, r.b AS last_behavior,
+       make_timestamp(r.t * 1000000) AS last_ts
+FROM u LEFT JOIN b ON u.user_id = b.user_id
+"""

@@ -6,10 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riverbed.functions.text import plain_long
 from riverbed.operators import cdc
-from riverbed.sources.tables import message_table, once_per_offset
+from riverbed.sources.tables import message_table, once_per_offset, read_table
 
 LATEST_FIELDS = ["order_status", "pay_price", "total_price", "user_id", "modify_time", "create_time"]
+BOARD_FIELDS = ["store_code", "order_status", "pay_price"]
 
 
 def change_records(spark: SparkSession, root: str, dedup: bool = True) -> DataFrame:
@@ -146,3 +148,74 @@ SELECT id,
   last_offset
 FROM last WHERE r.change_type IS DISTINCT FROM 'DELETE'
 """
+
+
+def order_board(orders: DataFrame) -> DataFrame:
+    """Number and value of orders per store and status, from the current order table.
+
+    A price that is not a plain decimal integer adds nothing to the value.
+    """
+    return orders.groupBy("store_code", "order_status").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum(plain_long(F.col("pay_price"))).alias("pay_total")
+    )
+
+
+def store_order_board_job(spark: SparkSession, root: str) -> DataFrame:
+    """The order board after every change: each remaining order counts under its current store and status.
+
+    On a stream, keep the order table with
+    :func:`riverbed.streaming.stores.start_cdc_latest_state` and read the board from it.
+    """
+    orders = good_records(spark, root, dedup=False).where((F.col("table_name") == "orders") & cdc.key_value().isNotNull())
+    return order_board(cdc.latest_state(orders, "log_offset", BOARD_FIELDS))
+
+
+STORE_ORDER_BOARD_JOB_SQL = f"""
+WITH {CDC_CTE},
+o AS (SELECT * FROM rec WHERE table_name = 'orders' AND key_value IS NOT NULL),
+last AS (SELECT arg_max(o, log_offset) AS r FROM o GROUP BY key_value),
+cur AS (
+  SELECT {", ".join(f"r.vals[list_position(r.names, '{f}')] AS {f}" for f in BOARD_FIELDS)}
+  FROM last WHERE r.change_type IS DISTINCT FROM 'DELETE'
+)
+SELECT store_code, order_status, count(*) AS orders,
+       CAST(sum(CASE WHEN regexp_full_match(pay_price, '-?[0-9]+') THEN TRY_CAST(pay_price AS BIGINT) END) AS BIGINT) AS pay_total
+FROM cur GROUP BY ALL
+"""
+
+
+def order_reconcile_job(spark: SparkSession, root: str) -> DataFrame:
+    """Orders of the warehouse against those of the change stream, by order number.
+
+    Finds orders that are missing on either side, or deleted upstream while
+    the warehouse still has their lines. Both sides are one row per order
+    before they are joined; a missing order number belongs to no order.
+    """
+    changes = good_records(spark, root, dedup=False).where(F.col("table_name") == "orders").select(
+        cdc.column_value("order_id").alias("order_no"), "log_offset", F.coalesce(F.col("change_type") == "DELETE", F.lit(False)).alias("gone")
+    )
+    upstream = changes.where(F.col("order_no").isNotNull()).groupBy("order_no").agg(F.max_by("gone", "log_offset").alias("gone"))
+    lines = read_table(spark, root, "order_lines", ["order_no"]).where(F.col("order_no").isNotNull())
+    both = upstream.join(lines.groupBy("order_no").agg(F.count(F.lit(1)).alias("line_count")), "order_no", "full")
+    status = (
+        F.when(F.col("gone").isNull(), "missing_upstream")
+        .when(F.col("line_count").isNull(), "missing_in_warehouse")
+        .when(F.col("gone"), "deleted_upstream")
+        .otherwise("matched")
+    )
+    kept = both.where(F.col("line_count").isNotNull() | ~F.col("gone"))
+    return kept.select("order_no", status.alias("status"), F.coalesce("line_count", F.lit(0)).alias("line_count"))
+
+
+ORDER_RECONCILE_JOB_SQL = f"""
+WITH {CDC_CTE},
+o AS (
+  SELECT vals[list_position(names, 'order_id')] AS order_no, log_offset, coalesce(change_type = 'DELETE', false) AS gone
+  FROM rec WHERE table_name = 'orders'
+),
+u AS (SELECT order_no, arg_max(gone, log_offset) AS gone FROM o WHERE order_no IS NOT NULL GROUP BY order_no),
+l AS (SELECT order_no, count(*) AS n FROM order_lines WHERE order_no IS NOT NULL GROUP BY order_no)
+SELECT order_no, CASE WHEN gone THEN 'deleted_upstream' ELSE 'matched' END AS status, n AS line_count FROM u JOIN l USING (order_no)
+UNION ALL SELECT order_no, 'missing_upstream', n FROM l ANTI JOIN u USING (order_no)
+UNION ALL SELECT order_no, 'missing_in_warehouse', 0 FROM u ANTI JOIN l USING (order_no) WHERE NOT gone
+"""

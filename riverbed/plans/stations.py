@@ -169,3 +169,30 @@ SELECT log_offset,
   ts AS event_time, strftime(ts, '%Y-%m-%d %H') AS time_bucket
 FROM t
 """
+
+
+def station_peak_load_job(spark: SparkSession, root: str) -> DataFrame:
+    """The largest number of orders charging at once per station and day, for capacity planning."""
+    return station.peak_load(station_records(spark, root, dedup=False))
+
+
+STATION_PEAK_LOAD_JOB_SQL = f"""
+WITH {STATION_CTE},
+e AS (
+  SELECT json_extract_string(payload, '$.evcsId') AS evcs_id, json_extract_string(payload, '$.orderId') AS order_id,
+         try_strptime(json_extract_string(payload, '$.csEventTime'), '%Y-%m-%d %H:%M:%S') AS t
+  FROM obj
+  WHERE json_type(payload, '$.evcsId') = 'VARCHAR' AND json_type(payload, '$.orderId') = 'VARCHAR'
+    AND regexp_full_match(json_extract_string(payload, '$.csEventTime'), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+),
+c AS (SELECT evcs_id, order_id, min(t) AS a, max(t) AS b FROM e WHERE t IS NOT NULL GROUP BY ALL HAVING min(t) < max(t)),
+instants AS (
+  SELECT evcs_id, a AS t FROM c
+  UNION SELECT evcs_id, unnest(generate_series(date_trunc('day', a) + INTERVAL 1 DAY, b - INTERVAL 1 SECOND, INTERVAL 1 DAY)) FROM c
+),
+n AS (
+  SELECT i.evcs_id, i.t, count(*) AS orders FROM instants i JOIN c ON c.evcs_id = i.evcs_id AND c.a <= i.t AND i.t < c.b GROUP BY ALL
+)
+SELECT evcs_id, CAST(t AS DATE) AS load_date, max(orders) AS peak_orders, arg_max(t, (orders, -epoch(t))) AS peak_start
+FROM n GROUP BY ALL
+"""

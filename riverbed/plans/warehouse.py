@@ -136,3 +136,38 @@ SELECT o.id AS order_id, order_no, trade_no, pay_time, substr(pay_time, 1, 10) A
   {", ".join(f"CAST(CAST({n} AS DECIMAL(38,10)) / 100 AS DECIMAL(24,2)) AS {n}" for n in PRICE_COLUMNS)}
 FROM o LEFT JOIN item_catalog c ON o.sku_code = c.product_code
 """
+
+
+def sku_net_sales_job(spark: SparkSession, root: str) -> DataFrame:
+    """Units, gross sales, subsidies and net sales per SKU and pay date, each subsidy deducted once.
+
+    A subsidy belongs to the first line of its trade and SKU. It is added as a
+    row of its own, so the order lines themselves are never joined and a trade
+    with many lines multiplies nothing.
+    """
+    lines = read_table(spark, root, "order_lines", ["id", "trade_no", "sku_code", "pay_time", "quantity", "p_price"]).withColumn(
+        "pay_date", F.substring("pay_time", 1, 10)
+    )
+    discounts = read_table(spark, root, "discount_records", ["trace_no", "sku", "amount", "discount_type", "event_class"])
+    kept = discounts.where((F.col("discount_type") == SUBSIDY_TYPE) & ~F.col("event_class").eqNullSafe("DELETE"))
+    amounts = kept.groupBy(F.col("trace_no").alias("trade_no"), F.col("sku").alias("sku_code")).agg(F.sum("amount").alias("subsidy_cents"))
+    first_lines = lines.groupBy("trade_no", "sku_code").agg(F.min_by("pay_date", "id").alias("pay_date"))
+    deducted = first_lines.join(amounts, ["trade_no", "sku_code"]).select("pay_date", "sku_code", "subsidy_cents")
+    sold = lines.select("pay_date", "sku_code", F.col("quantity").cast("long").alias("units"), (F.col("quantity") * F.col("p_price")).alias("gross_cents"))
+    totals = sold.unionByName(deducted, allowMissingColumns=True).groupBy("pay_date", "sku_code").agg(
+        F.sum("units").alias("units"), F.sum("gross_cents").alias("gross_cents"), F.coalesce(F.sum("subsidy_cents"), F.lit(0)).alias("subsidy_cents")
+    )
+    return totals.withColumn("net_cents", F.col("gross_cents") - F.col("subsidy_cents"))
+
+
+SKU_NET_SALES_JOB_SQL = """
+WITH s AS (
+  SELECT trace_no, sku, sum(amount) AS amount FROM discount_records
+  WHERE discount_type = '10' AND event_class IS DISTINCT FROM 'DELETE' GROUP BY ALL
+),
+l AS (SELECT *, row_number() OVER (PARTITION BY trade_no, sku_code ORDER BY id) AS k FROM order_lines),
+j AS (SELECT l.*, s.amount FROM l LEFT JOIN s ON l.trade_no = s.trace_no AND l.sku_code = s.sku AND l.k = 1)
+SELECT pay_time[:10] AS pay_date, sku_code, CAST(sum(quantity) AS BIGINT) AS units, CAST(sum(quantity * p_price) AS BIGINT) AS gross_cents,
+       CAST(coalesce(sum(amount), 0) AS BIGINT) AS subsidy_cents, CAST(sum(quantity * p_price) - coalesce(sum(amount), 0) AS BIGINT) AS net_cents
+FROM j GROUP BY ALL
+"""
