@@ -39,24 +39,20 @@ def count_trigger_pairs(
     completed after the last full group never fire. Numbering runs per key
     and window, which bounds each group by the window's length.
     """
-    elems = left.select(*keys, order, F.lit(1).alias("_side"), F.col(left_id).cast("string").alias("_eid")).unionByName(
-        right.select(*keys, order, F.lit(0).alias("_side"), F.col(right_id).cast("string").alias("_eid"))
+    left_row = F.struct(*[c for c in left.columns if c not in keys]).alias("_left")
+    right_row = F.struct(*[c for c in right.columns if c not in (*keys, order)]).alias("_right")
+    elems = left.select(*keys, F.col(order).alias("_at"), F.lit(1).alias("_side"), F.col(left_id).cast("string").alias("_eid"), left_row).unionByName(
+        right.select(*keys, F.col(order).alias("_at"), F.lit(0).alias("_side"), F.col(right_id).cast("string").alias("_eid"), right_row),
+        allowMissingColumns=True,
     )
     group = Window.partitionBy(*keys)
-    numbered = elems.withColumn("_i", F.row_number().over(group.orderBy(order, "_side", "_eid"))).withColumn(
-        "_n", F.count(F.lit(1)).over(group)
-    )
-    lnum = numbered.where("_side = 1").select(*keys, F.col("_eid").alias("_lid"), F.col("_i").alias("_li"), "_n")
-    rnum = numbered.where("_side = 0").select(*keys, F.col("_eid").alias("_rid"), F.col("_i").alias("_ri"))
-    pairs = lnum.join(rnum, list(keys))
-    first = F.ceil(F.greatest("_li", "_ri") / F.lit(every))
-    last = F.floor(F.col("_n") / F.lit(every))
-    fired = pairs.withColumn("first_firing", first.cast("int")).withColumn("firings", (last - first + 1).cast("int"))
-    fired = fired.where(F.col("firings") >= 1).select(*keys, "_lid", "_rid", "first_firing", "firings")
-    lrows = left.withColumn("_lid", F.col(left_id).cast("string"))
-    rrows = right.withColumn("_rid", F.col(right_id).cast("string")).drop(order)
-    joined = fired.join(lrows, [*keys, "_lid"]).join(rrows, [*keys, "_rid"])
-    return joined.drop("_lid", "_rid")
+    numbered = elems.withColumn("_i", F.row_number().over(group.orderBy("_at", "_side", "_eid"))).withColumn("_n", F.count(F.lit(1)).over(group))
+    lefts = numbered.where("_side = 1").select(*keys, "_left", F.col("_i").alias("_li"), "_n")
+    rights = numbered.where("_side = 0").select(*keys, "_right", F.col("_i").alias("_ri"))
+    first = F.ceil(F.greatest("_li", "_ri") / F.lit(every)).cast("int")
+    last = F.floor(F.col("_n") / F.lit(every)).cast("int")
+    pairs = lefts.join(rights, list(keys)).select(*keys, first.alias("first_firing"), (last - first + 1).alias("firings"), "_left.*", "_right.*")
+    return pairs.where(F.col("firings") >= 1)
 
 
 def cogroup_apply(

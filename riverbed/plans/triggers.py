@@ -1,4 +1,4 @@
-"""Processing-time window joins of the person stream with the polled user
+"""Processing-time window joins of user check-ins with the polled user
 table, their count trigger, and a caller's function over both person topics
 per key and event-time window."""
 
@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riverbed.functions.text import plain_long
 from riverbed.operators.people import parse_profiles, parse_visits
 from riverbed.operators.triggers import cogroup_apply as cogroup, count_trigger_pairs
 from riverbed.sources.tables import message_table, once_per_offset, read_table
@@ -15,44 +16,42 @@ from riverbed.sources.tables import message_table, once_per_offset, read_table
 POLL_SECONDS = 5
 
 
-def visits_by_arrival(spark: SparkSession, root: str) -> DataFrame:
-    """Visit lines with their processing-time window (arrival time, 5 s tumbling)."""
-    msgs = once_per_offset(message_table(spark, root, "person_msgs", ["log_offset", "topic", "arrival_ts", "line"]))
-    visits = parse_visits(msgs.where(F.col("topic") == "visits"), keep=("log_offset", "arrival_ts"))
-    return visits.withColumn("window_start", F.window("arrival_ts", f"{POLL_SECONDS} seconds").start)
+def check_ins(spark: SparkSession, root: str) -> DataFrame:
+    """User check-ins (``userId,city``) with their processing-time window (arrival time, 5 s tumbling)."""
+    msgs = once_per_offset(message_table(spark, root, "user_msgs", ["log_offset", "arrival_ts", "line"]))
+    parts = F.split("line", ",", -1)
+    typed = msgs.where(F.size(parts) >= 2).select("log_offset", "arrival_ts", plain_long(F.get(parts, 0)).alias("user_id"), F.get(parts, 1).alias("city"))
+    return typed.where(F.col("user_id").isNotNull()).withColumn("window_start", F.window("arrival_ts", f"{POLL_SECONDS} seconds").start)
 
 
 def polled_users(spark: SparkSession, root: str, windows: DataFrame) -> DataFrame:
     """The user table as each window's poll (at the window start) sees it: rows with ``utime`` up to then.
 
-    Only the windows that have a visit of the same name are materialised, so
-    the poll stream is bounded by the visits.
+    Only the windows in which the user checks in are materialised, so the
+    poll stream is bounded by the check-ins.
     """
     users = read_table(spark, root, "user_versions", ["row_id", "user_id", "user_name", "city", "utime"])
-    keyed = windows.select(F.col("name").alias("user_name"), "window_start").distinct()
-    seen = users.join(keyed, "user_name").where(F.col("utime") <= F.col("window_start"))
-    return seen.withColumnRenamed("user_name", "name")
-
-
-def proctime_window_join(spark: SparkSession, root: str) -> DataFrame:
-    """Visits joined to the polled user table by name within 5 s arrival-time windows."""
-    visits = visits_by_arrival(spark, root)
-    users = polled_users(spark, root, visits)
-    pairs = visits.join(users.withColumnRenamed("city", "user_city"), ["name", "window_start"])
-    return pairs.select("window_start", "name", "city", "user_id", "user_city", "log_offset", "row_id")
+    seen = users.join(windows.select("user_id", "window_start").distinct(), "user_id")
+    return seen.where(F.col("utime") <= F.col("window_start"))
 
 
 def count_trigger(spark: SparkSession, root: str, every: int = 5) -> DataFrame:
-    """The processing-time join fired on every fifth element of a key's window, both sides counted.
+    """The processing-time join fired on every fifth element of a user's window, both sides counted.
 
-    The poll's rows arrive at the window start, before the window's visits.
+    The poll's rows arrive at the window start, before the window's check-ins.
     """
-    visits = visits_by_arrival(spark, root).select("name", "window_start", F.col("arrival_ts").alias("at"), "log_offset", "city")
-    users = polled_users(spark, root, visits).select(
-        "name", "window_start", F.col("window_start").alias("at"), "row_id", "user_id", F.col("city").alias("user_city")
+    seen = check_ins(spark, root)
+    left = seen.select("user_id", "window_start", F.col("arrival_ts").alias("at"), "log_offset", "city")
+    right = polled_users(spark, root, seen).select(
+        "user_id", "window_start", F.col("window_start").alias("at"), "row_id", "user_name", F.col("city").alias("user_city")
     )
-    fired = count_trigger_pairs(visits, users, ["name", "window_start"], "at", "log_offset", "row_id", every)
-    return fired.select("window_start", "name", "first_firing", "firings", "log_offset", "city", "row_id", "user_id", "user_city")
+    fired = count_trigger_pairs(left, right, ["user_id", "window_start"], "at", "log_offset", "row_id", every)
+    return fired.select("window_start", "user_id", "first_firing", "firings", "log_offset", "city", "row_id", "user_name", "user_city")
+
+
+def proctime_window_join(spark: SparkSession, root: str, every: int = 5) -> DataFrame:
+    """Check-ins joined to the polled user table in 5 s arrival-time windows: the pairs that a firing emits."""
+    return count_trigger(spark, root, every).drop("first_firing", "firings")
 
 
 def window_summary(visits: pd.DataFrame, profiles: pd.DataFrame) -> pd.DataFrame:

@@ -25,12 +25,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and lineage cuts.
 
     A cluster names it in ``spark.checkpoint.dir``; it is read from the
-    session and never replaced. Only when it is unset (a local test run) a
-    fresh folder is taken.
+    session and never replaced. A local session without it gets a fresh
+    folder.
     """
     current = spark.conf.get(CHECKPOINT_CONF, None)
     if current:
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
     path = tempfile.mkdtemp(prefix="riverbed-ckpt-")
     spark.conf.set(CHECKPOINT_CONF, path)
     spark.sparkContext.setCheckpointDir(path)

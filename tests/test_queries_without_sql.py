@@ -84,77 +84,33 @@ def test_cogroup_default_function_matches_sql(spark, small_root):
     assert_same(triggers.cogroup_apply(spark, small_root), duck_connection(small_root), triggers.COGROUP_APPLY_SQL)
 
 
-def _made_up_person_tables(spark):
-    """A scratch folder with made-up person and user tables whose names overlap."""
-    import os
-    import tempfile
-
-    root = tempfile.mkdtemp(prefix="riverbed-people-")
+def test_count_trigger_on_made_up_tables(spark, tmp_path):
     base = dt.datetime(2026, 3, 2, 10, 0, 0)
-    visits = [
-        (0, "visits", base + dt.timedelta(seconds=1), "2026-03-02 10:00:00,ann,oslo"),
-        (1, "visits", base + dt.timedelta(seconds=2), "2026-03-02 10:00:01,bo,rome"),
-        (2, "visits", base + dt.timedelta(seconds=3), "2026-03-02 10:00:02,ann,oslo"),
-        (3, "visits", base + dt.timedelta(seconds=7), "2026-03-02 10:00:06,ann,bergen"),
-        (3, "visits", base + dt.timedelta(seconds=7), "2026-03-02 10:00:06,ann,bergen"),
-        (4, "visits", base + dt.timedelta(seconds=8), "not a visit"),
-        (5, "profiles", base + dt.timedelta(seconds=9), "2026-03-02 10:00:08,ann,30,north"),
-    ]
-    spark.createDataFrame(visits, "log_offset long, topic string, arrival_ts timestamp, line string").write.parquet(
-        os.path.join(root, "person_msgs.parquet")
-    )
-    users = [
-        (1, 11, "ann", "Oslo", base - dt.timedelta(days=1)),
-        (2, 11, "ann", "Bergen", base + dt.timedelta(seconds=4)),
-        (3, 12, "bo", None, base - dt.timedelta(days=2)),
-        (4, 13, "cy", "Rome", base - dt.timedelta(days=2)),
-    ]
-    spark.createDataFrame(users, "row_id long, user_id long, user_name string, city string, utime timestamp").write.parquet(
-        os.path.join(root, "user_versions.parquet")
-    )
-    return root, visits, users
-
-
-def _expected_proctime_pairs(visits, users):
-    out = []
-    seen = set()
-    for off, topic, at, line in visits:
-        parts = line.split(",")
-        if topic != "visits" or len(parts) < 3 or off in seen:
-            continue
-        seen.add(off)
-        start = at.replace(microsecond=0) - dt.timedelta(seconds=at.second % 5)
-        for row_id, user_id, name, city, utime in users:
-            if name == parts[1] and utime <= start:
-                out.append((start, parts[1], parts[2], user_id, city, off, row_id))
-    return sorted(out)
-
-
-def test_proctime_window_join_on_made_up_tables(spark):
-    root, visits, users = _made_up_person_tables(spark)
-    got = sorted(tuple(r) for r in triggers.proctime_window_join(spark, root).collect())
-    want = _expected_proctime_pairs(visits, users)
-    assert got == want and len(want) == 5
-
-
-def test_count_trigger_on_made_up_tables(spark):
-    root, visits, users = _made_up_person_tables(spark)
-    got = {(r.window_start, r.name, r.log_offset, r.row_id): (r.first_firing, r.firings) for r in triggers.count_trigger(spark, root, every=2).collect()}
+    # made up: check-ins of three users, one message delivered twice, and lines that are no check-in
+    lines = [(0, 1, "11,oslo"), (1, 2, "12,rome"), (2, 3, "11,oslo"), (3, 7, "11,bergen"), (3, 7, "11,bergen"), (4, 8, "x11,oslo"), (5, 8, "11"), (6, 9, None),
+             (7, 9, "11,"), (8, 9, "11,oslo,more"), (9, 9, "99,oslo")]
+    msgs = [(off, base + dt.timedelta(seconds=s), line) for off, s, line in lines]
+    spark.createDataFrame(msgs, "log_offset long, arrival_ts timestamp, line string").write.parquet(str(tmp_path / "user_msgs.parquet"))
+    users = [(1, 11, "ann", "Oslo", base - dt.timedelta(days=1)), (2, 11, "ann", "Bergen", base + dt.timedelta(seconds=4)),
+             (3, 12, "bo", None, base - dt.timedelta(days=2)), (4, 13, "cy", "Rome", base - dt.timedelta(days=2))]
+    schema = "row_id long, user_id long, user_name string, city string, utime timestamp"
+    spark.createDataFrame(users, schema).write.parquet(str(tmp_path / "user_versions.parquet"))
     elements = []
-    seen = set()
-    for off, topic, at, line in visits:
-        parts = line.split(",")
-        if topic != "visits" or len(parts) < 3 or off in seen:
-            continue
-        seen.add(off)
-        start = at.replace(microsecond=0) - dt.timedelta(seconds=at.second % 5)
-        elements.append({"key": (start, parts[1]), "at": at, "side": 1, "id": str(off)})
-    for start in {e["key"][0] for e in elements}:
-        for row_id, user_id, name, city, utime in users:
-            if utime <= start and any(e["key"] == (start, name) for e in elements):
-                elements.append({"key": (start, name), "at": start, "side": 0, "id": str(row_id)})
+    for off, at, line in {m[0]: m for m in msgs}.values():
+        parts = (line or "").split(",")
+        if len(parts) >= 2 and parts[0].isdigit():
+            elements.append({"key": (at - dt.timedelta(seconds=at.second % 5), int(parts[0])), "at": at, "side": 1, "id": str(off)})
+    for start, user in {e["key"] for e in elements}:
+        elements += [{"key": (start, user), "at": start, "side": 0, "id": str(u[0])} for u in users if u[1] == user and u[4] <= start]
     want = {(k[0], k[1], int(l), int(r)): v for (k, l, r), v in _simulate_count_trigger(elements, 2).items()}
-    assert got == want and len(want) > 0
+    fired = triggers.count_trigger(spark, str(tmp_path), every=2).collect()
+    assert {(r.window_start, r.user_id, r.log_offset, r.row_id): (r.first_firing, r.firings) for r in fired} == want and len(want) > 3
+    joined = triggers.proctime_window_join(spark, str(tmp_path), every=2).collect()
+    assert {(r.window_start, r.user_id, r.log_offset, r.row_id) for r in joined} == set(want)
+
+
+def test_bursts_of_check_ins_fire(spark, small_root):
+    assert triggers.proctime_window_join(spark, small_root).count() > 0
 
 
 def test_sql_over_stream_runs_callers_sql(spark, small_root):
