@@ -7,24 +7,55 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riverbed.llm.batches import map_arrow, small_batches
+from riverbed.llm.batches import map_arrow, settled, small_batches
 from riverbed.llm.bpe import byte_bpe, read_definition
 
 #: Documents that share one inverted index; a window is filled from one shard.
 SHARD_DOCUMENTS = 2000
+#: Weightiest terms of a document that decide where it stands among all documents.
+KEY_TERMS = 8
 #: Terms of a seed document that query the index, by weight.
 QUERY_TERMS = 32
 #: Usual BM25 constants: saturation of a term's count, and weight of a document's length.
 K1, B = 1.2, 0.75
 
 
+class Frequencies(NamedTuple):
+    """In how many of ``size`` documents each of the sorted ``terms`` occurs."""
+
+    terms: np.ndarray
+    documents: np.ndarray
+    size: int
+
+    def of(self, terms: np.ndarray) -> np.ndarray:
+        return self.documents[np.searchsorted(self.terms, terms)]
+
+    def rarity(self, terms: np.ndarray) -> np.ndarray:
+        found = self.of(terms)
+        return np.log1p((self.size - found + 0.5) / (found + 0.5))
+
+
+def lexical_key(document: np.ndarray, corpus: Frequencies) -> bytes:
+    """The document's weightiest shared terms, rarest first, as bytes that sort like the terms.
+
+    All documents order their terms alike, so those that share weighty terms
+    tend to share the beginning of their keys.
+    """
+    terms, counts = np.unique(document, return_counts=True)
+    frequency = corpus.of(terms)
+    terms, counts, frequency = (x[frequency > 1] for x in (terms, counts, frequency))
+    best = np.argsort(-corpus.rarity(terms) * counts / (counts + K1), kind="stable")[:KEY_TERMS]
+    return terms[best[np.argsort(frequency[best], kind="stable")]].astype(">u4").tobytes()
+
+
 class LexicalIndex:
-    """BM25 over the token ids of a shard's documents."""
+    """BM25 over the token ids of a shard's documents, with the rarity of terms in the whole corpus."""
 
-    def __init__(self, documents: list[np.ndarray]) -> None:
+    def __init__(self, documents: list[np.ndarray], corpus: Frequencies | None = None) -> None:
         counted = [np.unique(d, return_counts=True) for d in documents]
         sizes = np.array([len(d) for d in documents])
         owner = np.repeat(np.arange(len(documents)), [len(t) for t, _ in counted])
@@ -33,7 +64,7 @@ class LexicalIndex:
         self.documents, self.size = owner[order], len(documents)
         self.terms, self.first, frequency = np.unique(terms[order], return_index=True, return_counts=True)
         self.end = self.first + frequency
-        rarity = np.log1p((self.size - frequency + 0.5) / (frequency + 0.5))
+        rarity = (corpus or Frequencies(self.terms, frequency, self.size)).rarity(self.terms)
         saturated = counts * (K1 + 1) / (counts + K1 * (1 - B + B * (sizes / max(sizes.mean(), 1))[owner]))
         self.weights = saturated[order] * np.repeat(rarity, frequency)
         strength = np.searchsorted(self.terms, terms)
@@ -62,15 +93,16 @@ class Piece(NamedTuple):
     offset: int
 
 
-def pack_shard(documents: list[np.ndarray], window: int) -> list[Piece]:
+def pack_shard(documents: list[np.ndarray], window: int, corpus: Frequencies | None = None) -> list[Piece]:
     """Every token of every document in exactly one piece; all sequences but the last few are full.
 
     A window starts with what the last one left over, or with the first unused
     document, and takes the seed's nearest unused neighbours until it is full;
     the last of them is cut there and seeds the next window. What remains at
-    the end goes into sequences whose lengths are powers of two.
+    the end goes into sequences whose lengths are powers of two. Without
+    ``corpus`` the documents are the whole corpus.
     """
-    index, unused = LexicalIndex(documents), np.ones(len(documents), bool)
+    index, unused = LexicalIndex(documents, corpus), np.ones(len(documents), bool)
     pieces: list[Piece] = []
     sequence = offset = following = 0
     queue: list[int] = []
@@ -99,6 +131,31 @@ def pack_shard(documents: list[np.ndarray], window: int) -> list[Piece]:
     return pieces
 
 
+def _encoded(docs: DataFrame, end_id: int, tokenizer_path: str | None) -> DataFrame:
+    """A row with compressed ``ids`` for each document, and rows with the ``documents`` of each ``term`` of a task."""
+    shared = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))
+    fields = pa.schema([("doc_id", pa.int64()), ("ids", pa.binary()), ("term", pa.int64()), ("documents", pa.int64())])
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe, packer = byte_bpe(shared.value), zstandard.ZstdCompressor(level=1)
+        terms, counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        for batch in small_batches(batches, SHARD_DOCUMENTS):
+            documents = [np.append(bpe.encode(t or ""), np.uint32(end_id)).astype("<u4") for t in batch.column("text").to_pylist()]
+            found, times = np.unique(np.concatenate([terms[:0], *map(np.unique, documents)]), return_counts=True)
+            both, place = np.unique(np.concatenate((terms, found)), return_inverse=True)
+            terms, counts = both, np.bincount(place, np.concatenate((counts, times)), len(both)).astype(np.int64)
+            empty = pa.nulls(len(documents), pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([packer.compress(d.tobytes()) for d in documents], pa.binary()), empty, empty], schema=fields)
+        yield pa.RecordBatch.from_arrays([pa.nulls(len(terms), pa.int64()), pa.nulls(len(terms), pa.binary()), pa.array(terms.astype(np.int64)), pa.array(counts)], schema=fields)
+
+    return map_arrow(docs.select(F.col("doc_id").cast("long"), "text"), encode, "doc_id long, ids binary, term long, documents long")
+
+
+def _decoded(column: pa.Array) -> list[np.ndarray]:
+    packer = zstandard.ZstdDecompressor()
+    return [np.frombuffer(packer.decompress(d), "<u4") for d in column.to_pylist()]
+
+
 def pack_documents(docs: DataFrame, window: int = 2048, end_id: int = 1, tokenizer_path: str | None = None) -> DataFrame:
     """Pieces of all documents: ``doc_id, start, ids, doc_tokens, sequence_id, offset``.
 
@@ -108,25 +165,35 @@ def pack_documents(docs: DataFrame, window: int = 2048, end_id: int = 1, tokeniz
     order of ``offset``, a sequence of at most ``window`` ids without gaps.
     ``window`` is a power of two, and so is the length of every sequence.
 
-    Each task indexes shards of its documents, so no text is shuffled and a
-    frequent source or copied document burdens no task more than others. A null
-    or empty text is only ``end_id``; repeated rows are packed each.
+    The whole corpus is sorted by each document's weightiest terms, so that
+    like documents meet wherever they were stored; shards of neighbours in
+    that order are then indexed and packed. Ranges of the order are split
+    anywhere, between copies too, so no frequent term or copied document
+    burdens one task. A null or empty text is only ``end_id``; repeated rows
+    are packed each.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))
+    encoded = settled(_encoded(docs, end_id, tokenizer_path).withColumn("row", F.monotonically_increasing_id()))
+    texts = encoded.where("ids is not null").select("doc_id", "row", "ids")
+    known = encoded.where("term is not null").groupBy("term").agg(F.sum("documents").alias("documents")).orderBy("term").toArrow()
+    corpus = Frequencies(known.column("term").to_numpy().astype(np.uint32), known.column("documents").to_numpy(), texts.count())
+    shared = docs.sparkSession.sparkContext.broadcast(corpus)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            keys = [lexical_key(d[:-1], shared.value) for d in _decoded(batch.column("ids"))]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys, pa.binary())], ["doc_id", "row", "ids", "key"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe, base = byte_bpe(shared.value), 0
+        base = 0
         for batch in small_batches(batches, SHARD_DOCUMENTS):
-            if not batch.num_rows:
-                continue
-            documents = [np.append(bpe.encode(t or ""), np.uint32(end_id)) for t in batch.column("text").to_pylist()]
-            pieces = pack_shard(documents, window)
+            documents = _decoded(batch.column("ids"))
+            pieces = pack_shard(documents, window, shared.value)
             document, start, _, sequence, offset = (np.array(c, np.int64) for c in zip(*pieces, strict=True))
             lengths = np.array([len(d) for d in documents], np.int64)
             columns = {
                 "doc_id": batch.column("doc_id").take(pa.array(document)),
                 "start": pa.array(start),
-                "ids": pa.array([documents[p.document][p.start : p.start + p.length].astype("<u4").tobytes() for p in pieces], pa.binary()),
+                "ids": pa.array([documents[p.document][p.start : p.start + p.length].tobytes() for p in pieces], pa.binary()),
                 "doc_tokens": pa.array(lengths[document]),
                 "sequence": pa.array(sequence + base),
                 "offset": pa.array(offset),
@@ -134,6 +201,8 @@ def pack_documents(docs: DataFrame, window: int = 2048, end_id: int = 1, tokeniz
             yield pa.RecordBatch.from_pydict(columns)
             base += int(sequence[-1]) + 1
 
-    packed = map_arrow(docs.select(F.col("doc_id").cast("long"), "text"), pack, "doc_id long, start long, ids binary, doc_tokens long, sequence long, offset long")
+    placed = map_arrow(texts, place, "doc_id long, row long, ids binary, key binary")
+    together = placed.repartitionByRange("key", "row").sortWithinPartitions("key", "row").select("doc_id", "ids")
+    packed = map_arrow(together, pack, "doc_id long, start long, ids binary, doc_tokens long, sequence long, offset long")
     sequence_id = F.shiftleft(F.spark_partition_id().cast("long"), 40) + F.col("sequence")
     return packed.select("doc_id", "start", "ids", "doc_tokens", sequence_id.alias("sequence_id"), "offset")

@@ -47,6 +47,18 @@ def test_windows_are_filled_with_like_documents():
     assert alike >= 8
 
 
+def test_like_documents_meet_from_anywhere_in_the_corpus(frame, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_DOCUMENTS", 40)
+    draw, topics = np.random.default_rng(3), 50
+    vocabulary = [[f"{a}{b}" for b in draw.choice(900, 12, replace=False) + 100] for a in draw.choice(9000, topics, replace=False) + 1000]
+    rows = [(i, " ".join(draw.choice(vocabulary[i % topics], 20))) for i in range(800)]
+    sequences = {}
+    for p in packing.pack_documents(frame(rows), window=512).collect():
+        sequences.setdefault(p["sequence_id"], []).append(p["doc_id"] % topics)
+    alike = sum(Counter(s).most_common(1)[0][1] for s in sequences.values())
+    assert alike >= 0.6 * sum(map(len, sequences.values()))
+
+
 def test_benchmark_passages(spark, frame, monkeypatch):
     item = " ".join(f"q{i}" for i in range(14))
     tests = spark.createDataFrame([(7, item), (8, "tiny Phrase"), (9, None), (10, ""), (11, item)], "item_id long, text string")
