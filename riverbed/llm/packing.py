@@ -18,8 +18,8 @@ from riverbed.llm.bpe import byte_bpe, read_definition
 SHARD_DOCUMENTS = 2000
 #: Weightiest terms of a document that decide where it stands among all documents.
 KEY_TERMS = 8
-#: Terms of a seed document that query the index, by weight.
-QUERY_TERMS = 32
+#: Common terms that are scored at once, for all pairs of a shard's documents.
+BLOCK_TERMS = 512
 #: Usual BM25 constants: saturation of a term's count, and weight of a document's length.
 K1, B = 1.2, 0.75
 
@@ -34,9 +34,9 @@ class Frequencies(NamedTuple):
     def of(self, terms: np.ndarray) -> np.ndarray:
         return self.documents[np.searchsorted(self.terms, terms)]
 
-    def rarity(self, terms: np.ndarray) -> np.ndarray:
-        found = self.of(terms)
-        return np.log1p((self.size - found + 0.5) / (found + 0.5))
+    def rarity(self, documents: np.ndarray) -> np.ndarray:
+        """The weight of terms that occur in so many documents."""
+        return np.log1p((self.size - documents + 0.5) / (documents + 0.5))
 
 
 def lexical_key(document: np.ndarray, corpus: Frequencies) -> bytes:
@@ -48,7 +48,7 @@ def lexical_key(document: np.ndarray, corpus: Frequencies) -> bytes:
     terms, counts = np.unique(document, return_counts=True)
     frequency = corpus.of(terms)
     terms, counts, frequency = (x[frequency > 1] for x in (terms, counts, frequency))
-    best = np.argsort(-corpus.rarity(terms) * counts / (counts + K1), kind="stable")[:KEY_TERMS]
+    best = np.argsort(-corpus.rarity(frequency) * counts / (counts + K1), kind="stable")[:KEY_TERMS]
     return terms[best[np.argsort(frequency[best], kind="stable")]].astype(">u4").tobytes()
 
 
@@ -64,23 +64,39 @@ class LexicalIndex:
         self.documents, self.size = owner[order], len(documents)
         self.terms, self.first, frequency = np.unique(terms[order], return_index=True, return_counts=True)
         self.end = self.first + frequency
-        rarity = (corpus or Frequencies(self.terms, frequency, self.size)).rarity(self.terms)
+        corpus = corpus or Frequencies(self.terms, frequency, self.size)
+        rarity = corpus.rarity(corpus.of(self.terms))
         saturated = counts * (K1 + 1) / (counts + K1 * (1 - B + B * (sizes / max(sizes.mean(), 1))[owner]))
         self.weights = saturated[order] * np.repeat(rarity, frequency)
-        strength = np.searchsorted(self.terms, terms)
-        worth = saturated * rarity[strength] * (frequency[strength] > 1)
-        bounds = np.cumsum([0, *(len(t) for t, _ in counted)])
-        self.queries = [strength[a:b][np.argsort(-worth[a:b], kind="stable")[:QUERY_TERMS]] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        common = frequency > self.size // 20
+        self.scores = self._common_scores(np.flatnonzero(common))
+        place = np.searchsorted(self.terms, terms)
+        rare, bounds = ~common[place], np.cumsum([len(t) for t, _ in counted])[:-1]
+        self.queries = [q[r] for q, r in zip(np.split(place, bounds), np.split(rare, bounds), strict=True)]
+
+    def _postings(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the postings of ``terms`` are, one term after the other, and how many each has."""
+        sizes = self.end[terms] - self.first[terms]
+        return np.arange(sizes.sum()) + np.repeat(self.first[terms] - np.cumsum(sizes) + sizes, sizes), sizes
+
+    def _common_scores(self, terms: np.ndarray) -> np.ndarray:
+        """What ``terms`` add to the score of every document (column) for every seed (row)."""
+        scores = np.zeros((self.size, self.size), np.float32)
+        for start in range(0, len(terms), BLOCK_TERMS):
+            block = terms[start : start + BLOCK_TERMS]
+            where, sizes = self._postings(block)
+            at = np.repeat(np.arange(len(block)), sizes), self.documents[where]
+            weights, present = np.zeros((2, len(block), self.size), np.float32)
+            weights[at], present[at] = self.weights[where], 1
+            scores += present.T @ weights
+        return scores
 
     def neighbours(self, seed: int, unused: np.ndarray) -> np.ndarray:
-        """Unused documents that share query terms with the seed, best first."""
-        scores = np.zeros(self.size)
-        for term in self.queries[seed].tolist():
-            a, b = self.first[term], self.end[term]
-            scores[self.documents[a:b]] += self.weights[a:b]
-        scores[~unused] = 0
-        best = np.argsort(-scores, kind="stable")
-        return best[scores[best] > 0]
+        """Unused documents that share terms with the seed, best first by all terms they share."""
+        where, _ = self._postings(self.queries[seed])
+        scores = self.scores[seed] + np.bincount(self.documents[where], self.weights[where], self.size)
+        found = np.flatnonzero(unused & (scores > 0))
+        return found[np.argsort(-scores[found], kind="stable")]
 
 
 class Piece(NamedTuple):
@@ -141,7 +157,8 @@ def _encoded(docs: DataFrame, end_id: int, tokenizer_path: str | None) -> DataFr
         terms, counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
         for batch in small_batches(batches, SHARD_DOCUMENTS):
             documents = [np.append(bpe.encode(t or ""), np.uint32(end_id)).astype("<u4") for t in batch.column("text").to_pylist()]
-            found, times = np.unique(np.concatenate([terms[:0], *map(np.unique, documents)]), return_counts=True)
+            # Asked for counts, numpy sorts, which is faster on these than hashing.
+            found, times = np.unique(np.concatenate([np.unique(d, return_counts=True)[0] for d in documents]), return_counts=True)
             both, place = np.unique(np.concatenate((terms, found)), return_inverse=True)
             terms, counts = both, np.bincount(place, np.concatenate((counts, times)), len(both)).astype(np.int64)
             empty = pa.nulls(len(documents), pa.int64())

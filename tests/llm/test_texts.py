@@ -47,6 +47,16 @@ def test_windows_are_filled_with_like_documents():
     assert alike >= 8
 
 
+def test_neighbours_are_ranked_by_every_shared_term():
+    seed, rare, common = np.arange(100), np.arange(32), np.arange(40, 100)
+    others = [np.arange(1000 + 60 * i, 1060 + 60 * i) for i in range(40)]
+    documents = [seed, np.append(rare[:8], np.arange(200, 252)), common, *(np.append(common[:30], o[:30]) for o in others[:3]), *others[3:]]
+    index = packing.LexicalIndex([d.astype(np.uint32) for d in documents])
+    found = index.neighbours(0, np.arange(len(documents)) > 0).tolist()
+    assert found[0] == 2
+    assert sorted(found) == [1, 2, 3, 4, 5]
+
+
 def test_like_documents_meet_from_anywhere_in_the_corpus(frame, monkeypatch):
     monkeypatch.setattr(packing, "SHARD_DOCUMENTS", 40)
     draw, topics = np.random.default_rng(3), 50
