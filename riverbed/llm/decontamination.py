@@ -11,12 +11,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riverbed.llm.batches import map_arrow, text_chunks
+from riverbed.llm.batches import map_arrow, settled, text_chunks
 from riverbed.llm.hashing import NOT_ALPHANUMERIC, Words, split_words
 
 #: Test text that one pass over the documents searches for; more takes further passes.
 BLOCK_BYTES = 32 << 20
-SCHEMA = "doc_id long, n_words long, hits array<struct<start:int,end:int>>, item_ids array<string>"
+SCHEMA = "row long, doc_id long, n_words long, hits array<struct<start:int,end:int>>, item_ids array<string>"
 
 
 class Phrases(NamedTuple):
@@ -118,15 +118,16 @@ def _search(docs: DataFrame, tests: TestSet, slop: int) -> DataFrame:
                         items[d].update(group.items[p])
                 yield pa.RecordBatch.from_arrays(
                     [
+                        batch.column("row").slice(first, end - first),
                         batch.column("doc_id").slice(first, end - first),
                         pa.array(np.diff(words.offsets), pa.int64()),
                         pa.array([[{"start": a, "end": b} for a, b in merged(h)] for h in hits], pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
                         pa.array([sorted(i) for i in items], pa.list_(pa.string())),
                     ],
-                    ["doc_id", "n_words", "hits", "item_ids"],
+                    ["row", "doc_id", "n_words", "hits", "item_ids"],
                 )
 
-    return map_arrow(docs.select(F.col("doc_id").cast("long"), "text"), search, SCHEMA)
+    return map_arrow(docs, search, SCHEMA)
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, phrase_words: int = 10, slop: int = 0) -> DataFrame:
@@ -139,7 +140,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, phrase_words: int = 10,
 
     Each task builds a positional index over a shard of its documents, so
     documents are never shuffled. The benchmark is sent to the tasks in blocks
-    of at most ``BLOCK_BYTES`` of text; a larger one takes several passes.
+    of at most ``BLOCK_BYTES`` of text; a larger one takes several passes, for
+    which the documents are numbered and written to the shared folder once.
     Null and empty texts have no words and no hits; benchmark rows without a
     text match nothing. Rows are answered one by one, repeated ids included.
     """
@@ -147,11 +149,14 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, phrase_words: int = 10,
     size = tests.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + size // BLOCK_BYTES
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    parts = [_search(docs, phrase_set([tuple(r) for r in tests.where(block == b).toLocalIterator()], phrase_words), slop) for b in range(blocks)]
+    row = F.monotonically_increasing_id() if blocks > 1 else F.lit(0).cast("long")
+    texts = docs.select(row.alias("row"), F.col("doc_id").cast("long"), "text")
+    texts = settled(texts) if blocks > 1 else texts
+    parts = [_search(texts, phrase_set([tuple(r) for r in tests.where(block == b).toLocalIterator()], phrase_words), slop) for b in range(blocks)]
     if blocks == 1:
-        return parts[0]
-    every = reduce(DataFrame.unionAll, parts).groupBy("doc_id", "n_words").agg(F.flatten(F.collect_list("hits")).alias("hits"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"))
-    return every.withColumn("hits", F.expr(
+        return parts[0].drop("row")
+    every = reduce(DataFrame.unionAll, parts).groupBy("row", "doc_id", "n_words").agg(F.flatten(F.collect_list("hits")).alias("hits"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"))
+    return every.drop("row").withColumn("hits", F.expr(
         "aggregate(array_sort(hits), cast(array() as array<struct<start:int,end:int>>), (done, h) -> "
         "if(size(done) > 0 and h.start <= element_at(done, -1).end, "
         "concat(slice(done, 1, size(done) - 1), array(named_struct('start', element_at(done, -1).start, 'end', greatest(h.end, element_at(done, -1).end)))), "

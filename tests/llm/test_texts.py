@@ -72,15 +72,16 @@ def test_like_documents_meet_from_anywhere_in_the_corpus(frame, monkeypatch):
 def test_benchmark_passages(spark, frame, monkeypatch):
     item = " ".join(f"q{i}" for i in range(14))
     tests = spark.createDataFrame([(7, item), (8, "tiny Phrase"), (9, None), (10, ""), (11, item)], "item_id long, text string")
-    rows = [(1, f"x {item.upper()}, y"), (2, " ".join(item.split()[:9])), (3, "a TINY-phrase. tiny phrase"), (4, None), (5, ""), (6, "tiny"), (6, "phrase")]
+    rows = [(1, f"x {item.upper()}, y"), (2, " ".join(item.split()[:9])), (3, "a TINY-phrase. tiny phrase"), (4, None), (5, ""), (6, "tiny"), (6, "phrase"), (None, "x tiny phrase"), (None, "no hit here")]
 
     def found():
-        return sorted((r["doc_id"], r["n_words"], [tuple(h) for h in r["hits"]], r["item_ids"]) for r in decontamination.find_passages(frame(rows), tests).collect())
+        got = decontamination.find_passages(frame(rows), tests).collect()
+        return sorted((r["doc_id"] or 0, r["n_words"], [tuple(h) for h in r["hits"]], r["item_ids"]) for r in got)
 
-    want = [(1, 16, [(1, 15)], ["11", "7"]), (2, 9, [], []), (3, 5, [(1, 5)], ["8"]), (4, 0, [], []), (5, 0, [], []), (6, 1, [], []), (6, 1, [], [])]
+    want = [(0, 3, [], []), (0, 3, [(1, 3)], ["8"]), (1, 16, [(1, 15)], ["11", "7"]), (2, 9, [], []), (3, 5, [(1, 5)], ["8"]), (4, 0, [], []), (5, 0, [], []), (6, 1, [], []), (6, 1, [], [])]
     assert found() == want
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", 20)
-    assert [f for f in found() if f[0] != 6] == want[:-2]
+    assert found() == want
     near = decontamination.find_passages(frame([(1, "tiny little phrase")]), tests, slop=1).first()
     assert [tuple(h) for h in near["hits"]] == [(0, 3)]
     assert [r["doc_id"] for r in decontamination.without_passages(frame(rows), tests).orderBy("doc_id").collect()] == [2, 4, 5, 6, 6]
