@@ -29,17 +29,17 @@ def learn_dictionaries(labelled: DataFrame, language: str = "lang") -> dict[str,
     """One raw-content dictionary per language from a bounded sample of labelled texts.
 
     Takes up to ``PASSAGES`` passages of ``PASSAGE_CHARS`` characters for each
-    value of ``language``, chosen by hash, most frequent language first. Rows
-    without text or language are not used.
+    value of ``language``, chosen by hash, most frequent language first. Copies
+    of a text count once. Rows without text or language are not used.
     """
-    rows = labelled.select(F.col(language).alias("language"), "text").where("language is not null and length(text) > 0")
-    counts = {r["language"]: r["count"] for r in rows.groupBy("language").count().toLocalIterator()}
+    rows = labelled.select(F.col(language).alias("language"), "text", F.sha2("text", 256).alias("digest")).where("language is not null and length(text) > 0")
+    counts = {r["language"]: r["count"] for r in rows.select("language", "digest").distinct().groupBy("language").count().toLocalIterator()}
     if not counts:
         return {}
     share = F.create_map(*(F.lit(x) for name, n in counts.items() for x in (name, min(1.0, 4 * PASSAGES / n))))
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20))
     at = F.pmod(F.xxhash64("text", F.lit("at")), F.greatest(F.length("text") - PASSAGE_CHARS, F.lit(1))) + 1
-    passages = rows.where(draw < share[F.col("language")] * (1 << 20)).select("language", draw.alias("draw"), F.substring("text", at.cast("int"), F.lit(PASSAGE_CHARS)).alias("passage"))
+    passages = rows.where(draw < share[F.col("language")] * (1 << 20)).select("language", "digest", draw.alias("draw"), F.substring("text", at.cast("int"), F.lit(PASSAGE_CHARS)).alias("passage")).distinct()
     first = F.row_number().over(Window.partitionBy("language").orderBy("draw", "passage"))
     texts: dict[str, list[str]] = {}
     for row in passages.withColumn("n", first).where(F.col("n") <= PASSAGES).toLocalIterator():

@@ -100,6 +100,13 @@ def test_texts_without_letters_have_no_language(frame):
     assert language.learn_dictionaries(frame([(1, None)])) == {}
 
 
+def test_copies_of_a_text_count_once_in_a_dictionary(frame):
+    others = [f"{chr(97 + i) * 5} {chr(98 + i) * 7}" for i in range(20)]
+    rows = frame(enumerate(["much copied words"] * 2000 + others), "en").unionAll(frame(enumerate(["einzig"] * 30000), "de"))
+    learnt = language.learn_dictionaries(rows)
+    assert learnt == {"en": " ".join(sorted([*others, "much copied words"])).encode(), "de": b"einzig"}
+
+
 def test_quality_of_held_out_documents(spark, small_root):
     labels = spark.read.parquet(f"{small_root}/labels.parquet")
     rows = queries.document_quality(spark, small_root).join(labels, "doc_id").where("held_out").collect()
