@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.llm import decontamination, html_text, language, near_duplicates, packing, quality, repeated_bytes, repeated_words, search, token_counts
+from riverbed.llm import byte_pairs, decontamination, html_text, language, near_duplicates, packing, quality, repeated_bytes, repeated_words, search, token_counts
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -85,3 +85,11 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents")
     asked = docs.where("doc_id % 20 = 0").select(F.col("doc_id").alias("query_id"), "text")
     return search.top_documents(docs, asked, k=10)
+
+
+def document_byte_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens of every document and digests of its ids and of what they decode to."""
+    decoded = byte_pairs.decode_tokens(byte_pairs.encode_texts(_table(spark, root, "documents")))
+    return decoded.select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
