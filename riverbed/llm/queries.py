@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.llm import byte_pairs, decontamination, html_text, language, near_duplicates, packing, quality, repeated_bytes, repeated_words, search, token_counts
+from riverbed.llm import byte_pairs, collocations, decontamination, html_text, language, near_duplicates, packing, quality, repeated_bytes, repeated_words, search, token_counts
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -93,3 +93,8 @@ def document_byte_pairs(spark: SparkSession, root: str) -> DataFrame:
     return decoded.select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words keep company most."""
+    return collocations.top_phrases(_table(spark, root, "documents"))
