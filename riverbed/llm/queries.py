@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.llm import byte_pairs, collocations, decontamination, html_text, language, near_duplicates, packing, quality, repeated_bytes, repeated_words, search, token_counts
+from riverbed.llm import alignment, byte_pairs, collocations, decontamination, html_text, language, near_duplicates, packing, quality, repeated_bytes, repeated_words, search, token_counts
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -98,3 +98,10 @@ def document_byte_pairs(spark: SparkSession, root: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
     """The 2000 phrases of each language whose words keep company most."""
     return collocations.top_phrases(_table(spark, root, "documents"))
+
+
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, with a digest of the groups."""
+    aligned = alignment.align_tokens(_table(spark, root, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
