@@ -27,10 +27,10 @@ from riverbed.llm.batches import map_arrow, small_batches
 from riverbed.llm.bpe import PRE_TOKENS
 
 #: Bytes of words, and tokens, that one DuckDB query works on, unless a single word is longer.
-LETTERS_AT_ONCE = 400_000
-TOKENS_AT_ONCE = 1_000_000
+LETTERS_AT_ONCE = 100_000
+TOKENS_AT_ONCE = 200_000
 #: Words whose ids a worker remembers between texts; beyond that it starts anew.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 200_000
 #: Stands for characters that are neither letters, numbers nor white space.
 SYMBOL = "!"
 
