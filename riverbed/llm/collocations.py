@@ -30,8 +30,10 @@ PIECE_ENDS = byte_set(*[(ord(c), ord(c)) for c in ".,;:!?"], (0x0A, 0x0D))
 BETWEEN_WORDS = PIECE_ENDS | byte_set((0x20, 0x20), (0x09, 0x09))
 NO_LANGUAGE = "und"
 LONGEST = 4
-#: Bytes of text that one numpy step works on, unless a single text is longer.
-TEXT_AT_ONCE = 1 << 22
+#: Bytes of text that are split into words in one step, unless a single text is longer.
+TEXT_AT_ONCE = 1 << 19
+#: Words whose phrases are counted together in a task, at least.
+WORDS_AT_ONCE = 1 << 17
 #: Each sieve has 64 bits for each of these slots: 8 MB.
 SLOTS = 1 << 20
 #: Prefixes of a language that the first round grows, as a multiple of the phrases wanted; later rounds take four times more each.
@@ -66,6 +68,21 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
             yield _Block(data, words.starts, words.ends, mix(words.hashes + seed[docs]), pieces, docs, langs[first:end])
 
 
+def _word_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The keys of many words in a row, and the piece that each lies in."""
+    keys, pieces, words, last = [], [], 0, 0
+    for block in _blocks(batches):
+        if len(block.keys):
+            keys.append(block.keys)
+            pieces.append(block.pieces + (last + 1))
+            words, last = words + len(block.keys), int(pieces[-1][-1])
+        if words >= WORDS_AT_ONCE:
+            yield np.concatenate(keys), np.concatenate(pieces)
+            keys, pieces, words = [], [], 0
+    if words:
+        yield np.concatenate(keys), np.concatenate(pieces)
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in _blocks(batches):
         keys, first, counts = np.unique(block.keys, return_index=True, return_counts=True)
@@ -93,9 +110,9 @@ def _count_pairs(texts: DataFrame, words: DataFrame) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(_sieve(words))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches):
-            known = _passes(shared.value, block.keys)
-            yield from _tally(block.keys, [block.keys], 2, (block.pieces[1:] == block.pieces[:-1]) & known[1:] & known[:-1])
+        for words, pieces in _word_runs(batches):
+            known = _passes(shared.value, words)
+            yield from _tally(words, [words], 2, (pieces[1:] == pieces[:-1]) & known[1:] & known[:-1])
 
     return _summed(texts, count)
 
@@ -109,11 +126,9 @@ def _count_longer(texts: DataFrame, pairs: DataFrame, growing: DataFrame, judged
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, grow, judge, ask = shared.value
-        for block in _blocks(batches):
-            grams = [block.keys]
-            whole = block.pieces[1:] == block.pieces[:-1]
-            pair = _longer(grams)
-            linked = whole & _passes(frequent, pair)
+        for words, pieces in _word_runs(batches):
+            grams = [words]
+            linked = (pieces[1:] == pieces[:-1]) & _passes(frequent, _longer(grams))
             inside = linked
             for size in range(3, LONGEST + 1):
                 inside = inside[:-1] & linked[size - 2 :]
@@ -121,7 +136,7 @@ def _count_longer(texts: DataFrame, pairs: DataFrame, growing: DataFrame, judged
                 key = _longer(grams)
                 wanted = np.flatnonzero(inside)
                 wanted = wanted[_passes(grow, shorter[wanted]) | _passes(judge, shorter[wanted + 1]) | _passes(ask, key[wanted])]
-                yield from _tally(block.keys, grams[:-1], size, wanted)
+                yield from _tally(words, grams[:-1], size, wanted)
 
     return _summed(texts, count)
 
