@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -29,14 +30,21 @@ from riverbed.llm.batches import map_arrow, settled, text_chunks
 from riverbed.llm.bpe import _BEYOND_LATIN, _byte_of_char, byte_bpe, read_definition
 
 #: Bytes of text in a block, unless a single text is longer.
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 20
 #: Tokens after which a long text goes on as one more pointer, from the next such place where both sequences are cut.
 STRETCH = 512
 #: Groups with more links than this are linked by their distinct tokens.
 WIDE_GROUP = 4096
 
-BLOCK = "block long, doc_id array<long>, sizes array<array<int>>, a binary, b binary, a_in_group binary, b_in_group binary, pairs array<long>, held array<long>"
+#: Rows of texts with their packed tokens and, behind them, rows of the block's pairs.
+STORED = pa.schema(
+    [("block", pa.int64()), ("doc_id", pa.int64()), *[(n, pa.binary()) for n in ("a", "a_ends", "twins", "b", "b_ends")], ("pair", pa.int64()), ("held", pa.int64())]
+)
+STORED_DDL = "block long, doc_id long, a binary, a_ends binary, twins binary, b binary, b_ends binary, pair long, held long"
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
+ALIGNED_NAMES = [column.split(" ")[0] for column in ALIGNED.split(", ")]
+#: Ids are kept in two bytes each.
+ID_KIND = np.dtype("<u2")
 
 
 class _Vocabulary(NamedTuple):
@@ -161,20 +169,73 @@ def _tokenized(text: str, sides: tuple[_Vocabulary, _Vocabulary], ids: tuple[lis
 
 
 def _align(texts: list[str], a: _Vocabulary, b: _Vocabulary, widths: tuple[np.ndarray, np.ndarray]) -> tuple[_Groups, np.ndarray]:
-    """The groups of all texts, and per text how many A tokens, B tokens and groups it has."""
+    """The groups of all texts, and how many A and B tokens each text has."""
     every = [(x, y) if _tokenized(t, (a, b), (x, y)) else ([], []) for t, x, y in zip(texts, a.encode(texts), b.encode(texts), strict=True)]
-    sizes = np.array([[len(x), len(y), 0] for x, y in every], np.int64).reshape(-1, 3)
-    ids = [np.array([i for pair in every for i in pair[side]], np.int64) for side in (0, 1)]
+    sizes = np.array([[len(x), len(y)] for x, y in every], np.int64).reshape(-1, 2)
+    ids = [np.fromiter(chain.from_iterable(pair[side] for pair in every), np.int64, sizes[:, side].sum()) for side in (0, 1)]
     ends = [np.cumsum(w[i]) for w, i in zip(widths, ids, strict=True)]
     filled = sizes[:, 0] > 0
-    stop_a, stop_b = np.cumsum(sizes[:, 0])[filled], np.cumsum(sizes[:, 1])[filled]
+    stop_a, stop_b = np.cumsum(sizes, axis=0)[filled].T
     first_a, first_b = stop_a - sizes[filled, 0], stop_b - sizes[filled, 1]
     cut_a, cut_b = shared_ends(*ends, *_with_stretches(*ends, first_a, first_b, stop_a))
     doc = np.flatnonzero(filled)[np.searchsorted(stop_a, cut_a)]
-    sizes[:, 2] = np.bincount(doc, minlength=len(texts))
     return _Groups(*ids, np.diff(cut_a, prepend=0), np.diff(cut_b, prepend=0), doc), sizes
 
 
+def _twins(a: _Vocabulary, b: _Vocabulary) -> np.ndarray:
+    """For each A token the last B token of the same bytes, or -1; proper pieces come after single bytes."""
+    by_bytes = {piece: i for i, piece in enumerate(b.pieces)}
+    return np.array([by_bytes.get(piece, -1) for piece in a.pieces], np.int64)
+
+
+def _split_by(stops: np.ndarray, values: np.ndarray) -> list[np.ndarray]:
+    return np.split(values, stops[:-1]) if len(stops) else []
+
+
+def _packed(groups: _Groups, sizes: np.ndarray, twins: np.ndarray) -> dict[str, list[bytes]]:
+    """Each text's A ids and a bit for each that ends a group; B tokens only where they are not the A token's twin."""
+    docs = len(sizes)
+    a_stop, b_start = np.cumsum(groups.a_in), np.cumsum(groups.b_in) - groups.b_in
+    ends_a = np.zeros(len(groups.a), bool)
+    ends_a[a_stop - 1] = True
+    twin = (groups.a_in == 1) & (groups.b_in == 1)
+    twin[twin] = twins[groups.a[a_stop[twin] - 1]] == groups.b[b_start[twin]]
+    rest = np.repeat(~twin, groups.b_in)
+    ends_b = np.zeros(len(groups.b), bool)
+    ends_b[b_start + groups.b_in - 1] = True
+    of_text = np.cumsum(np.bincount(np.repeat(groups.doc, groups.b_in)[rest], minlength=docs))
+    of_group = np.cumsum(np.bincount(groups.doc, minlength=docs))
+    by_a = np.cumsum(sizes[:, 0])
+    return {
+        "a": [x.tobytes() for x in _split_by(by_a, groups.a.astype(ID_KIND))],
+        "a_ends": [np.packbits(x).tobytes() for x in _split_by(by_a, ends_a)],
+        "twins": [np.packbits(x).tobytes() for x in _split_by(of_group, twin)],
+        "b": [x.tobytes() for x in _split_by(of_text, groups.b[rest].astype(ID_KIND))],
+        "b_ends": [np.packbits(x).tobytes() for x in _split_by(of_text, ends_b[rest])],
+    }
+
+
+def _bits(packed: list[bytes], counts: list[int]) -> np.ndarray:
+    flags = [np.unpackbits(np.frombuffer(p, np.uint8), count=n) for p, n in zip(packed, counts, strict=True)]
+    return np.concatenate([np.zeros(0, np.uint8), *flags]).astype(bool)
+
+
+def _unpacked(texts: pa.Table, twins: np.ndarray) -> _Groups:
+    """The groups that :func:`_packed` stored."""
+    a_ids, b_ids = texts["a"].to_pylist(), texts["b"].to_pylist()
+    a, rest = (np.frombuffer(b"".join(ids), ID_KIND).astype(np.int64) for ids in (a_ids, b_ids))
+    counts = [len(i) // ID_KIND.itemsize for i in a_ids]
+    a_stop = np.flatnonzero(_bits(texts["a_ends"].to_pylist(), counts)) + 1
+    doc = np.repeat(np.arange(len(counts)), counts)[a_stop - 1]
+    twin = _bits(texts["twins"].to_pylist(), np.bincount(doc, minlength=len(counts)).tolist())
+    b_stop = np.flatnonzero(_bits(texts["b_ends"].to_pylist(), [len(i) // ID_KIND.itemsize for i in b_ids])) + 1
+    b_in = np.ones(len(a_stop), np.int64)
+    b_in[~twin] = np.diff(b_stop, prepend=0)
+    b, of_twin = np.empty(b_in.sum(), np.int64), np.repeat(twin, b_in)
+    b[of_twin], b[~of_twin] = twins[a[a_stop[twin] - 1]], rest
+    return _Groups(a, b, np.diff(a_stop, prepend=0), b_in, doc)
+
+
 def _held_pairs(groups: _Groups) -> tuple[np.ndarray, np.ndarray]:
     """Each linked pair once, in order, and how many texts of the block hold it."""
     group, pair, _ = groups.links()
@@ -197,60 +258,55 @@ def align_tokens(docs: DataFrame, a_path: str | None = None, b_path: str | None
     if b_path is None:
         b_path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     with open(b_path, "rb") as file:
-        shared = docs.sparkSession.sparkContext.broadcast((read_definition(a_path), file.read()))
+        definitions = read_definition(a_path), file.read()
+    if max(len(_byte_level(definitions[0]).pieces), len(_sentence_pieces(definitions[1]).pieces)) > 1 << 16:
+        raise ValueError("vocabularies of more than 65,536 tokens are not supported")
+    twins = _twins(_byte_level(definitions[0]), _sentence_pieces(definitions[1]))
+    shared = docs.sparkSession.sparkContext.broadcast((*definitions, twins))
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b = _byte_level(shared.value[0]), _sentence_pieces(shared.value[1])
         widths = tuple(np.array([len(p) for p in side.pieces]) for side in (a, b))
-        kinds = [np.min_scalar_type(len(side.pieces)) for side in (a, b)]
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
             for first, end, _, _ in text_chunks(batch.column("text"), BLOCK_BYTES):
                 part = batch.slice(first, end - first)
                 groups, sizes = _align([t or "" for t in part.column("text").to_pylist()], a, b, widths)
+                yield _stored(end - first, block=np.full(end - first, block), doc_id=part.column("doc_id"), **_packed(groups, sizes, shared.value[2]))
                 pairs, held = _held_pairs(groups)
-                row = {
-                    "block": block, "doc_id": part.column("doc_id").to_pylist(), "sizes": sizes.tolist(),
-                    "a": groups.a.astype(kinds[0]).tobytes(), "b": groups.b.astype(kinds[1]).tobytes(),
-                    "a_in_group": groups.a_in.astype("<u4").tobytes(), "b_in_group": groups.b_in.astype("<u4").tobytes(), "pairs": pairs, "held": held,
-                }
-                yield pa.RecordBatch.from_pylist([row], BLOCK_TYPES)
+                yield _stored(len(pairs), block=np.full(len(pairs), block), pair=pairs, held=held)
                 block += 1
 
-    stored = settled(map_arrow(docs.select(F.col("doc_id").cast("long"), "text"), blocks, BLOCK))
-    return map_arrow(stored.join(_pair_counts(stored), "block", "left").drop("pairs", "held"), _rows, ALIGNED)
+    stored = settled(map_arrow(docs.select(F.col("doc_id").cast("long"), "text"), blocks, STORED_DDL))
+    texts = stored.where("held IS NULL").drop("pair", "held")
+    return texts.groupBy("block").cogroup(_pair_counts(stored).groupBy("in_block")).applyInArrow(lambda texts, counts: _rows(texts, counts, shared.value[2]), ALIGNED)
 
 
-_LONGS = pa.list_(pa.int64())
-BLOCK_TYPES = pa.schema(
-    [("block", pa.int64()), ("doc_id", _LONGS), ("sizes", pa.list_(pa.list_(pa.int32()))), *[(n, pa.binary()) for n in ("a", "b", "a_in_group", "b_in_group")], ("pairs", _LONGS), ("held", _LONGS)]
-)
+def _stored(rows: int, **columns) -> pa.RecordBatch:
+    """A batch with nulls in the columns that are not given."""
+    return pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(rows, f.type) for f in STORED], schema=STORED)
 
 
 def _pair_counts(stored: DataFrame) -> DataFrame:
-    """Per block, its pairs in order with their corpus-wide counts, doubled, plus one for an A token's best."""
-    listed = stored.select("block", F.inline(F.arrays_zip("pairs", "held")))
-    texts = listed.groupBy("pairs").agg(F.sum("held").alias("texts"))
+    """The pairs of each block with their corpus-wide counts, and whether they are their A token's most common."""
+    listed = stored.where("held IS NOT NULL").select("block", "pair", "held")
+    texts = listed.groupBy("pair").agg(F.sum("held").alias("texts"))
     # An A token has no more partners than B has tokens.
-    most = F.max("texts").over(Window.partitionBy(F.shiftright("pairs", 32)))
-    counts = texts.select("pairs", (2 * F.col("texts") + (F.col("texts") == most).cast("long")).alias("count"))
-    found = listed.select("block", "pairs").join(counts, "pairs").groupBy("block").agg(F.sort_array(F.collect_list(F.struct("pairs", "count"))).alias("_found"))
-    return found.select("block", F.col("_found.pairs").alias("pair"), F.col("_found.count").alias("count"))
-
-
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per text from stored blocks and the counts of their pairs."""
-    for batch in batches:
-        for row in batch.to_pylist():
-            sizes = np.array(row["sizes"], np.int64).reshape(-1, 3)
-            docs = len(sizes)
-            a, b = (np.frombuffer(row[side], f"<u{len(row[side]) // max(1, int(n))}" if n else "u1").astype(np.int64) for side, n in zip("ab", sizes.sum(axis=0)[:2], strict=True))
-            a_in, b_in = (np.frombuffer(row[side], "<u4").astype(np.int64) for side in ("a_in_group", "b_in_group"))
-            groups = _Groups(a, b, a_in, b_in, np.repeat(np.arange(docs), sizes[:, 2]))
-            group, pair, times = groups.links()
-            count = np.array(row["count"] or [], np.int64)[np.searchsorted(np.array(row["pair"] or [], np.int64), pair)]
-            sums = np.zeros((3, docs), np.int64)
-            for total, values in zip(sums, (times, times * (count & 1), times * (count >> 1)), strict=True):
-                np.add.at(total, groups.doc[group], values)
-            columns = [pa.array(row["doc_id"], pa.int64()), *map(pa.array, (*sizes.T.copy(), *sums)), groups.texts(docs)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
+    most = F.max("texts").over(Window.partitionBy(F.shiftright("pair", 32)))
+    return listed.select("block", "pair").join(texts.withColumn("best", F.col("texts") == most), "pair").select(F.col("block").alias("in_block"), "pair", "texts", "best")
+
+
+def _rows(texts: pa.Table, counts: pa.Table, twins: np.ndarray) -> pa.Table:
+    """One row per text of a block, from its stored tokens and the counts of the block's pairs."""
+    groups, docs = _unpacked(texts, twins), texts.num_rows
+    group, pair, times = groups.links()
+    counts = counts.sort_by("pair")
+    where = np.searchsorted(counts["pair"].to_numpy(), pair)
+    best, common = counts["best"].to_numpy()[where], counts["texts"].to_numpy()[where]
+    link_doc = groups.doc[group]
+    sums = np.zeros((6, docs), np.int64)
+    for total, doc, values in zip(
+        sums, (groups.doc, groups.doc, groups.doc, link_doc, link_doc, link_doc), (groups.a_in, groups.b_in, 1, times, times * best, times * common), strict=True
+    ):
+        np.add.at(total, doc, values)
+    return pa.table([texts["doc_id"], *map(pa.array, sums), groups.texts(docs)], names=ALIGNED_NAMES)
