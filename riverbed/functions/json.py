@@ -18,12 +18,12 @@ DECIMAL_NUMBER = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 def parse_json_object(text: Column) -> Column:
     """Variant of a payload that is exactly one JSON object, else null.
 
-    The parser stops after the first value, so the text is parsed with an end
-    mark behind it, which is only reached if nothing else follows the object.
+    The parser stops after the first value, so the text is parsed as the first
+    of exactly two elements.
     """
     bounded = text.rlike(f"^{JSON_SPACE}\\{{") & text.rlike(f"\\}}{JSON_SPACE}\\z")
     marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
-    ended = F.try_variant_get(marked, "$[1]", "string") == "end"
+    ended = (F.try_variant_get(marked, "$[1]", "string") == "end") & F.try_variant_get(marked, "$[2]", "variant").isNull()
     return F.when(bounded & ended, F.try_variant_get(marked, "$[0]", "variant"))
 
 

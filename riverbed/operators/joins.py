@@ -50,10 +50,16 @@ def validity_intervals(versions: DataFrame, key: str, time: str, tie: str, colum
     return flat.withColumn("valid_to", nxt)
 
 
-def as_of_join(facts: DataFrame, intervals: DataFrame, key: str, ts: str) -> DataFrame:
-    """Inner join each fact to the version in force at its time ``ts``.
+def reload_time(time: Column, every_s: int) -> Column:
+    """The last multiple of ``every_s`` seconds since the epoch at or before ``time``."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(time.cast("timestamp")) / every_s) * every_s)
 
-    Facts before a key's first version, or without a version, are left out.
+
+def as_of_join(facts: DataFrame, intervals: DataFrame, key: str, ts: str, how: str = "inner") -> DataFrame:
+    """Join each fact to the version in force at its time ``ts``.
+
+    Facts before a key's first version, or without a version, are left out, or
+    kept with nulls if ``how`` is ``left``.
     Each fact meets at most one interval, so the output never exceeds the
     facts.
     """
@@ -63,7 +69,7 @@ def as_of_join(facts: DataFrame, intervals: DataFrame, key: str, ts: str) -> Dat
         & (F.col(ts) >= F.col("valid_from"))
         & (F.col("valid_to").isNull() | (F.col(ts) < F.col("valid_to")))
     )
-    return facts.join(dim, cond, "inner").drop("_dim_key", "valid_from", "valid_to")
+    return facts.join(dim, cond, how).drop("_dim_key", "valid_from", "valid_to")
 
 
 def window_join(

@@ -13,8 +13,11 @@ from riverbed.functions.json import json_string, json_text, parse_json_object
 from riverbed.functions.plan import with_once
 from riverbed.operators.changelog import fold_changelog, retract_changelog as changelog_of
 from riverbed.operators.documents import merge_with_deletes, route_index
+from riverbed.operators.joins import as_of_join, reload_time
+from riverbed.operators.sql import register_experiment_function, sql_over
 from riverbed.plans.behavior_sql import VALID_BEHAVIOR_CTE
 from riverbed.plans.clickstream import valid_events
+from riverbed.plans.enrichment import VERSIONS_AT_TIME_CTE, user_intervals
 from riverbed.sources.tables import message_table, once_per_offset
 
 DOC_FIELDS = ["event", "platform", "channel"]
@@ -107,7 +110,7 @@ FROM obj
 def exposures(spark: SparkSession, root: str, keep: Sequence[str] = ()) -> DataFrame:
     """Users exposed to experiment groups, from the nested ``param`` JSON: ``exp_key, group_id, user_id, keep...``."""
     users = user_records(spark, root, keep)
-    param = F.try_parse_json(json_text(F.col("_obj"), "param"))
+    param = parse_json_object(json_text(F.col("_obj"), "param"))
     elements = users.select("user_id", *keep, F.explode(F.try_variant_get(param, "$.abTestInfo", "array<variant>")).alias("e"))
     found = elements.select(json_string(F.col("e"), "key").alias("exp_key"), json_string(F.col("e"), "group_id").alias("group_id"), "user_id", *keep)
     return found.where(F.col("exp_key").isNotNull() & F.col("group_id").isNotNull())
@@ -297,3 +300,121 @@ c AS (SELECT impression_date, ad_id, count(*) AS impressions, count(DISTINCT use
 l AS (SELECT tid, arg_max(aid, (loaded_at, aid)) AS aid FROM ad_links GROUP BY tid)
 SELECT c.impression_date, c.ad_id, l.aid, c.impressions, c.viewers FROM c LEFT JOIN l ON c.ad_id = l.tid
 """
+
+
+# --- app errors by city ------------------------------------------------------------------
+
+def app_errors(records: DataFrame) -> DataFrame:
+    """``log_offset, arrival_ts, user_id`` of the parsed records (``_obj``) that report an error."""
+    obj = F.col("_obj")
+    found = records.where(F.lower(F.trim(json_text(obj, "log_type"))) == "app_error")
+    return found.select("log_offset", F.col("arrival_ts").cast("timestamp").alias("arrival_ts"), json_text(obj, "user_id").alias("user_id"))
+
+
+def errors_by_city(errors: DataFrame) -> DataFrame:
+    """Errors and the users who met them, per hour of arrival and city; each message counts once."""
+    hourly = once_per_offset(errors).groupBy(F.date_trunc("hour", "arrival_ts").alias("hour_start"), "city")
+    return hourly.agg(F.count(F.lit(1)).alias("errors"), F.count_distinct(_dash_null(F.col("user_id"))).alias("users"))
+
+
+def app_error_monitor_job(spark: SparkSession, root: str, reload_s: int = 300) -> DataFrame:
+    """App errors per hour and city, the city taken from a user table that is reloaded every five minutes.
+
+    :func:`riverbed.streaming.stores.start_app_error_monitor` is the job on a stream.
+    """
+    errors = app_errors(app_records(spark, root, dedup=False, keep=["arrival_ts"])).withColumn("_at", reload_time(F.col("arrival_ts"), reload_s))
+    cities = user_intervals(spark, root).select(F.col("user_id").cast("string").alias("user_id"), "valid_from", "valid_to", "city")
+    return errors_by_city(as_of_join(errors, cities, "user_id", "_at", "left").drop("_at"))
+
+
+APP_ERROR_MONITOR_JOB_SQL = f"""
+WITH {VERSIONS_AT_TIME_CTE},
+app AS (
+  SELECT DISTINCT ON (log_offset) log_offset, timezone('UTC', arrival_ts) AS t, payload FROM app_logs
+  WHERE CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END
+),
+e AS (
+  SELECT t, json_extract_string(payload, '$.user_id') AS user_id, time_bucket(INTERVAL 5 MINUTE, t, TIMESTAMP '1970-01-01') AS reloaded
+  FROM app WHERE lower(trim(json_extract_string(payload, '$.log_type'))) = 'app_error'
+),
+v AS (SELECT CAST(user_id AS VARCHAR) AS k, utime, city FROM vers)
+SELECT date_trunc('hour', e.t) AS hour_start, v.city, count(*) AS errors, count(DISTINCT nullif(e.user_id, '-')) AS users
+FROM e ASOF LEFT JOIN v ON e.user_id = v.k AND e.reloaded >= v.utime
+GROUP BY ALL
+"""
+
+
+# --- app events by hour, platform and event -----------------------------------------------
+
+def app_event_outcomes(msgs: DataFrame) -> DataFrame:
+    """Whether each record can be delivered, with what the event cube needs of it.
+
+    ``failed`` is a payload that is not one JSON object, ``dropped`` one whose
+    ``device_time`` is not in epoch milliseconds; all others are ``sent``.
+    """
+    read = with_once(msgs, _obj=parse_json_object(F.col("payload")))
+    obj, device_time = F.col("_obj"), json_text(F.col("_obj"), "device_time")
+    ms = F.when(device_time.rlike(r"^[0-9]+\z"), device_time.try_cast("bigint"))
+    timed = read.select(
+        "log_offset", obj.isNull().alias("_failed"), F.when(ms < 10**14, ms).alias("_ms"),
+        *[_dash_null(json_text(obj, name)).alias(name) for name in ("platform", "event", "user_id")],
+    )
+    outcome = F.when(F.col("_failed"), "failed").when(F.col("_ms").isNull(), "dropped").otherwise("sent")
+    return timed.select("log_offset", outcome.alias("outcome"), F.date_trunc("hour", F.timestamp_millis("_ms")).alias("hour_start"), "platform", "event", "user_id")
+
+
+def app_event_cube(sent: DataFrame) -> DataFrame:
+    """Events and distinct users per hour of device time, platform and event; each message counts once."""
+    events = once_per_offset(sent.select("log_offset", "hour_start", "platform", "event", "user_id"))
+    return events.groupBy("hour_start", "platform", "event").agg(F.count(F.lit(1)).alias("events"), F.count_distinct("user_id").alias("users"))
+
+
+def app_event_cube_job(spark: SparkSession, root: str) -> DataFrame:
+    """App events rolled up by hour, platform and event for product dashboards.
+
+    :func:`riverbed.streaming.stores.start_app_event_delivery` delivers them continuously.
+    """
+    return app_event_cube(app_event_outcomes(message_table(spark, root, "app_logs", ["log_offset", "payload"])).where("outcome = 'sent'"))
+
+
+APP_EVENT_CUBE_JOB_SQL = f"""
+WITH {APP_CTE},
+e AS (
+  SELECT TRY_CAST(json_extract_string(payload, '$.device_time') AS BIGINT) AS ms,
+    {", ".join(f"nullif(json_extract_string(payload, '$.{c}'), '-') AS {c}" for c in ("platform", "event", "user_id"))}
+  FROM obj WHERE regexp_full_match(json_extract_string(payload, '$.device_time'), '[0-9]+')
+)
+SELECT date_trunc('hour', make_timestamp(ms * 1000)) AS hour_start, platform, event, count(*) AS events, count(DISTINCT user_id) AS users
+FROM e WHERE ms < 100000000000000 GROUP BY ALL
+"""
+
+
+# --- experiments listed in each record ------------------------------------------------------
+
+EXPERIMENT_QUERY = """
+SELECT a.log_offset, e.pos, e.exp_key, e.group_id
+FROM (SELECT log_offset, json_experiments(abtest_id) AS found FROM app_records) a LATERAL VIEW inline(a.found) e
+"""
+
+
+def table_function(spark: SparkSession, root: str, query: str = EXPERIMENT_QUERY) -> DataFrame:
+    """The caller's SQL over the app log records, with the one-to-many function ``json_experiments`` at hand.
+
+    By default it lists the experiments that each record's ``abtest_id`` holds as JSON text.
+    """
+    register_experiment_function(spark)
+    records = app_records(spark, root, dedup=False).select("log_offset", json_text(F.col("_obj"), "abtest_id").alias("abtest_id"))
+    return sql_over(spark, once_per_offset(records), "app_records", query)
+
+
+TABLE_FUNCTION_SQL = f"""
+WITH {APP_CTE},
+a AS (SELECT log_offset, json_extract_string(payload, '$.abtest_id') AS t FROM obj),
+e AS (
+  SELECT log_offset, unnest(json_extract(t, '$[*]')) AS el, generate_subscripts(json_extract(t, '$[*]'), 1) AS pos FROM a
+  WHERE CASE WHEN json_valid(t) THEN json_type(t) = 'ARRAY' ELSE false END
+)
+SELECT log_offset, pos, CASE WHEN json_type(el, '$.key') = 'VARCHAR' THEN json_extract_string(el, '$.key') END AS exp_key,
+       CASE WHEN json_type(el, '$.group_id') = 'VARCHAR' THEN json_extract_string(el, '$.group_id') END AS group_id
+FROM e WHERE json_type(el) = 'OBJECT'
+"""

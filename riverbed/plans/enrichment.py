@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed.functions.json import parse_json_object
-from riverbed.functions.text import before_first, concat_null_text
+from riverbed.functions.text import before_first, concat_null_text, plain_long
 from riverbed.operators import joins
 from riverbed.operators.people import parse_profiles, parse_visits
 from riverbed.plans.behavior_sql import VALID_BEHAVIOR_CTE
@@ -95,6 +95,49 @@ ORDER BY user_id, utime DESC, row_id DESC
 """
 
 
+# --- sales where buyers last checked in ----------------------------------------------
+
+def check_ins(msgs: DataFrame) -> DataFrame:
+    """``log_offset, user_id, city, seen_at`` of the lines that name a user and a city."""
+    parts = F.split("line", ",", -1)
+    found = msgs.select("log_offset", plain_long(F.get(parts, 0)).alias("user_id"), F.get(parts, 1).alias("city"), F.col("arrival_ts").cast("timestamp").alias("seen_at"))
+    return found.where(F.col("user_id").isNotNull() & (F.col("city") != ""))
+
+
+def sales_by_city(placed: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Purchases and revenue per day and city; an item that is not in the catalog earns nothing."""
+    sold = placed.groupBy(F.to_date("ts").alias("sale_date"), "city", "item_id").agg(F.count(F.lit(1)).alias("purchases"))
+    prices = catalog.select(F.col("product_id").alias("item_id"), "price_cents")
+    revenue = F.col("purchases") * F.coalesce("price_cents", F.lit(0))
+    return sold.join(prices, "item_id", "left").groupBy("sale_date", "city").agg(F.sum("purchases").alias("purchases"), F.sum(revenue).alias("revenue_cents"))
+
+
+def checkin_city_sales_job(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases and revenue per day and city, each purchase placed where its buyer last checked in.
+
+    :func:`riverbed.streaming.temporal.temporal_join_stream` places the purchases when both topics are streams.
+    """
+    buys = valid_events(spark, root, columns=("log_offset", "user_id", "item_id", "behavior", "ts")).where(F.col("behavior") == "buy")
+    seen = check_ins(message_table(spark, root, "user_msgs", ["log_offset", "arrival_ts", "line"]))
+    intervals = joins.validity_intervals(seen, "user_id", "seen_at", "log_offset", ["city"])
+    return sales_by_city(joins.as_of_join(buys, intervals, "user_id", "ts"), read_table(spark, root, "item_catalog", ["product_id", "price_cents"]))
+
+
+CHECKIN_CITY_SALES_JOB_SQL = f"""
+WITH {VALID_BEHAVIOR_CTE},
+seen AS (SELECT DISTINCT log_offset, timezone('UTC', arrival_ts) AS t, string_split(line, ',') AS p FROM user_msgs WHERE line IS NOT NULL),
+c AS (
+  SELECT DISTINCT ON (user_id, t) CAST(p[1] AS BIGINT) AS user_id, p[2] AS city, t FROM seen
+  WHERE len(p) >= 2 AND regexp_full_match(p[1], '-?[0-9]+') AND TRY_CAST(p[1] AS BIGINT) IS NOT NULL AND p[2] <> ''
+  ORDER BY user_id, t, log_offset DESC
+),
+b AS (SELECT user_id, item_id, make_timestamp(ts_sec * 1000000) AS ts FROM valid WHERE behavior = 'buy')
+SELECT CAST(b.ts AS DATE) AS sale_date, c.city, count(*) AS purchases, CAST(sum(coalesce(i.price_cents, 0)) AS BIGINT) AS revenue_cents
+FROM b ASOF JOIN c ON b.user_id = c.user_id AND b.ts >= c.t LEFT JOIN item_catalog i ON i.product_id = b.item_id
+GROUP BY ALL
+"""
+
+
 # --- lookups -------------------------------------------------------------------------
 
 def cached_lookup_join(spark: SparkSession, root: str) -> DataFrame:

@@ -163,8 +163,7 @@ def order_board(orders: DataFrame) -> DataFrame:
 def store_order_board_job(spark: SparkSession, root: str) -> DataFrame:
     """The order board after every change: each remaining order counts under its current store and status.
 
-    On a stream, keep the order table with
-    :func:`riverbed.streaming.stores.start_cdc_latest_state` and read the board from it.
+    :func:`riverbed.streaming.order_board.start_order_board` keeps it current on a stream.
     """
     orders = good_records(spark, root, dedup=False).where((F.col("table_name") == "orders") & cdc.key_value().isNotNull())
     return order_board(cdc.latest_state(orders, "log_offset", BOARD_FIELDS))

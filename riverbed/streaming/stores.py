@@ -9,17 +9,22 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from riverbed.functions.json import parse_json_object
+from riverbed.functions.plan import with_once
 from riverbed.operators import cdc
 from riverbed.operators.documents import fold_documents, route_index, rows_to_documents, upsert_delete_actions
 from riverbed.operators.wide_column import rows_to_cells
 from riverbed.operators.words import split_side_output
+from riverbed.plans.app_logs import app_errors, app_event_outcomes
 from riverbed.sinks import jdbc, stores
 from riverbed.sinks.writer import BatchClient, write_partitions
+from riverbed.streaming.jobs import message_key
 from riverbed.streaming.keyed_table import KeyedTable
+from riverbed.streaming.reloading import ReloadedTable
 
 
 def _start(df: DataFrame, body: Callable[[DataFrame, int], None], checkpoint: str, trigger: dict | None, mode: str = "append") -> StreamingQuery:
@@ -107,15 +112,15 @@ def start_routed_index(records: DataFrame, checkpoint: str, client_factory: Call
                        trigger: dict | None = None) -> StreamingQuery:
     """Bulk-append each JSON record to the index named by its ``log_type``; retry failed bulk requests.
 
-    The message offset is the document id, so a replayed micro-batch
-    overwrites its own documents instead of adding copies. Records that are
-    not one JSON object go to the quarantine.
+    The message's partition and offset are the document id, so a replayed
+    micro-batch overwrites its own documents instead of adding copies. Records
+    that are not one JSON object go to the quarantine.
     """
     def body(batch: DataFrame, batch_id: int) -> None:
         bad = batch.where(F.col("_obj").isNull()).select("log_offset", "payload", F.lit("not_one_json_object").alias("reason"))
         bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
         docs = batch.where(F.col("_obj").isNotNull()).select(
-            route_index(F.col("_obj")).alias("index"), F.col("log_offset").cast("string").alias("doc_id"), F.col("payload").alias("body")
+            route_index(F.col("_obj")).alias("index"), F.concat_ws("-", *message_key(batch)).alias("doc_id"), F.col("payload").alias("body")
         )
         write_partitions(stores.index_mutations(docs, index_col="index"), client_factory, max_actions=10_000, max_bytes=1 << 30)
 
@@ -136,6 +141,22 @@ def start_document_upserts(rows: DataFrame, checkpoint: str, index: str, key: Se
     return _start(rows, body, checkpoint, trigger, mode="update")
 
 
+# --- enriched app errors ---------------------------------------------------------------
+
+def start_app_error_monitor(msgs: DataFrame, users: ReloadedTable, checkpoint: str, out_path: str, trigger: dict | None = None) -> StreamingQuery:
+    """Write each app error with its user's city (``log_offset, arrival_ts, user_id, city``) as it arrives.
+
+    ``users`` has one row per ``user_id`` (text). Re-delivered messages are
+    written again; :func:`riverbed.plans.app_logs.errors_by_city` counts each once.
+    """
+    def body(batch: DataFrame, batch_id: int) -> None:
+        records = with_once(batch, _obj=parse_json_object(F.col("payload"))).where(F.col("_obj").isNotNull())
+        enriched = users.enrich(app_errors(records), "arrival_ts", "user_id", ["city"])
+        enriched.write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
+
+    return _start(msgs.select("log_offset", "arrival_ts", "payload"), body, checkpoint, trigger)
+
+
 # --- wide-column cells, side outputs, analytical store ----------------------------------
 
 def start_wide_column_puts(events: DataFrame, checkpoint: str, table: str, client_factory: Callable[[], BatchClient], trigger: dict | None = None) -> StreamingQuery:
@@ -166,25 +187,40 @@ def start_side_output_words(lines: DataFrame, checkpoint: str, main_path: str, s
     return _start(lines.select("log_offset", "line"), body, checkpoint, trigger)
 
 
-def deliver_events(outcomes: DataFrame, out_path: str, payload: str = "payload") -> dict[str, int]:
-    """Write sent events as JSON lines partitioned by ``time_bucket`` and return outcome counts.
+def _with_outcome_counts(outcomes: DataFrame) -> tuple[DataFrame, Callable[[], dict[str, int]]]:
+    """``outcomes`` and a function that gives its outcome counts once it was written; the rows are read once."""
+    seen = Observation("delivery")
+    counts = [F.count(F.when(F.col("outcome") == name, 1)).alias(name) for name in ("sent", "dropped", "failed")]
+    return outcomes.observe(seen, *counts), lambda: {k: int(v) for k, v in seen.get.items()}
+
 
-    The counts are gathered with ``observe`` while the write runs, so the
-    events are read once.
+def deliver_events(outcomes: DataFrame, out_path: str, batch_id: int, payload: str = "payload") -> dict[str, int]:
+    """Add sent events as JSON lines partitioned by ``time_bucket`` and return outcome counts.
+
+    Each delivery has its own folder, so it keeps what others stored; the same
+    ``batch_id`` again replaces only its own lines.
     """
-    from pyspark.sql import Observation
-
-    obs = Observation("delivery")
-    observed = outcomes.observe(
-        obs,
-        F.count(F.when(F.col("outcome") == "sent", 1)).alias("sent"),
-        F.count(F.when(F.col("outcome") == "dropped", 1)).alias("dropped"),
-        F.count(F.when(F.col("outcome") == "failed", 1)).alias("failed"),
-    )
+    observed, counts = _with_outcome_counts(outcomes)
     observed.where("outcome = 'sent'").select("time_bucket", F.col(payload).alias("value")).write.mode("overwrite").partitionBy(
         "time_bucket"
-    ).text(out_path)
-    return {k: int(v) for k, v in obs.get.items()}
+    ).text(f"{out_path}/batch={batch_id}")
+    return counts()
+
+
+def start_app_event_delivery(msgs: DataFrame, checkpoint: str, out_path: str, report: Callable[[int, dict[str, int]], None],
+                             trigger: dict | None = None) -> StreamingQuery:
+    """Deliver app events by hour as they arrive; ``report`` gets each micro-batch's outcome counts.
+
+    :func:`riverbed.plans.app_logs.app_event_cube` rolls the delivered events up,
+    each message once however often it was delivered.
+    """
+    def body(batch: DataFrame, batch_id: int) -> None:
+        observed, counts = _with_outcome_counts(app_event_outcomes(batch))
+        sent = observed.where("outcome = 'sent'").drop("outcome")
+        sent.withColumn("hour", F.date_format("hour_start", "yyyy-MM-dd-HH")).write.mode("overwrite").partitionBy("hour").parquet(f"{out_path}/batch={batch_id}")
+        report(batch_id, counts())
+
+    return _start(msgs.select("log_offset", "payload"), body, checkpoint, trigger)
 
 
 def start_sql_to_index(

@@ -111,7 +111,7 @@ def test_delivery_counts_match_outcomes(spark, small_root):
     work = tempfile.mkdtemp(prefix="riverbed-test-")
     outcomes = stations.olap_event_sink(spark, small_root)
     payloads = spark.read.parquet(table_path(small_root, "station_msgs")).select("log_offset", "payload").distinct()
-    counts = stores.deliver_events(outcomes.join(payloads, "log_offset"), os.path.join(work, "druid"))
+    counts = stores.deliver_events(outcomes.join(payloads, "log_offset"), os.path.join(work, "druid"), 0)
     want = {r.outcome: r["count"] for r in outcomes.groupBy("outcome").count().collect()}
     assert counts == {k: want.get(k, 0) for k in ("sent", "dropped", "failed")}
     assert spark.read.text(os.path.join(work, "druid")).count() == want["sent"]
