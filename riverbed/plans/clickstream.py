@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riverbed.operators import behavior as bh
@@ -277,3 +277,47 @@ f AS (
 )
 SELECT * EXCLUDE (both_users), CASE WHEN pv_users > 0 THEN round(both_users / pv_users, 6) END AS buy_rate FROM f
 """
+
+
+# --- visits and reminders ---------------------------------------------------------------------
+
+def user_sessions_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's visits, separated by 30 minutes without activity, with their length, items and purchases."""
+    events = valid_events(spark, root, columns=("log_offset", "user_id", "item_id", "behavior", "ts"))
+    # Sessions merge when a line falls exactly on the gap's end; times are whole seconds.
+    visits = events.groupBy("user_id", F.session_window("ts", "1799 seconds").alias("visit")).agg(
+        F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("events"), F.size(F.collect_set("item_id")).cast("long").alias("items"),
+        F.count_if(F.col("behavior") == "buy").alias("purchases"),
+    )
+    return visits.select("user_id", F.col("visit.start").alias("session_start"), "session_end", "events", "items", "purchases")
+
+
+USER_SESSIONS_JOB_SQL = f"""
+WITH {VALID_BEHAVIOR_CTE},
+g AS (SELECT *, coalesce(ts_sec - lag(ts_sec) OVER (PARTITION BY user_id ORDER BY ts_sec) >= 1800, true) AS opens FROM valid),
+s AS (SELECT *, sum(CAST(opens AS INTEGER)) OVER (PARTITION BY user_id ORDER BY ts_sec RANGE UNBOUNDED PRECEDING) AS nth FROM g)
+SELECT user_id, make_timestamp(min(ts_sec) * 1000000) AS session_start, make_timestamp(max(ts_sec) * 1000000) AS session_end,
+       count(*) AS events, count(DISTINCT item_id) AS items, count_if(behavior = 'buy') AS purchases
+FROM s GROUP BY user_id, nth
+"""
+
+
+def cart_reminder_job(spark: SparkSession, root: str) -> DataFrame:
+    """One reminder for each cart addition that neither a purchase nor another addition of the item follows within a day."""
+    events = valid_events(spark, root, dedup=False, columns=("user_id", "item_id", "behavior", "ts")).where(F.col("behavior").isin("cart", "buy"))
+    seconds = events.groupBy("user_id", "item_id", "ts").agg(F.bool_or(F.col("behavior") == "buy").alias("bought"))
+    following = F.lead("ts").over(Window.partitionBy("user_id", "item_id").orderBy("ts"))
+    day = F.expr("INTERVAL 24 HOURS")
+    left = seconds.withColumn("following", following).where(~F.col("bought") & (F.col("following").isNull() | (F.col("following") >= F.col("ts") + day)))
+    return left.select("user_id", "item_id", F.col("ts").alias("cart_time"), (F.col("ts") + day).alias("remind_at"))
+
+
+CART_REMINDER_JOB_SQL = f"""
+WITH {VALID_BEHAVIOR_CTE},
+c AS (SELECT DISTINCT user_id, item_id, ts_sec AS t FROM valid WHERE behavior = 'cart')
+SELECT user_id, item_id, make_timestamp(t * 1000000) AS cart_time, make_timestamp((t + 86400) * 1000000) AS remind_at
+FROM c WHERE NOT EXISTS (
+  FROM valid v WHERE v.user_id = c.user_id AND v.item_id = c.item_id AND v.ts_sec < c.t + 86400
+    AND ((v.behavior = 'buy' AND v.ts_sec >= c.t) OR (v.behavior = 'cart' AND v.ts_sec > c.t))
+)
+"""

@@ -3,7 +3,7 @@ to NUL-delimited lines, load by position, and merge into the current table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riverbed.functions.text import plain_long
@@ -218,3 +218,40 @@ SELECT order_no, CASE WHEN gone THEN 'deleted_upstream' ELSE 'matched' END AS st
 UNION ALL SELECT order_no, 'missing_upstream', n FROM l ANTI JOIN u USING (order_no)
 UNION ALL SELECT order_no, 'missing_in_warehouse', 0 FROM u ANTI JOIN l USING (order_no) WHERE NOT gone
 """
+
+
+def status_periods(records: DataFrame) -> DataFrame:
+    """How long each order stayed in each status, from its well-formed changes in offset order; an open period has no end."""
+    state = F.struct((~F.coalesce(F.col("change_type") == "DELETE", F.lit(False))).alias("present"), cdc.column_value("order_status").alias("order_status"))
+    changes = records.where((F.col("table_name") == "orders") & cdc.key_value().isNotNull()).select(
+        cdc.key_value().alias("id"), "log_offset", F.col("arrival_ts").cast("timestamp").alias("arrival_ts"), state.alias("state")
+    )
+    per_order = Window.partitionBy("id").orderBy("log_offset")
+    before = F.lag("state").over(per_order)
+    goes_on = before.isNotNull() & before["present"] & F.col("state.present") & before["order_status"].eqNullSafe(F.col("state.order_status"))
+    turns = changes.distinct().withColumn("goes_on", goes_on).where(~F.col("goes_on"))
+    ended = turns.withColumns({"to_offset": F.lead("log_offset").over(per_order), "valid_to": F.lead("arrival_ts").over(per_order)})
+    return ended.where("state.present").select("id", "state.order_status", F.col("log_offset").alias("from_offset"), "to_offset", F.col("arrival_ts").alias("valid_from"), "valid_to")
+
+
+def order_status_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """The periods that each order spent in each status."""
+    msgs = message_table(spark, root, "order_cdc_msgs", ["log_offset", "arrival_ts", "envelope"])
+    return status_periods(cdc.unwrap(msgs).where(F.col("malformed").isNull()))
+
+
+ORDER_STATUS_HISTORY_JOB_SQL = f"""
+WITH {CDC_CTE},
+t AS (SELECT DISTINCT log_offset, timezone('UTC', arrival_ts) AS came FROM order_cdc_msgs),
+o AS (
+  SELECT key_value AS id, log_offset, came, CASE WHEN change_type = 'DELETE' THEN 'gone' ELSE coalesce('is ' || vals[list_position(names, 'order_status')], 'null') END AS state,
+         vals[list_position(names, 'order_status')] AS order_status
+  FROM rec JOIN t USING (log_offset) WHERE table_name = 'orders' AND key_value IS NOT NULL
+),
+c AS (
+  SELECT * FROM o WINDOW w AS (PARTITION BY id ORDER BY log_offset) QUALIFY coalesce(lag(state) OVER w <> state, true)
+)
+SELECT id, order_status, log_offset AS from_offset, to_offset, came AS valid_from, valid_to FROM (
+  SELECT *, lead(log_offset) OVER w AS to_offset, lead(came) OVER w AS valid_to FROM c WINDOW w AS (PARTITION BY id ORDER BY log_offset)
+) WHERE state <> 'gone'
+"""

@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.functions.json import json_integer, json_string, json_text
+from riverbed.functions.json import json_integer, json_number, json_string, json_text
 from riverbed.operators import station
+from riverbed.operators.aggregates import MergeableAggregate, RatioOfSums, aggregate_by
 from riverbed.operators.documents import replace_documents
 from riverbed.operators.keyvalue import string_set
 from riverbed.sources.tables import message_table, once_per_offset
@@ -196,3 +197,34 @@ n AS (
 SELECT evcs_id, CAST(t AS DATE) AS load_date, max(orders) AS peak_orders, arg_max(t, (orders, -epoch(t))) AS peak_start
 FROM n GROUP BY ALL
 """
+
+
+def finished_charges(records: DataFrame) -> DataFrame:
+    """``evcs_id, window_start`` (the UTC day)``, fee, energy`` of each finished record that has them all."""
+    obj = F.col("_obj")
+    found = records.where(json_number(obj, "chargeHeaderStatus", "int") == station.FINISHED).select(
+        "log_offset", json_string(obj, "evcsId").alias("evcs_id"), F.date_trunc("day", station.event_time(obj)).alias("window_start"),
+        json_number(obj, "totalChargeFee", "decimal(38,10)").alias("fee"), json_number(obj, "totalCharged", "decimal(38,10)").alias("energy"),
+    )
+    return found.dropna()
+
+
+def custom_aggregate(spark: SparkSession, root: str, aggregate: MergeableAggregate | None = None) -> DataFrame:
+    """A caller's aggregate per station and day; by default the average price per unit of energy.
+
+    :func:`riverbed.operators.aggregates.aggregate_stream` takes the same definition on a stream.
+    """
+    charges = once_per_offset(finished_charges(station_records(spark, root, dedup=False))).drop("log_offset")
+    return aggregate_by(charges, ["evcs_id", "window_start"], aggregate or RatioOfSums("fee", "energy"), "avg_price")
+
+
+CUSTOM_AGGREGATE_SQL = f"""
+WITH {STATION_CTE},
+r AS (
+  SELECT json_extract_string(payload, '$.evcsId') AS evcs_id, date_trunc('day', {_time_sql()}) AS window_start,
+    {_num_sql('totalChargeFee', 'DECIMAL(38,10)')} AS fee, {_num_sql('totalCharged', 'DECIMAL(38,10)')} AS energy
+  FROM obj WHERE json_type(payload, '$.evcsId') = 'VARCHAR' AND {_num_sql('chargeHeaderStatus', 'INTEGER')} = 3
+)
+SELECT evcs_id, CAST(window_start AS TIMESTAMP) AS window_start, CAST(sum(fee) AS DOUBLE) / nullif(CAST(sum(energy) AS DOUBLE), 0) AS avg_price
+FROM r WHERE window_start IS NOT NULL AND fee IS NOT NULL AND energy IS NOT NULL GROUP BY ALL
+"""
