@@ -165,6 +165,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, phrase_words: int = 10,
 
 
 def without_passages(docs: DataFrame, benchmark: DataFrame, phrase_words: int = 10) -> DataFrame:
-    """The documents that repeat no benchmark passage, with all their columns."""
-    found = find_passages(docs, benchmark, phrase_words).where(F.size("hits") > 0).select(F.col("doc_id").alias("_hit_id")).distinct()
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["_hit_id"]), "left_anti")
+    """The documents that repeat no benchmark passage, with all their columns.
+
+    Each row is judged by its own text, so rows that share an id, or have none, each get their own answer.
+    """
+    by_text = F.xxhash64("text")
+    found = find_passages(docs.select(by_text.alias("doc_id"), "text"), benchmark, phrase_words).where(F.size("hits") > 0)
+    return docs.join(found.select(F.col("doc_id").alias("_hit")).distinct(), by_text == F.col("_hit"), "left_anti")

@@ -84,7 +84,9 @@ def test_benchmark_passages(spark, frame, monkeypatch):
     assert found() == want
     near = decontamination.find_passages(frame([(1, "tiny little phrase")]), tests, slop=1).first()
     assert [tuple(h) for h in near["hits"]] == [(0, 3)]
-    assert [r["doc_id"] for r in decontamination.without_passages(frame(rows), tests).orderBy("doc_id").collect()] == [2, 4, 5, 6, 6]
+    assert [r["doc_id"] for r in decontamination.without_passages(frame(rows), tests).orderBy("doc_id").collect()] == [None, 2, 4, 5, 6, 6]
+    shared_id = frame([(5, "clean text"), (5, "a tiny phrase"), (5, "a tiny phrase")])
+    assert [r["text"] for r in decontamination.without_passages(shared_id, tests).collect()] == ["clean text"]
 
 
 def test_language_of_held_out_documents(spark, small_root):
