@@ -10,12 +10,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from riverbed.operators.buckets import group_numbers, in_buckets
 from riverbed.session import ship_package
 
 
@@ -59,9 +63,36 @@ def cogroup_apply(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
-    fn: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
+    fn: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame | list[tuple]],
     schema: str,
 ) -> DataFrame:
-    """Apply ``fn(left_rows, right_rows)`` to each key's groups of both sides (pandas, Arrow batches)."""
+    """Apply ``fn(left_rows, right_rows)`` to each key's groups of both sides (pandas, Arrow batches).
+
+    ``fn`` returns a DataFrame or a list of rows, which costs far less where
+    groups are small. Keys reach the workers in buckets, so a group costs no
+    transfer of its own.
+    """
     ship_package(left.sparkSession)
-    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(fn, schema)
+    names = T._parse_datatype_string(schema).fieldNames()
+
+    def apply(left_rows: pd.DataFrame, right_rows: pd.DataFrame) -> pd.DataFrame:
+        left_rows, right_rows = left_rows.drop(columns="_bucket"), right_rows.drop(columns="_bucket")
+        numbers = group_numbers(pd.concat([left_rows[list(keys)], right_rows[list(keys)]]), keys)
+        groups = range(numbers.max() + 1)
+        sides = zip(_slices(left_rows, numbers[: len(left_rows)], groups), _slices(right_rows, numbers[len(left_rows) :], groups), strict=True)
+        frames, rows = [], []
+        for both in sides:
+            found = fn(*both)
+            (frames if isinstance(found, pd.DataFrame) else rows).append(found)
+        if rows:
+            frames.append(pd.DataFrame(list(chain.from_iterable(rows)), columns=names, dtype=object))
+        return pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
+
+    return in_buckets(left, *keys).cogroup(in_buckets(right, *keys)).applyInPandas(apply, schema)
+
+
+def _slices(rows: pd.DataFrame, numbers: np.ndarray, groups: range) -> Iterator[pd.DataFrame]:
+    """The rows of each group, in their order; none for a group that this side lacks."""
+    order = np.argsort(numbers, kind="stable")
+    rows, bounds = rows.iloc[order].reset_index(drop=True), np.searchsorted(numbers[order], np.arange(len(groups) + 1)).tolist()
+    return (rows.iloc[bounds[g] : bounds[g + 1]] for g in groups)

@@ -54,21 +54,12 @@ def proctime_window_join(spark: SparkSession, root: str, every: int = 5) -> Data
     return count_trigger(spark, root, every).drop("first_firing", "firings")
 
 
-def window_summary(visits: pd.DataFrame, profiles: pd.DataFrame) -> pd.DataFrame:
+def window_summary(visits: pd.DataFrame, profiles: pd.DataFrame) -> list[tuple]:
     """Default per-window function: visit and profile counts, pair count, age range."""
     key = visits if len(visits) else profiles
-    ages = profiles["age"].dropna()
-    return pd.DataFrame(
-        {
-            "name": [key["name"].iloc[0]],
-            "window_start": [key["window_start"].iloc[0]],
-            "visits": [len(visits)],
-            "profiles": [len(profiles)],
-            "pairs": [len(visits) * len(profiles)],
-            "min_age": [int(ages.min()) if len(ages) else None],
-            "max_age": [int(ages.max()) if len(ages) else None],
-        }
-    )
+    ages = [int(a) for a in profiles["age"].to_numpy() if a == a and a is not None]
+    pairs = len(visits) * len(profiles)
+    return [(key["name"].iat[0], key["window_start"].iat[0], len(visits), len(profiles), pairs, min(ages, default=None), max(ages, default=None))]
 
 
 COGROUP_SCHEMA = "name string, window_start timestamp, visits long, profiles long, pairs long, min_age int, max_age int"

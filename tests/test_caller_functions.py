@@ -10,6 +10,7 @@ import pytest
 
 from riverbed.operators import aggregates
 from riverbed.operators.aggregates import RatioOfSums, aggregate_by, aggregate_stream
+from riverbed.operators.triggers import cogroup_apply
 from riverbed.streaming.timers import at_window_end
 
 SCHEMA = "k string, fee decimal(38,10), energy decimal(38,10)"
@@ -81,3 +82,29 @@ def test_a_timer_hands_each_window_over_once(spark):
     got = {(r.k, (r.since - start).seconds): r.found for r in spark.read.parquet(f"{work}/out").collect()}
     assert spark.read.parquet(f"{work}/out").count() == len(got)
     assert got == {("a", 0): "1,2,5", ("a", 60): "3", (None, 0): "4", ("b", 0): "<NA>", ("b", 60): "6", ("close", 3960): "7"}
+
+
+def _calls(df):
+    """The plan's lines that call a pandas function for each group, with what they group by."""
+    plan = df._jdf.queryExecution().analyzed().toString()
+    return [line for line in plan.splitlines() if "FlatMap" in line]
+
+
+def test_small_groups_of_both_sides_share_a_call(spark):
+    left = [(k, i) for i, k in enumerate([None, "a", "a", "b"] + [f"k{n}" for n in range(300)])]
+    right = [(k, i) for i, k in enumerate([None, None, "a", "c"] + [f"k{n}" for n in range(100, 400)])]
+
+    def rows(a, b):
+        return [((a if len(a) else b)["k"].iat[0], sorted(a["n"].tolist()), sorted(b["n"].tolist()))]
+
+    def frame(a, b):
+        return pd.DataFrame(rows(a, b), columns=["k", "a", "b"])
+
+    want = {}
+    for side, part in enumerate((left, right)):
+        for k, n in part:
+            want.setdefault(k, ([], []))[side].append(n)
+    for function in (rows, frame):
+        found = cogroup_apply(spark.createDataFrame(left, "k string, n long"), spark.createDataFrame(right, "k string, n long"), ["k"], function, "k string, a array<long>, b array<long>")
+        assert all("_bucket" in line for line in _calls(found)) and _calls(found)
+        assert {r.k: (r.a, r.b) for r in found.collect()} == want
