@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from riverbed.operators.buckets import group_numbers, in_buckets
 from riverbed.session import ship_package
 
 #: Partials of one key are first merged in this many parts, so that a busy key does not meet in one task at once.
@@ -84,17 +85,34 @@ def _merging(aggregate: MergeableAggregate) -> Callable[[pd.DataFrame], tuple]:
     return lambda rows: reduce(aggregate.merge, rows[fields].itertuples(index=False, name=None))
 
 
-def _per_group(keys: Sequence[str], aggregate: MergeableAggregate, value: Callable[[tuple], tuple]) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
-    merged = _merging(aggregate)
-    return lambda key, rows: pd.DataFrame([(*key[: len(keys)], *value(merged(rows)))], dtype=object)
+def _per_key(keys: Sequence[str], aggregate: MergeableAggregate, value: Callable[[tuple], tuple], names: list[str]) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Merges the partials of each key in a bucket of many keys."""
+    fields = _fields(aggregate.state)
+
+    def merge(rows: pd.DataFrame) -> pd.DataFrame:
+        merged: dict[int, tuple] = {}
+        owners: dict[int, tuple] = {}
+        both = zip(group_numbers(rows, keys).tolist(), rows[list(keys)].itertuples(index=False, name=None), rows[fields].itertuples(index=False, name=None), strict=True)
+        for group, key, partial in both:
+            if group in merged:
+                merged[group] = aggregate.merge(merged[group], partial)
+            else:
+                merged[group], owners[group] = partial, key
+        return pd.DataFrame([(*owners[g], *value(state)) for g, state in merged.items()], columns=names, dtype=object)
+
+    return merge
 
 
 def aggregate_by(df: DataFrame, keys: Sequence[str], aggregate: MergeableAggregate, name: str) -> DataFrame:
-    """``keys`` and the aggregate's result over each group of ``df`` as column ``name``."""
+    """``keys`` and the aggregate's result over each group of ``df`` as column ``name``.
+
+    Keys are merged in buckets, so that many small groups do not each cost a call.
+    """
     types = _types(df, keys)
-    parts = partials(df, keys, aggregate).groupBy(*keys, F.pmod(F.spark_partition_id(), F.lit(PARTS)).alias("_part"))
-    merged = parts.applyInPandas(_per_group(keys, aggregate, lambda state: state), f"{types}, {aggregate.state}")
-    return merged.groupBy(*keys).applyInPandas(_per_group(keys, aggregate, lambda state: (aggregate.finish(state),)), f"{types}, `{name}` {aggregate.result}")
+    parts = in_buckets(partials(df, keys, aggregate), *keys, F.pmod(F.spark_partition_id(), F.lit(PARTS)))
+    merged = parts.applyInPandas(_per_key(keys, aggregate, lambda state: state, [*keys, *_fields(aggregate.state)]), f"{types}, {aggregate.state}")
+    finish = _per_key(keys, aggregate, lambda state: (aggregate.finish(state),), [*keys, name])
+    return in_buckets(merged, *keys).applyInPandas(finish, f"{types}, `{name}` {aggregate.result}")
 
 
 def aggregate_stream(df: DataFrame, keys: Sequence[str], aggregate: MergeableAggregate, name: str) -> DataFrame:

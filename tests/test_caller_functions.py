@@ -108,3 +108,8 @@ def test_small_groups_of_both_sides_share_a_call(spark):
         found = cogroup_apply(spark.createDataFrame(left, "k string, n long"), spark.createDataFrame(right, "k string, n long"), ["k"], function, "k string, a array<long>, b array<long>")
         assert all("_bucket" in line for line in _calls(found)) and _calls(found)
         assert {r.k: (r.a, r.b) for r in found.collect()} == want
+
+
+def test_small_groups_merge_in_one_call(spark):
+    found = aggregate_by(spark.createDataFrame(_charges(), SCHEMA), ["k"], Longest(), "v")
+    assert len(_calls(found)) == 2 and all("_bucket" in line for line in _calls(found))
