@@ -88,7 +88,15 @@ def word_counts_per_window(
     size: str,
     slide: str | None = None,
     word: str = "word",
+    tasks: int | None = None,
 ) -> DataFrame:
-    """Occurrences per word and processing- or event-time window."""
+    """Occurrences per word and processing- or event-time window.
+
+    Most words are new to their window, so counting before the shuffle saves
+    little and holds nearly every word of a task. With ``tasks`` words are dealt
+    to so many tasks first, which bounds what each one holds.
+    """
     window = F.window(ts, size, slide) if slide else F.window(ts, size)
+    if tasks:
+        return words.select(window.alias("w"), word).repartition(tasks, "w", word).groupBy("w", word).agg(F.count(F.lit(1)).alias("count"))
     return words.groupBy(window.alias("w"), word).agg(F.count(F.lit(1)).alias("count"))

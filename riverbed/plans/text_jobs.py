@@ -11,6 +11,9 @@ from riverbed.operators.words import split_side_output, tokenize as tokenize_lin
 from riverbed.operators.windows import word_counts_per_window
 from riverbed.sources.tables import message_table, once_per_offset
 
+#: Lines whose words one task counts; more lines take more tasks, not more memory.
+LINES_PER_TASK = 250_000
+
 # DuckDB form of the line split: inner empty fields kept, trailing ones dropped.
 SPLIT_COMMA_EXPR = """CASE WHEN line = '' THEN [''] WHEN regexp_replace(line, ',+$', '') = '' THEN []::VARCHAR[]
   ELSE string_split(regexp_replace(line, ',+$', ''), ',') END"""
@@ -49,9 +52,11 @@ SELECT log_offset, pos, CASE WHEN length(token) > 5 THEN 'rejected' ELSE 'main'
 
 def tumbling_word_count(spark: SparkSession, root: str) -> DataFrame:
     """Words of comma-separated behaviour lines per 10 s arrival-time window."""
-    msgs = once_per_offset(message_table(spark, root, "behavior_msgs", ["log_offset", "arrival_ts", "line"]))
+    stored = message_table(spark, root, "behavior_msgs", ["log_offset", "arrival_ts", "line"])
+    tasks = 1 + stored.count() // LINES_PER_TASK
+    msgs = once_per_offset(stored.repartition(tasks, "log_offset"))
     words = msgs.where(F.col("line").isNotNull()).select("arrival_ts", F.explode(java_split(F.col("line"), ",")).alias("word"))
-    counts = word_counts_per_window(words, "arrival_ts", "10 seconds")
+    counts = word_counts_per_window(words, "arrival_ts", "10 seconds", tasks=tasks)
     return counts.select(F.col("w.start").alias("window_start"), "word", "count")
 
 

@@ -102,3 +102,9 @@ def test_with_once_keeps_a_costly_expression_out_of_pushed_filters(spark):
     filters = [b for b in plan.split("\n\n") if re.match(r"\(\d+\) Filter\b", b.strip())]
     assert filters and all("split(" not in b for b in filters)
     assert [r.line for r in pinned.collect()] == ["1,2,3"]
+
+
+def test_more_lines_take_more_tasks_to_count_their_words(spark, small_root, monkeypatch):
+    monkeypatch.setattr(text_jobs, "LINES_PER_TASK", 1000)
+    plan = formatted_plan(text_jobs.tumbling_word_count(spark, small_root))
+    assert re.search(r"hashpartitioning\(w#\d+, word#\d+, 25\)", plan) and re.search(r"hashpartitioning\(log_offset#\d+L?, 25\)", plan)
