@@ -79,7 +79,8 @@ def remove_repeated_words(docs: DataFrame, window: int = 20) -> DataFrame:
     rows without ``doc_id`` keep all their words; rows that repeat an id and
     its text are one document.
     """
-    found = repeated_windows(docs, _word_tokens, match_by_automaton, np.uint64, window, gram=8)
+    # An automaton takes hundreds of bytes a word, and only runs of one anchor can match: each anchor gets its own.
+    found = repeated_windows(docs, _word_tokens, match_by_automaton, np.uint64, window, gram=8, shard_tokens=0)
     joined = docs.join(found.select(F.col("doc_id").alias("_found_id"), F.col("windows").alias("_windows")), F.col("doc_id") == F.col("_found_id"), "left").drop("_found_id")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -144,7 +144,7 @@ def _open_runs(docs: DataFrame, decided: DataFrame, tokenize: Tokenizer, window:
     return map_arrow(held, cut, "key long, doc_id long, start int, tokens binary")
 
 
-def _compare(open_runs: DataFrame, match: Matcher, window: int, token_type: type) -> DataFrame:
+def _compare(open_runs: DataFrame, match: Matcher, window: int, token_type: type, shard_tokens: int) -> DataFrame:
     """Spans of open runs whose windows occurred earlier, found shard by shard."""
     size = np.dtype(token_type).itemsize
 
@@ -163,7 +163,7 @@ def _compare(open_runs: DataFrame, match: Matcher, window: int, token_type: type
             found: list[tuple[int, int, int]] = []
             for key, doc_id, start, tokens in zip(*(batch.column(i).to_pylist() for i in range(4)), strict=True):
                 if key != last:
-                    if held >= SHARD_TOKENS:
+                    if shard and held >= shard_tokens:
                         found.extend(spans(shard))
                         shard, held = [], 0
                     last, origin = key, (doc_id, start)
@@ -183,16 +183,17 @@ def _span_batch(rows: list[tuple[int, int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32()), strict=True)], ["doc_id", "start", "count"])
 
 
-def repeated_windows(docs: DataFrame, tokenize: Tokenizer, match: Matcher, token_type: type, window: int, gram: int) -> DataFrame:
+def repeated_windows(docs: DataFrame, tokenize: Tokenizer, match: Matcher, token_type: type, window: int, gram: int, shard_tokens: int | None = None) -> DataFrame:
     """``doc_id, windows``: runs ``(start, count)`` of windows that also start earlier.
 
     Earlier means in a document of a smaller ``doc_id`` or before in the same
     one. Rows without a ``doc_id`` or text take no part. Rows that repeat an id
-    and its text count once.
+    and its text count once. ``match`` gets the runs of whole anchors, of more
+    than one as long as they have fewer than ``shard_tokens`` tokens (by default ``SHARD_TOKENS``).
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
     decided = settled(_decide(_file_runs(texts, tokenize, window, gram)))
-    compared = _compare(_open_runs(texts, decided, tokenize, window), match, window, token_type)
+    compared = _compare(_open_runs(texts, decided, tokenize, window), match, window, token_type, SHARD_TOKENS if shard_tokens is None else shard_tokens)
     both = decided.select("doc_id", F.col("repeated").alias("windows")).unionAll(compared.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("windows")))
     return both.groupBy("doc_id").agg(F.flatten(F.collect_list("windows")).alias("windows"))
 

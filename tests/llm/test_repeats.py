@@ -76,3 +76,19 @@ def test_matchers_agree_with_the_plain_count(match):
             want += [i] if key in seen else []
             seen.add(key)
         assert starts.tolist() == want
+
+
+def test_words_of_different_anchors_do_not_share_an_automaton(frame, monkeypatch):
+    from riverbed.llm import repeated_words
+
+    draw = random.Random(5)
+    passages = [" ".join(f"p{i}w{draw.randrange(10**6)}" for _ in range(25)) for i in range(60)]
+    docs = frame([(2 * i + side, f"{'left' if side else 'right'}{i} {p} end{side}") for i, p in enumerate(passages) for side in (0, 1)])
+
+    def match(runs, window):
+        if len(runs) > 6:
+            raise ValueError(f"{len(runs)} runs at once")
+        return match_by_automaton(runs, window)
+
+    monkeypatch.setattr(repeated_words, "match_by_automaton", match)
+    assert {r.doc_id: r._n_removed for r in remove_repeated_words(docs).collect()} == {i: 25 * (i % 2) for i in range(120)}
