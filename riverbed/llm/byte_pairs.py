@@ -1,10 +1,9 @@
-"""Byte-level BPE as relational steps: token rows join the merge table until nothing merges.
+"""Byte-level BPE on arrays: all words of a batch merge their lowest pair at once, until nothing merges.
 
-Each task keeps a small DuckDB instance in memory. Distinct words of the task's
-texts become one row per byte; a recursive query joins neighbouring rows to the
-merge table and contracts each word's lowest-ranked pair, leftmost first, until
-no pair is left. Decoding joins token rows to the vocabulary and aggregates
-their bytes in order.
+The distinct words of a task's texts are laid end to end, one token for each
+byte. Each turn looks all neighbouring pairs up in the merge table and contracts
+each word's lowest-ranked pair, leftmost first; finished words leave. Decoding
+gathers the bytes of each token from one buffer.
 """
 
 from __future__ import annotations
@@ -14,7 +13,6 @@ import os
 from collections.abc import Iterator
 from itertools import islice
 
-import duckdb
 import numpy as np
 import pyarrow as pa
 import regex
@@ -26,47 +24,15 @@ from pyspark.sql import functions as F
 from riverbed.llm.batches import map_arrow, small_batches
 from riverbed.llm.bpe import PRE_TOKENS
 
-#: Bytes of words, and tokens, that one DuckDB query works on, unless a single word is longer.
+#: Bytes of words that merge together, unless a single word is longer, and tokens that are decoded together.
 LETTERS_AT_ONCE = 100_000
 TOKENS_AT_ONCE = 200_000
 #: Words whose ids a worker remembers between texts; beyond that it starts anew.
 REMEMBERED_WORDS = 200_000
 #: Stands for characters that are neither letters, numbers nor white space.
 SYMBOL = "!"
-
-# Words are told apart by ``word``; ``pos`` is a token's first byte in the whole batch and
-# ``following`` that of the next token (-1 at a word's end). A merged token always ranks after its
-# parts, so all places of a word's lowest pair can merge in one turn. Only a pair of equal tokens can
-# overlap itself, as in "aaa"; of such a run every second pair merges, from its left end.
-ENCODE = """
-WITH RECURSIVE steps AS (
-  SELECT word, pos, following, token, 0 AS turn FROM letters
-  UNION ALL (
-    WITH pairs AS MATERIALIZED (
-      SELECT a.word, a.pos, a.following, a.token, a.turn, b.following AS after, m.merged, m.twins
-      FROM steps a LEFT JOIN steps b ON a.following = b.pos LEFT JOIN merges m ON a.token << 32 | b.token = m.pair
-    ),
-    least AS MATERIALIZED (SELECT word, min(merged) AS merged FROM pairs WHERE merged IS NOT NULL GROUP BY word),
-    found AS MATERIALIZED (SELECT pos, following, after, merged, twins FROM pairs JOIN least USING (word, merged)),
-    runs AS (
-      SELECT *, row_number() OVER line AS place, lag(following) OVER line IS DISTINCT FROM pos AS opens
-      FROM found WHERE twins WINDOW line AS (ORDER BY pos)
-    ),
-    taken AS MATERIALIZED (
-      SELECT pos, following, after, merged FROM found WHERE NOT twins
-      UNION ALL
-      SELECT pos, following, after, merged
-      FROM (SELECT *, place - max(CASE WHEN opens THEN place END) OVER (ORDER BY pos) AS nth FROM runs) WHERE nth % 2 = 0
-    )
-    SELECT p.word, p.pos, coalesce(t.after, p.following), coalesce(t.merged, p.token), p.turn + 1
-    FROM pairs p SEMI JOIN least l ON p.word = l.word ANTI JOIN taken gone ON p.pos = gone.following LEFT JOIN taken t ON p.pos = t.pos
-  )
-)
-SELECT list(token::UINTEGER ORDER BY pos) AS ids
-FROM steps SEMI JOIN (SELECT word, max(turn) AS turn FROM steps GROUP BY word) USING (word, turn) GROUP BY word ORDER BY word
-"""
-
-DECODE = "SELECT row, array_to_string(list(piece ORDER BY pos), '') AS bytes FROM tokens JOIN vocabulary USING (id) GROUP BY row ORDER BY row"
+#: Ranks behind every token's.
+NEVER = 1 << 40
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -100,10 +66,6 @@ def letters_unknown_to_the_library() -> str:
     return "".join(c for c in every if c not in known)
 
 
-def _memory_only() -> duckdb.DuckDBPyConnection:
-    return duckdb.connect(config={"threads": 1, "temp_directory": ""})
-
-
 class _WordEncoder:
     def __init__(self, ranks: dict[bytes, int], merges: pa.Table, unknown: str) -> None:
         self.pattern = regex.compile(PRE_TOKENS)
@@ -111,8 +73,8 @@ class _WordEncoder:
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
         self.whole = {token: np.uint32(rank).tobytes() for token, rank in ranks.items()}
         self.known: dict[str, bytes] = {}
-        self.db = _memory_only()
-        self.db.from_arrow(merges).create("merges")
+        merges = merges.sort_by("pair")
+        self.pairs, self.merged = merges["pair"].to_numpy(), merges["merged"].to_numpy()
 
     def split(self, text: str) -> list[str]:
         """The words that are merged separately."""
@@ -138,16 +100,33 @@ class _WordEncoder:
             for (word, _), ids in zip(block, self._merge([data for _, data in block]), strict=True):
                 self.known[word] = ids
 
+    def _ranks(self, token: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """What each token and the next one merge to; ``NEVER`` if they do not, or the word ends."""
+        pair = token[:-1] << 32 | token[1:]
+        place = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        merging = (self.pairs[place] == pair) & (word[:-1] == word[1:])
+        return np.append(np.where(merging, self.merged[place], NEVER), NEVER)
+
     def _merge(self, words: list[bytes]) -> Iterator[bytes]:
-        lengths = np.array([len(w) for w in words])
+        word = np.repeat(np.arange(len(words)), [len(w) for w in words])
         token = self.byte_ids[np.frombuffer(b"".join(words), np.uint8)]
-        following = np.arange(1, len(token) + 1)
-        following[np.cumsum(lengths) - 1] = -1
-        letters = pa.table({"word": np.repeat(np.arange(len(words)), lengths), "pos": np.arange(len(token)), "following": following, "token": token})
-        self.db.register("letters", letters)
-        found = self.db.sql(ENCODE).to_arrow_table()["ids"].combine_chunks()
-        self.db.unregister("letters")
-        data, ends = found.flatten().to_numpy().astype("<u4").tobytes(), np.cumsum(found.value_lengths().to_numpy()).tolist()
+        finished = []
+        while len(token):
+            # A merged token ranks after its parts, so all places of a word's lowest pair can merge in one turn.
+            ranks, first = self._ranks(token, word), np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+            least = np.repeat(np.minimum.reduceat(ranks, first), np.diff(np.append(first, len(word))))
+            unfinished = least < NEVER
+            finished.append((word[~unfinished], token[~unfinished]))
+            # Only a pair of equal tokens overlaps itself, as in "aaa"; every second one merges, from the left.
+            at = np.flatnonzero((ranks == least) & unfinished)
+            nth = np.arange(len(at))
+            opens = np.diff(at, prepend=-2) != 1
+            at = at[(nth - np.maximum.accumulate(np.where(opens, nth, 0))) % 2 == 0]
+            token[at] = least[at]
+            unfinished[at + 1] = False
+            token, word = token[unfinished], word[unfinished]
+        word, token = (np.concatenate(c) for c in zip(*finished, strict=True))
+        data, ends = token[np.argsort(word, kind="stable")].astype("<u4").tobytes(), np.cumsum(np.bincount(word, minlength=len(words))).tolist()
         return (data[4 * a : 4 * b] for a, b in zip([0, *ends[:-1]], ends, strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -198,22 +177,24 @@ def decode_tokens(encoded: DataFrame, ranks_path: str | None = None) -> DataFram
     shared = encoded.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        db, ranks = _memory_only(), shared.value
-        # Every byte is written as the character of the same number, so that pieces of characters are text too.
-        pieces = pa.table({"id": pa.array(ranks.values(), pa.uint32()), "piece": [token.decode("latin-1") for token in ranks]})
-        db.from_arrow(pieces).create("vocabulary")
+        pieces = shared.value
+        lengths = np.full(max(pieces.values()) + 1, -1)
+        lengths[list(pieces.values())] = [len(p) for p in pieces]
+        starts = np.zeros(len(lengths), np.int64)
+        starts[list(pieces.values())] = np.cumsum([0, *map(len, pieces)])[:-1]
+        letters = np.frombuffer(b"".join(pieces), np.uint8)
         for batch in small_batches(batches):
             ids = [np.frombuffer(i or b"", "<u4") for i in batch.column("ids").to_pylist()]
-            row, flat = np.repeat(np.arange(len(ids)), [len(i) for i in ids]), np.concatenate([np.zeros(0, np.uint32), *ids])
-            if len(flat) and not np.isin(flat, list(ranks.values())).all():
+            flat = np.concatenate([np.zeros(0, np.uint32), *ids]).astype(np.int64)
+            if len(flat) and (flat.max() >= len(lengths) or lengths[flat].min() < 0):
                 raise ValueError("an id is not in the vocabulary")
-            texts = [b""] * len(ids)
-            for first in range(0, len(flat), TOKENS_AT_ONCE):
-                part = slice(first, first + TOKENS_AT_ONCE)
-                db.register("tokens", pa.table({"row": row[part], "pos": np.arange(len(row[part])), "id": flat[part]}))
-                for where, text in db.sql(DECODE).fetchall():
-                    texts[where] += text.encode("latin-1")
-                db.unregister("tokens")
+            data = bytearray()
+            for begin in range(0, len(flat), TOKENS_AT_ONCE):
+                part = flat[begin : begin + TOKENS_AT_ONCE]
+                sizes = lengths[part]
+                data += letters[np.arange(sizes.sum()) + np.repeat(starts[part] - np.cumsum(sizes) + sizes, sizes)].tobytes()
+            ends = np.append(0, np.cumsum(lengths[flat]))[np.cumsum([0, *map(len, ids)])].tolist()
+            texts = [bytes(data[a:b]) for a, b in zip(ends, ends[1:], strict=False)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("ids"), pa.array(texts, pa.binary())], ["doc_id", "ids", "decoded"])
 
     return map_arrow(encoded.select("doc_id", "ids"), decode, "doc_id long, ids binary, decoded binary")

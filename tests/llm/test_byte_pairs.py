@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import time
 
 import numpy as np
 import pytest
@@ -61,3 +62,14 @@ def test_query_digests(spark, odd_root, library):
         assert r.n_tokens == len(ids)
         assert r.ids_sha256 == hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest()
         assert r.decoded_sha256 == hashlib.sha256(texts[r.doc_id].encode()).hexdigest()
+
+
+def test_many_new_words_merge_in_seconds(library):
+    ranks = byte_pairs.read_ranks()
+    encoder = byte_pairs._WordEncoder(ranks, byte_pairs.merge_table(ranks), "")
+    rng = random.Random(1)
+    words = [" " + "".join(rng.choices("etaoinshrdlu", k=rng.randrange(3, 12))) for _ in range(100_000)]
+    started = time.process_time()
+    found = encoder.encode(words)
+    assert time.process_time() - started < 5
+    assert found[:1000] == [np.array(library.encode_ordinary(w), "<u4").tobytes() for w in words[:1000]]
