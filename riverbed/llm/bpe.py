@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -50,7 +51,8 @@ class ByteBpe:
         return self.fast.encode_ordinary(text)
 
     def encode(self, text: str) -> np.ndarray:
-        return np.array(self.ids(text), np.uint32)
+        # numpy takes several times as long to read a list.
+        return np.frombuffer(array("I", self.ids(text)), np.uint32)
 
 
 @lru_cache(maxsize=2)

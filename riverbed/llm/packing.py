@@ -20,6 +20,8 @@ SHARD_DOCUMENTS = 2000
 KEY_TERMS = 8
 #: Common terms that are scored at once, for all pairs of a shard's documents.
 BLOCK_TERMS = 512
+#: Neighbours that are ranked at first for a window; the others follow if these do not fill it.
+NEAREST = 16
 #: Usual BM25 constants: saturation of a term's count, and weight of a document's length.
 K1, B = 1.2, 0.75
 
@@ -39,17 +41,33 @@ class Frequencies(NamedTuple):
         return np.log1p((self.size - documents + 0.5) / (documents + 0.5))
 
 
-def lexical_key(document: np.ndarray, corpus: Frequencies) -> bytes:
-    """The document's weightiest shared terms, rarest first, as bytes that sort like the terms.
+class LexicalKeys:
+    """Keys by which like documents stand together; what depends on a term alone is looked up by its id."""
 
-    All documents order their terms alike, so those that share weighty terms
-    tend to share the beginning of their keys.
-    """
-    terms, counts = np.unique(document, return_counts=True)
-    frequency = corpus.of(terms)
-    terms, counts, frequency = (x[frequency > 1] for x in (terms, counts, frequency))
-    best = np.argsort(-corpus.rarity(frequency) * counts / (counts + K1), kind="stable")[:KEY_TERMS]
-    return terms[best[np.argsort(frequency[best], kind="stable")]].astype(">u4").tobytes()
+    def __init__(self, corpus: Frequencies) -> None:
+        self.frequency = np.zeros(int(corpus.terms.max(initial=0)) + 1, np.int64)
+        self.frequency[corpus.terms] = corpus.documents
+        self.rarity = np.where(self.frequency > 1, corpus.rarity(self.frequency), 0)
+
+    def of(self, document: np.ndarray) -> bytes:
+        """The document's weightiest shared terms, rarest first, as bytes that sort like the terms.
+
+        All documents order their terms alike, so those that share weighty terms
+        tend to share the beginning of their keys.
+        """
+        terms, counts = np.unique(document, return_counts=True)
+        shared = self.frequency[terms] > 1
+        terms, counts = terms[shared], counts[shared]
+        best = first_sorted(-self.rarity[terms] * counts / (counts + K1), KEY_TERMS)[:KEY_TERMS]
+        return terms[best[np.argsort(self.frequency[terms[best]], kind="stable")]].astype(">u4").tobytes()
+
+
+def first_sorted(values: np.ndarray, count: int) -> np.ndarray:
+    """Where the ``count`` smallest values are, and others equal to the last, in a stable order."""
+    if len(values) <= count:
+        return np.argsort(values, kind="stable")
+    small = np.flatnonzero(values <= np.partition(values, count - 1)[count - 1])
+    return small[np.argsort(values[small], kind="stable")]
 
 
 class LexicalIndex:
@@ -91,12 +109,15 @@ class LexicalIndex:
             scores += present.T @ weights
         return scores
 
-    def neighbours(self, seed: int, unused: np.ndarray) -> np.ndarray:
-        """Unused documents that share terms with the seed, best first by all terms they share."""
+    def neighbours(self, seed: int, unused: np.ndarray, count: int | None = None) -> np.ndarray:
+        """Unused documents that share terms with the seed, best first by all terms they share.
+
+        With ``count``, only so many, and others that equal the last.
+        """
         where, _ = self._postings(self.queries[seed])
         scores = self.scores[seed] + np.bincount(self.documents[where], self.weights[where], self.size)
         found = np.flatnonzero(unused & (scores > 0))
-        return found[np.argsort(-scores[found], kind="stable")]
+        return found[first_sorted(-scores[found], count or self.size)]
 
 
 class Piece(NamedTuple):
@@ -123,12 +144,15 @@ def pack_shard(documents: list[np.ndarray], window: int, corpus: Frequencies | N
     sequence = offset = following = 0
     queue: list[int] = []
     document, start = -1, 0
+    seed, ranked = -1, True
     left = sum(len(d) for d in documents)
     room = window
     while left:
         if document < 0 or start == len(documents[document]):
             while queue and not unused[queue[-1]]:
                 queue.pop()
+            if not queue and not ranked:
+                queue, ranked = index.neighbours(seed, unused)[::-1].tolist(), True
             if queue:
                 document = queue.pop()
             else:
@@ -138,7 +162,8 @@ def pack_shard(documents: list[np.ndarray], window: int, corpus: Frequencies | N
             unused[document], start = False, 0
         if offset == 0:
             room = min(window, 1 << (left.bit_length() - 1))
-            queue = index.neighbours(document, unused)[::-1].tolist()
+            seed, ranked = document, False
+            queue = index.neighbours(seed, unused, NEAREST)[::-1].tolist()
         length = min(room - offset, len(documents[document]) - start)
         pieces.append(Piece(document, start, length, sequence, offset))
         start, offset, left = start + length, offset + length, left - length
@@ -196,8 +221,9 @@ def pack_documents(docs: DataFrame, window: int = 2048, end_id: int = 1, tokeniz
     shared = docs.sparkSession.sparkContext.broadcast(corpus)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexical = LexicalKeys(shared.value)
         for batch in small_batches(batches):
-            keys = [lexical_key(d[:-1], shared.value) for d in _decoded(batch.column("ids"))]
+            keys = [lexical.of(d[:-1]) for d in _decoded(batch.column("ids"))]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys, pa.binary())], ["doc_id", "row", "ids", "key"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -57,6 +57,19 @@ def test_neighbours_are_ranked_by_every_shared_term():
     assert sorted(found) == [1, 2, 3, 4, 5]
 
 
+def test_a_window_ranks_only_the_neighbours_it_needs(monkeypatch):
+    draw = np.random.default_rng(5)
+    documents = [draw.integers(0, 60, size).astype(np.uint32) for size in draw.integers(1, 90, 300)]
+    index, unused = packing.LexicalIndex(documents), np.arange(300) % 7 > 0
+    every = index.neighbours(0, unused).tolist()
+    nearest = index.neighbours(0, unused, 5).tolist()
+    assert 5 <= len(nearest) < 50 and nearest == every[: len(nearest)]
+    packed = packing.pack_shard(documents, 256)
+    for count in (1, 300):
+        monkeypatch.setattr(packing, "NEAREST", count)
+        assert packing.pack_shard(documents, 256) == packed
+
+
 def test_like_documents_meet_from_anywhere_in_the_corpus(frame, monkeypatch):
     monkeypatch.setattr(packing, "SHARD_DOCUMENTS", 40)
     draw, topics = np.random.default_rng(3), 50
