@@ -174,3 +174,19 @@ def test_search_equals_scoring_every_document(frame, monkeypatch):
             scores[i] = sum(parts)
         want = sorted((s for s in scores.values() if s > 0), reverse=True)[:5]
         assert [r["score"] for r in sorted((r for r in got if r["query_id"] == query), key=lambda r: r["rank"])] == pytest.approx(want)
+
+
+def test_search_splits_texts_once_for_all_passes(frame, monkeypatch):
+    monkeypatch.setattr(search, "PASS_BYTES", 150)
+    docs = frame((i, f"w{i % 7} w{i % 3} end") for i in range(40))
+    found = search.top_documents(docs, docs.withColumnRenamed("doc_id", "query_id"), k=2)
+    assert "text" not in found._jdf.queryExecution().toString()
+    assert found.count() == 80
+
+
+def test_search_among_copies_nulls_and_nothing(frame):
+    docs = frame([(i, "same words here") for i in range(90, 0, -1)] + [(None, "same words here"), (7, "same words here"), (200, "other")])
+    asked = frame([(5, "words same"), (6, ""), (None, "same"), (8, "unknown")]).withColumnRenamed("doc_id", "query_id")
+    got = search.top_documents(docs, asked, k=10).orderBy("query_id", "rank").collect()
+    assert [(r["query_id"], r["rank"], r["doc_id"]) for r in got] == [(5, i + 1, d) for i, d in enumerate([None, 1, 2, 3, 4, 5, 6, 7, 7, 8])]
+    assert search.top_documents(frame([]), asked).count() == search.top_documents(docs, asked.limit(0)).count() == 0
