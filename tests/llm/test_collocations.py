@@ -79,3 +79,19 @@ def test_a_crowded_sieve_loses_nothing(spark, monkeypatch):
 def test_empty_tables_and_rare_phrases_give_no_rows(spark):
     assert top_phrases(_frame(spark, [])).count() == 0
     assert top_phrases(_frame(spark, [("en", "a b c")])).count() == 0
+
+
+def test_no_plan_grows_with_the_length_of_phrases(spark, monkeypatch):
+    """The driver plans every step of every round, so each must stay small."""
+    joins, settled = [], collocations.settled
+
+    def counting(df):
+        joins.append(df._jdf.queryExecution().optimizedPlan().toString().count("Join "))
+        return settled(df)
+
+    monkeypatch.setattr(collocations, "settled", counting)
+    rows = _made_up_rows(5, docs=60)
+    got = top_phrases(_frame(spark, rows), 10, 3, 80)
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("Join ") <= 6
+    assert max(joins) <= 6
+    assert sorted(tuple(r) for r in got.collect()) == plain_phrases(rows, 10, 3, 80)
