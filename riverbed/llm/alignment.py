@@ -5,6 +5,9 @@ together the sequences are cut, and all tokens between two cuts belong together.
 The cuts are found in lockstep: one vector holds a pointer into both sequences for
 every text of a block, and each step moves all pointers that are behind.
 
+Both tokenizers cut a text before a single space between words. So each word is
+encoded and aligned once in a task, and texts are put together from their words.
+
 The corpus-wide counts of linked token pairs never meet single texts in a shuffle.
 A block of some megabytes of text lists each of its pairs once, so a pair that
 almost every text holds costs one row per block.
@@ -13,9 +16,11 @@ almost every text holds costs one row per block.
 from __future__ import annotations
 
 import os
+import re
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -35,6 +40,15 @@ BLOCK_BYTES = 1 << 20
 STRETCH = 512
 #: Groups with more links than this are linked by their distinct tokens.
 WIDE_GROUP = 4096
+#: Words that a task remembers before it starts anew.
+KNOWN_WORDS = 1 << 18
+#: New words that are encoded as one text.
+RUN_WORDS = 500
+
+#: A single space between words; beginning with the space makes the search fast.
+_BETWEEN = re.compile(r" (?<=\S )(?=\S)")
+#: What a token that reaches across such a space contains.
+_ACROSS = re.compile(r"\S ")
 
 #: Rows of texts with their packed tokens and, behind them, rows of the block's pairs.
 STORED = pa.schema(
@@ -182,6 +196,72 @@ def _align(texts: list[str], a: _Vocabulary, b: _Vocabulary, widths: tuple[np.nd
     return _Groups(*ids, np.diff(cut_a, prepend=0), np.diff(cut_b, prepend=0), doc), sizes
 
 
+def _ranges(start: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All positions of the ranges that begin at ``start``, one range after the other."""
+    return np.arange(sizes.sum()) + np.repeat(start - np.cumsum(sizes) + sizes, sizes)
+
+
+class _Words:
+    """Aligns texts word by word and remembers the groups of each word.
+
+    A word goes from one single space between words to the next, so other white
+    space is part of it. Texts stay whole if a token of either vocabulary could
+    reach across such a space.
+    """
+
+    def __init__(self, a: _Vocabulary, b: _Vocabulary) -> None:
+        self.sides, self.widths = (a, b), tuple(np.array([len(p) for p in side.pieces]) for side in (a, b))
+        self.separate = not any(_ACROSS.search(p.decode(errors="replace")) for side in self.sides for p in side.pieces)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.numbers: defaultdict[str, int] = defaultdict()
+        self.numbers.default_factory = self.numbers.__len__
+        self.groups = _Groups(*np.zeros((5, 0), np.int64))
+        #: For each word its A tokens, B tokens and groups: how many, and where they begin.
+        self.sizes, self.starts = np.zeros((2, 0, 3), np.int64)
+
+    def _learn(self) -> None:
+        """Align the words that were numbered since the last time, many at once where only spaces part them."""
+        words = list(islice(self.numbers, len(self.sizes), None))
+        first = len(self.sizes)
+        self.sizes, self.starts = (np.concatenate((x, np.zeros((len(words), 3), np.int64))) for x in (self.sizes, self.starts))
+        plain = [i for i, w in enumerate(words) if w and w.strip() == w] if self.separate else []
+        runs = [plain[i : i + RUN_WORDS] for i in range(0, len(plain), RUN_WORDS)]
+        groups, sizes = _align([" ".join([words[i] for i in run]) for run in runs], *self.sides, self.widths)
+        spelt = [i for run, size in zip(runs, sizes[:, 0].tolist(), strict=True) if size for i in run]
+        ends = np.cumsum([len(words[i].encode()) + 1 for i in spelt])
+        group_ends = np.cumsum(self.widths[0][groups.a])[np.cumsum(groups.a_in) - 1]
+        self._keep(groups, first + np.array(spelt, np.int64), np.searchsorted(ends, group_ends))
+        alone = sorted(set(range(len(words))).difference(spelt))
+        groups, _ = _align([words[i] for i in alone], *self.sides, self.widths)
+        self._keep(groups, first + np.array(alone, np.int64), groups.doc)
+
+    def _keep(self, groups: _Groups, words: np.ndarray, which: np.ndarray) -> None:
+        """Add the groups of ``words``; ``which`` of them each group belongs to."""
+        counts = (groups.a_in, groups.b_in, np.ones(len(which)))
+        sizes = np.column_stack([np.bincount(which, n, len(words)).astype(np.int64) for n in counts])
+        self.sizes[words] = sizes
+        self.starts[words] = np.cumsum(sizes, axis=0) - sizes + [len(self.groups.a), len(self.groups.b), len(self.groups.doc)]
+        self.groups = _Groups(*(np.concatenate(c) for c in zip(self.groups, groups, strict=True)))
+
+    def align(self, texts: list[str]) -> tuple[_Groups, np.ndarray]:
+        """The groups of all texts, and how many A and B tokens each text has."""
+        if len(self.numbers) > KNOWN_WORDS:
+            self._forget()
+        words = [_BETWEEN.split(t) if self.separate else [t] for t in texts]
+        word = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(words)), np.int64)
+        self._learn()
+        doc = np.repeat(np.arange(len(texts)), [len(w) for w in words])
+        spelt = np.ones(len(texts), bool)
+        spelt[doc[self.sizes[word, 0] == 0]] = False
+        word, doc = word[spelt[doc]], doc[spelt[doc]]
+        sizes, starts = self.sizes[word], self.starts[word]
+        a, b, group = (_ranges(starts[:, i], sizes[:, i]) for i in range(3))
+        groups = _Groups(self.groups.a[a], self.groups.b[b], self.groups.a_in[group], self.groups.b_in[group], np.repeat(doc, sizes[:, 2]))
+        return groups, np.column_stack([np.bincount(doc, sizes[:, i], len(texts)).astype(np.int64) for i in (0, 1)])
+
+
 def _twins(a: _Vocabulary, b: _Vocabulary) -> np.ndarray:
     """For each A token the last B token of the same bytes, or -1; proper pieces come after single bytes."""
     by_bytes = {piece: i for i, piece in enumerate(b.pieces)}
@@ -239,9 +319,11 @@ def _unpacked(texts: pa.Table, twins: np.ndarray) -> _Groups:
 def _held_pairs(groups: _Groups) -> tuple[np.ndarray, np.ndarray]:
     """Each linked pair once, in order, and how many texts of the block hold it."""
     group, pair, _ = groups.links()
-    pairs, which = np.unique(pair, return_inverse=True)
-    each = np.unique(groups.doc[group] * max(1, len(pairs)) + which)
-    return pairs, np.bincount(each % max(1, len(pairs)), minlength=len(pairs))
+    # Both ids take 16 bits, so a pair and its text fit one number.
+    held = np.sort((pair >> 16 | pair & 0xFFFF) << 31 | groups.doc[group])
+    held = held[np.diff(held, prepend=-1) > 0] >> 31
+    first = np.flatnonzero(np.diff(held, prepend=-1))
+    return held[first] >> 16 << 32 | held[first] & 0xFFFF, np.diff(first, append=len(held))
 
 
 def align_tokens(docs: DataFrame, a_path: str | None = None, b_path: str | None = None) -> DataFrame:
@@ -265,13 +347,12 @@ def align_tokens(docs: DataFrame, a_path: str | None = None, b_path: str | None
     shared = docs.sparkSession.sparkContext.broadcast((*definitions, twins))
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        a, b = _byte_level(shared.value[0]), _sentence_pieces(shared.value[1])
-        widths = tuple(np.array([len(p) for p in side.pieces]) for side in (a, b))
+        words = _Words(_byte_level(shared.value[0]), _sentence_pieces(shared.value[1]))
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
             for first, end, _, _ in text_chunks(batch.column("text"), BLOCK_BYTES):
                 part = batch.slice(first, end - first)
-                groups, sizes = _align([t or "" for t in part.column("text").to_pylist()], a, b, widths)
+                groups, sizes = words.align([t or "" for t in part.column("text").to_pylist()])
                 yield _stored(end - first, block=np.full(end - first, block), doc_id=part.column("doc_id"), **_packed(groups, sizes, shared.value[2]))
                 pairs, held = _held_pairs(groups)
                 yield _stored(len(pairs), block=np.full(len(pairs), block), pair=pairs, held=held)

@@ -71,3 +71,19 @@ def test_equals_a_plain_walk(frame, tokenizers, monkeypatch, stretch, wide, bloc
 
 def test_an_empty_table_gives_no_rows(frame):
     assert alignment.align_tokens(frame([])).count() == 0
+
+
+def test_repeated_words_are_encoded_once(tokenizers, monkeypatch):
+    """Made-up texts that repeat few words, among them some that only whole texts spell."""
+    definitions = alignment.read_definition(), tokenizers[1].serialized_model_proto()
+    a, b = alignment._byte_level(definitions[0]), alignment._sentence_pieces(definitions[1])
+    encoded = []
+    counted = a._replace(encode=lambda texts: encoded.extend(texts) or a.encode(texts))
+    monkeypatch.setattr(alignment, "RUN_WORDS", 2)
+    words = alignment._Words(counted, b)
+    for texts in (["red green blue " * 50 + "end", " red  green", "blue\n red one▁two"], ["green " * 80, "blue red"], ["", "red\tgreen "]):
+        groups, sizes = words.align(texts)
+        plain = [_plain_groups(t, *tokenizers) for t in texts]
+        assert sizes.tolist() == [[sum(len(g[side]) for g in found) for side in (0, 1)] for found in plain]
+        assert groups.texts(len(texts)).to_pylist() == [";".join(",".join(map(str, g[0])) + "|" + ",".join(map(str, g[1])) for g in found) for found in plain]
+    assert sum(map(len, encoded)) < 120
