@@ -5,6 +5,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -190,3 +191,23 @@ def test_search_among_copies_nulls_and_nothing(frame):
     got = search.top_documents(docs, asked, k=10).orderBy("query_id", "rank").collect()
     assert [(r["query_id"], r["rank"], r["doc_id"]) for r in got] == [(5, i + 1, d) for i, d in enumerate([None, 1, 2, 3, 4, 5, 6, 7, 7, 8])]
     assert search.top_documents(frame([]), asked).count() == search.top_documents(docs, asked.limit(0)).count() == 0
+
+
+def test_search_scores_do_not_depend_on_how_queries_are_grouped(monkeypatch):
+    """Invented term numbers: a shard's best documents equal a plain sum over shared terms."""
+    monkeypatch.setattr(search, "BLOCK_QUERIES", 5)
+    monkeypatch.setattr(search, "RUN_QUERIES", 2)
+    rng = np.random.default_rng(3)
+    docs = [np.unique(rng.integers(0, 60, 12)).astype(np.uint64) for _ in range(90)]
+    asked = [np.unique(rng.integers(20, 80, 15)) for _ in range(12)]
+    terms, rarity = np.arange(20, 80, dtype=np.uint64), rng.random(60) + 1
+    first = np.cumsum([0, *map(len, asked)])
+    queries = search.Queries.of(np.arange(12), terms, rarity, np.array([3, 30, 7]), np.concatenate(asked) - 20, first, 10.0)
+    columns = [range(90), [len(d) for d in docs], [d.tobytes() for d in docs], [np.ones(len(d), np.uint32).tobytes() for d in docs]]
+    shard = search.Shard(pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "words", "terms", "counts"]), queries)
+    for begin, end in queries.blocks():
+        best = shard.top(begin, end, search.Found.nothing(), 4)
+        for i, query in enumerate(asked[begin:end]):
+            scale = [search.K1 * (1 - search.B + search.B * len(d) / 10) for d in docs]
+            plain = [sum(rarity[t - 20] for t in query if t in d) * (search.K1 + 1) / (1 + s) for d, s in zip(docs, scale, strict=True)]
+            assert best.score[best.query == i] == pytest.approx(sorted(plain, reverse=True)[:4])
