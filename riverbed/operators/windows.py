sliding_view_count: copy counts into windows last

Symptom: On large logs the query spilled to disk while it summed five-minute counts into one-hour windows.
Evidence: Each count was copied into its twelve windows before the last aggregation, and hardly any of the copies shared a window and item. Over 24 million lines (0.7 GB, 6 cores, 5.4 GB heap, Spark's event log) that stage turned 20 million rows into 219 million and spilled 1827 MB, with up to 621 MB held by a task.
Fix: A running sum per item over the times at which its count changes gives the windows' counts; only finished counts are copied into windows, after the last shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 787 -> 363 s, shuffle 2.41 -> 0.77 GB, spill 1.59 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 46 -> 13 s, peak JVM execution memory of a task 1007 -> 336 MB; at 6 GB of input CPU 2191 -> 1172 s, shuffle 8.67 -> 4.18 GB, spill 5.12 -> 0.00 GB, read 2.02 -> 2.02 GB, longest task 58 -> 21 s, peak JVM execution memory of a task 1845 -> 671 MB; with hot keys, at 1 GB of input CPU 829 -> 344 s, shuffle 2.41 -> 0.77 GB, spill 1.59 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 42 -> 10 s, peak JVM execution memory of a task 1007 -> 336 MB.

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -43,18 +43,26 @@ def sliding_count_by_panes(
 
     Rows are first counted per key and slide-sized pane (a mergeable count
     with a map-side partial step, so a hot key collapses to one row per pane
-    per task); each pane count is then added to the ``size / slide`` windows
-    that contain it. The fan-out therefore runs over pane counts, not over raw
-    events.
+    per task). A pane adds its count to a key's windows from the first that
+    holds it and takes it away after the last, so the running sum of these
+    changes is the key's count until the next change. Only results are copied
+    into windows: a task sorts two changes per pane, however many windows
+    overlap.
     """
     if size_s % slide_s:
         return sliding_count(df, ts, f"{size_s} seconds", f"{slide_s} seconds", keys, count_name)
     per_window = size_s // slide_s
     pane = F.floor(F.unix_seconds(ts) / F.lit(slide_s))
     panes = df.groupBy(*keys, pane.alias("_pane")).agg(F.count(F.lit(1)).alias("_n"))
-    spread = panes.select(*keys, "_n", F.explode(F.sequence(F.col("_pane") + 1, F.col("_pane") + per_window)).alias("_end"))
-    end_ms = (F.col("_end") * F.lit(slide_s * 1000)).alias("window_end_ms")
-    return spread.groupBy(end_ms, *keys).agg(F.sum("_n").alias(count_name))
+    first, after = F.col("_pane") + 1, F.col("_pane") + per_window + 1
+    # Panes are dealt by key before each becomes two changes, which halves what is shuffled.
+    dealt = panes.repartition(*keys) if keys else panes
+    changes = dealt.select(*keys, F.stack(F.lit(2), first, F.col("_n"), after, -F.col("_n")).alias("_end", "_change"))
+    in_order = Window.partitionBy(*keys).orderBy("_end")
+    runs = changes.select(*keys, "_end", F.lead("_end").over(in_order).alias("_next"), F.sum("_change").over(in_order).alias(count_name))
+    runs = runs.where((F.col("_next") > F.col("_end")) & (F.col(count_name) > 0))
+    spread = runs.select(F.explode(F.sequence("_end", F.col("_next") - 1)).alias("_end"), *keys, count_name)
+    return spread.select((F.col("_end") * F.lit(slide_s * 1000)).alias("window_end_ms"), *keys, count_name)
 
 
 def tumbling_window_start_ms(ts_ms: Column, size_ms: int) -> Column:

@@ -19,7 +19,7 @@ from riverbed.operators.keyvalue import hash_upsert
 from riverbed.operators.lateness import label_lateness, sum_with_lateness
 from riverbed.operators.people import parse_profiles, parse_visits
 from riverbed.operators.ranking import leaderboard_report, top_n
-from riverbed.operators.windows import sliding_count
+from riverbed.operators.windows import sliding_count, sliding_count_by_panes
 from riverbed.operators.words import split_side_output, tokenize
 
 # Made-up behaviour lines: user, item, category, behaviour, epoch seconds.
@@ -52,6 +52,18 @@ def test_hot_items_ranks_and_ties(spark):
     )
 
 
+def test_counting_by_panes_equals_counting_by_windows(spark):
+    # Times on both sides of pane and window borders, before 1970, repeated, far apart and missing; items missing too.
+    times = [0, 0, 299, 300, 3599, 3600, 3900, 7199, 7200, 90000, -1, -301, None]
+    rows = [(item, item and item % 2, t) for item in (1, 2, None) for t in times[item or 0:]] + [(1, 1, 600)] * 50
+    views = spark.createDataFrame(rows, "item long, category long, s long").withColumn("ts", F.timestamp_seconds("s"))
+    for keys in (["item"], ["item", "category"], []):
+        got = sliding_count_by_panes(views, "ts", 3600, 300, keys)
+        want = sliding_count(views, "ts", "3600 seconds", "300 seconds", keys)
+        assert got.columns == want.columns and got.dtypes == want.dtypes
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
 def test_rejection_reasons_in_order(spark):
     # Made-up broken lines of every kind.
     lines = [None, "1,2,3", "u1,2,3,pv,5", "1,2,3,pv,1.77e9", "1,2,3,pv,NaN", "1,2,3,pv,", "1,2,3,pv,100000000000",

@@ -81,6 +81,13 @@ def test_whole_messages_are_not_shuffled(spark, small_root, query):
     assert shuffled and not [b for b in shuffled if re.search(r"Input.*\b(payload|line|_obj)#", b)]
 
 
+def test_view_counts_are_copied_into_windows_after_the_last_shuffle(spark, small_root):
+    blocks = [b.strip() for b in formatted_plan(clickstream.sliding_view_count(spark, small_root)).split("\n\n")]
+    # Blocks are listed from the scan up.
+    copied = next(i for i, b in enumerate(blocks) if re.match(r"\(\d+\) Generate\b", b) and "sequence(" in b)
+    assert not [b for b in blocks[copied:] if re.match(r"\(\d+\) (Exchange|Sort|HashAggregate)\b", b)]
+
+
 def test_cluster_conf_sizes_partitions_from_the_input():
     from riverbed.session import cluster_conf
 
