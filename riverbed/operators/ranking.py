hot_items_topn: rank counts before copying them into windows

Symptom: On large logs the query spilled to disk while it ranked the items of each window.
Evidence: All counts were copied into their up to twelve windows and then sorted, though three items a window are kept. Over 24 million lines (0.7 GB, 6 cores, 5.4 GB heap, Spark's event log) the query spilled 1265 MB before counts became running sums and 814 MB since then, now all in that sort.
Fix: Counts that hold for the same windows compete in each of them, so they are ranked once, and only the best three are copied into windows and ranked there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 845 -> 358 s, shuffle 1.84 -> 0.70 GB, spill 0.99 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 47 -> 11 s, peak JVM execution memory of a task 906 -> 336 MB; at 6 GB of input CPU 1974 -> 1103 s, shuffle 6.50 -> 3.76 GB, spill 3.02 -> 0.00 GB, read 2.02 -> 2.02 GB, longest task 69 -> 21 s, peak JVM execution memory of a task 1778 -> 805 MB; with hot keys, at 1 GB of input CPU 728 -> 333 s, shuffle 1.84 -> 0.70 GB, spill 0.99 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 36 -> 11 s, peak JVM execution memory of a task 906 -> 336 MB.

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def top_n(df: DataFrame, group: str, score: str, tie: str, n: int, rank_name: str = "rnk") -> DataFrame:
+def top_n(
+    df: DataFrame, group: str | Sequence[str], score: str, tie: str | Sequence[str], n: int, rank_name: str = "rnk"
+) -> DataFrame:
     """Keep the ``n`` best rows per ``group``: ``score`` descending, then ``tie`` ascending.
 
     Ranks start at 1; a group with fewer rows keeps them all. Spark plans the
     filter on ``row_number`` as a group limit that also runs before the
     shuffle, so each task forwards at most ``n`` rows per group.
     """
-    w = Window.partitionBy(group).orderBy(F.col(score).desc(), F.col(tie).asc())
+    ties = [tie] if isinstance(tie, str) else tie
+    w = Window.partitionBy(group).orderBy(F.col(score).desc(), *ties)
     ranked = df.withColumn(rank_name, F.row_number().over(w).cast("long"))
     return ranked.where(F.col(rank_name) <= n)
 

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riverbed.operators.ranking import top_n
+
 
 def sliding_count(
     df: DataFrame,
@@ -38,6 +40,7 @@ def sliding_count_by_panes(
     slide_s: int,
     keys: Sequence[str],
     count_name: str = "view_count",
+    top: int | None = None,
 ) -> DataFrame:
     """Batch form of :func:`sliding_count` for a window size that is a multiple of the slide.
 
@@ -48,6 +51,10 @@ def sliding_count_by_panes(
     changes is the key's count until the next change. Only results are copied
     into windows: a task sorts two changes per pane, however many windows
     overlap.
+
+    ``top`` is for callers that rank each window by count, ties by ``keys``
+    ascending, and keep so many. Counts that hold for the same windows meet in
+    all of them, so only the ``top`` best of these are copied.
     """
     if size_s % slide_s:
         return sliding_count(df, ts, f"{size_s} seconds", f"{slide_s} seconds", keys, count_name)
@@ -61,6 +68,8 @@ def sliding_count_by_panes(
     in_order = Window.partitionBy(*keys).orderBy("_end")
     runs = changes.select(*keys, "_end", F.lead("_end").over(in_order).alias("_next"), F.sum("_change").over(in_order).alias(count_name))
     runs = runs.where((F.col("_next") > F.col("_end")) & (F.col(count_name) > 0))
+    if top is not None:
+        runs = top_n(runs, ["_end", "_next"], count_name, keys, top)
     spread = runs.select(F.explode(F.sequence("_end", F.col("_next") - 1)).alias("_end"), *keys, count_name)
     return spread.select((F.col("_end") * F.lit(slide_s * 1000)).alias("window_end_ms"), *keys, count_name)
 

@@ -61,14 +61,15 @@ GROUP BY ALL
 
 # --- hot_items_topn / hot_items_job ------------------------------------------
 
-def item_view_counts(spark: SparkSession, root: str) -> DataFrame:
+def item_view_counts(spark: SparkSession, root: str, top: int | None = None) -> DataFrame:
+    """Page views per item and window; with ``top``, at least those of each window's ``top`` most viewed items."""
     views = page_views(spark, root).select("log_offset", "item_id", "ts")
-    return sliding_count_by_panes(views, "ts", HOT_ITEMS_WINDOW_S, HOT_ITEMS_SLIDE_S, ["item_id"])
+    return sliding_count_by_panes(views, "ts", HOT_ITEMS_WINDOW_S, HOT_ITEMS_SLIDE_S, ["item_id"], top=top)
 
 
 def hot_items_topn(spark: SparkSession, root: str, n: int = HOT_ITEMS_TOP) -> DataFrame:
     """The ``n`` most viewed items of every one-hour window, every five minutes."""
-    ranked = top_n(item_view_counts(spark, root), "window_end_ms", "view_count", "item_id", n)
+    ranked = top_n(item_view_counts(spark, root, top=n), "window_end_ms", "view_count", "item_id", n)
     return ranked.select("window_end_ms", "rnk", "item_id", "view_count")
 
 

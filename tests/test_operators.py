@@ -64,6 +64,18 @@ def test_counting_by_panes_equals_counting_by_windows(spark):
         assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
 
 
+def test_counts_limited_to_the_best_give_the_same_ranking(spark):
+    # Items share panes, counts and stretches of windows, so that ties decide; one item is missing.
+    rows = [(item or None, 300 * (pane * (item % 4 + 1) % 31) + item) for item in range(12) for pane in range(9)]
+    views = spark.createDataFrame(rows, "item long, s long").withColumn("ts", F.timestamp_seconds("s"))
+    for n in (0, 1, 3):
+        want = top_n(sliding_count(views, "ts", "3600 seconds", "300 seconds", ["item"]), "window_end_ms", "view_count", "item", n)
+        counts = sliding_count_by_panes(views, "ts", 3600, 300, ["item"], top=n)
+        got = top_n(counts, "window_end_ms", "view_count", "item", n)
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    assert counts.count() < sliding_count_by_panes(views, "ts", 3600, 300, ["item"]).count()
+
+
 def test_rejection_reasons_in_order(spark):
     # Made-up broken lines of every kind.
     lines = [None, "1,2,3", "u1,2,3,pv,5", "1,2,3,pv,1.77e9", "1,2,3,pv,NaN", "1,2,3,pv,", "1,2,3,pv,100000000000",

@@ -81,11 +81,21 @@ def test_whole_messages_are_not_shuffled(spark, small_root, query):
     assert shuffled and not [b for b in shuffled if re.search(r"Input.*\b(payload|line|_obj)#", b)]
 
 
-def test_view_counts_are_copied_into_windows_after_the_last_shuffle(spark, small_root):
-    blocks = [b.strip() for b in formatted_plan(clickstream.sliding_view_count(spark, small_root)).split("\n\n")]
-    # Blocks are listed from the scan up.
+def blocks_around_windows(df):
+    """The plan's steps before and after counts are copied into windows."""
+    blocks = [b.strip() for b in formatted_plan(df).split("\n\n")]
     copied = next(i for i, b in enumerate(blocks) if re.match(r"\(\d+\) Generate\b", b) and "sequence(" in b)
-    assert not [b for b in blocks[copied:] if re.match(r"\(\d+\) (Exchange|Sort|HashAggregate)\b", b)]
+    return blocks[:copied], blocks[copied:]
+
+
+def test_view_counts_are_copied_into_windows_after_the_last_shuffle(spark, small_root):
+    _, after = blocks_around_windows(clickstream.sliding_view_count(spark, small_root))
+    assert not [b for b in after if re.match(r"\(\d+\) (Exchange|Sort|HashAggregate)\b", b)]
+
+
+def test_hot_items_are_limited_before_they_are_copied_into_windows(spark, small_root):
+    before, _ = blocks_around_windows(clickstream.hot_items_topn(spark, small_root))
+    assert [b for b in before if re.match(r"\(\d+\) WindowGroupLimit\b", b)]
 
 
 def test_cluster_conf_sizes_partitions_from_the_input():
