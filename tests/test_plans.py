@@ -93,8 +93,9 @@ def test_view_counts_are_copied_into_windows_after_the_last_shuffle(spark, small
     assert not [b for b in after if re.match(r"\(\d+\) (Exchange|Sort|HashAggregate)\b", b)]
 
 
-def test_hot_items_are_limited_before_they_are_copied_into_windows(spark, small_root):
-    before, _ = blocks_around_windows(clickstream.hot_items_topn(spark, small_root))
+@pytest.mark.parametrize("query", [clickstream.hot_items_topn, clickstream.hot_items_job])
+def test_hot_items_are_limited_before_they_are_copied_into_windows(spark, small_root, query):
+    before, _ = blocks_around_windows(query(spark, small_root))
     assert [b for b in before if re.match(r"\(\d+\) WindowGroupLimit\b", b)]
 
 
